@@ -2,8 +2,6 @@
 
 from collections.abc import Iterable
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +14,7 @@ from tripledger.operators.profile import column_profile
 from tripledger.schedule import Schedule
 from tripledger.schemas import CHARGES, DOUBLE, LONG, PICKUP, TEXT, schema_of
 from tripledger.session import concurrently, local_rows
-from tripledger.sources.landing import Landing, is_file_damage
+from tripledger.sources.landing import DamagedFileError, Landing
 
 FILE_CHECK_SCHEMA = schema_of(file_month=TEXT, status=TEXT, missing_columns=TEXT, row_count=LONG)
 CODE_COLUMNS = ("vendorid", "passenger_count", "ratecodeid", "store_and_fwd_flag", "pulocationid", "payment_type")
@@ -30,14 +28,13 @@ def check_files(landing: Landing, months: Iterable[str]) -> DataFrame:
     """
 
     def check(month: str) -> tuple:
-        if not landing.has(month):
-            return month, "missing", None, None
         try:
             rows = landing.read_file(month)
-            row_count = column_profile(rows).first().row_count
-        except (Py4JJavaError, PySparkException) as error:
-            if not is_file_damage(error):
-                raise
+            with landing.reporting_damage(month):
+                row_count = column_profile(rows).first().row_count
+        except FileNotFoundError:
+            return month, "missing", None, None
+        except DamagedFileError:
             return month, "unreadable", None, None
         missing = missing_columns(rows.columns)
         return month, "bad_schema" if missing else "ok", ",".join(missing) or None, row_count

@@ -112,7 +112,7 @@ def gaps(raw: DataFrame, source: DataFrame, schedule: Schedule) -> DataFrame:
 
 
 def volume_alerts(raw: DataFrame) -> DataFrame:
-    """Judge each loaded interval's size against the median of the same weekday in the four weeks before.
+    """Rate each loaded interval's size against the median of the same weekday in the four weeks before.
 
     The insert-once rule freezes an incomplete load for good, so a 'low' interval needs a reload.
     """
@@ -121,7 +121,7 @@ def volume_alerts(raw: DataFrame) -> DataFrame:
     spread = counts.withColumn("weeks_later", F.explode(F.sequence(F.lit(0), F.lit(BASELINE_WEEKS))))
     own, earlier = (F.when(test, F.col("row_count")) for test in (F.col("weeks_later") == 0, F.col("weeks_later") > 0))
     day = F.date_add("load_day", F.col("weeks_later") * 7)
-    judged = spread.groupBy(interval_start(day).alias("interval_start")).agg(
+    rated = spread.groupBy(interval_start(day).alias("interval_start")).agg(
         F.max(own).alias("row_count"),
         F.when(F.count(earlier) >= MIN_BASELINE_INTERVALS, F.median(earlier)).alias("baseline"),
     )
@@ -132,4 +132,4 @@ def volume_alerts(raw: DataFrame) -> DataFrame:
         .when(rows > baseline * ALERT_FACTOR, "high")
         .otherwise("normal")
     )
-    return judged.where(rows.isNotNull()).withColumn("status", status)
+    return rated.where(rows.isNotNull()).withColumn("status", status)

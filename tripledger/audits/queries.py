@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripledger.audits import duplicates, feed, intervals, reconciliation
+from tripledger.audits import deliveries, duplicates, feed, intervals, reconciliation
 from tripledger.operators.profile import column_profile
 from tripledger.schedule import YEAR_2021
 from tripledger.sources.datasets import load_runs, raw_trips, resent_trips, source_trips
@@ -59,7 +59,7 @@ def load_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def interval_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Loaded intervals judged against the usual size for their weekday."""
+    """Loaded intervals rated against the usual size for their weekday."""
     return intervals.volume_alerts(raw_trips(spark, data_dir))
 
 
@@ -70,12 +70,22 @@ def reconcile_source_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_rows_refused(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many new rows of each later delivery the insert-once rule would refuse."""
-    return reconciliation.delivery_fates(resent_trips(spark, data_dir), raw_trips(spark, data_dir), YEAR_2021)
+    return deliveries.delivery_fates(resent_trips(spark, data_dir), raw_trips(spark, data_dir), YEAR_2021)
 
 
 def daily_summary_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dates that a merge of the late rows would restate."""
-    return reconciliation.restated_dates(raw_trips(spark, data_dir), resent_trips(spark, data_dir), YEAR_2021)
+    return deliveries.restated_dates(raw_trips(spark, data_dir), resent_trips(spark, data_dir), YEAR_2021)
+
+
+def delivery_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each period's trips that was known when its file came and after each later delivery."""
+    return deliveries.completeness(source_trips(spark, data_dir), resent_trips(spark, data_dir), YEAR_2021)
+
+
+def corrected_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which columns the resent trips would correct in each period, how often and by how much."""
+    return deliveries.correction_changes(raw_trips(spark, data_dir), resent_trips(spark, data_dir), YEAR_2021)
 
 
 def summary_grain_bridge(spark: SparkSession, data_dir: str) -> DataFrame:

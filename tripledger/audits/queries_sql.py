@@ -1,6 +1,6 @@
 """What the audits must return, as DuckDB SQL."""
 
-from tripledger.schemas import CHARGES, FILE_COLUMNS, RAW_COLUMNS, SOURCE_SCHEMA
+from tripledger.schemas import CHARGES, FILE_COLUMNS, RAW_COLUMNS, RAW_SCHEMA, SOURCE_SCHEMA
 from tripledger.sql_parts import (
     BACKFILLED,
     CALENDAR,
@@ -129,13 +129,13 @@ INTERVAL_VOLUME_ALERTS = f"""
     WITH sizes AS (
         SELECT {INTERVAL_START} AS interval_start, count(*) AS row_count
         FROM raw_trip_data WHERE tpep_pickup_datetime IS NOT NULL GROUP BY ALL),
-    judged AS (
+    rated AS (
         SELECT a.interval_start, a.row_count, if(count(b.row_count) >= 2, median(b.row_count), NULL) AS baseline
         FROM sizes a LEFT JOIN sizes b ON date_diff('day', b.interval_start, a.interval_start) IN (7, 14, 21, 28)
         GROUP BY a.interval_start, a.row_count)
     SELECT *, CASE WHEN baseline IS NULL THEN 'unknown' WHEN row_count < baseline / 2 THEN 'low'
                    WHEN row_count > baseline * 2 THEN 'high' ELSE 'normal' END AS status
-    FROM judged"""
+    FROM rated"""
 
 _MISSING = f"(FROM {BACKFILLED} EXCEPT FROM raw_trip_data)"
 _UNEXPECTED = f"(FROM raw_trip_data EXCEPT FROM {BACKFILLED})"
@@ -175,6 +175,38 @@ DAILY_SUMMARY_CHANGES = f"""
     LEFT JOIN {_dates_with_leaders("raw_trip_data")} b USING (date)
     WHERE date IN (SELECT {PICKUP_DATE} FROM {LATE_ROWS})"""
 
+_TRIP_KEY = """(vendor_id, tpep_pickup_datetime, tpep_dropoff_datetime, pu_location_id, do_location_id,
+                total_amount < 0 IS TRUE)::TEXT"""
+_DELIVERED = conformed("resent_trips", LOADABLE, also="delivered_at")
+
+DELIVERY_COMPLETENESS = f"""
+    WITH firsts AS (
+        SELECT DISTINCT ON ({_TRIP_KEY}) trip_period, delivered_at
+        FROM (FROM {conformed("source_trips", LOADABLE)} UNION ALL BY NAME FROM {_DELIVERED})
+        ORDER BY delivered_at NULLS FIRST)
+    SELECT trip_period, delivered_at, count(*) AS new_trips,
+           (sum(count(*)) OVER (PARTITION BY trip_period ORDER BY delivered_at NULLS FIRST))::BIGINT AS known_trips,
+           known_trips / sum(count(*)) OVER (PARTITION BY trip_period) AS known_share
+    FROM firsts GROUP BY trip_period, delivered_at"""
+
+
+def _column_changes(name: str) -> str:
+    is_number = RAW_SCHEMA[name].dataType.simpleString() in ("int", "double")
+    amount = f"coalesce(b.{name}, 0)::DOUBLE - coalesce(a.{name}, 0)" if is_number else "NULL::DOUBLE"
+    return f"""
+        SELECT b.trip_period, '{name}' AS column_name, count(*) AS changed_trips, sum({amount}) AS net_change
+        FROM stored a JOIN delivered b USING (trip) WHERE a.{name} IS DISTINCT FROM b.{name} GROUP BY 1"""
+
+
+CORRECTED_COLUMNS = f"""
+    WITH stored AS (
+        FROM (SELECT DISTINCT *, {_TRIP_KEY} AS trip FROM raw_trip_data)
+        QUALIFY count(*) OVER (PARTITION BY trip) = 1),
+    delivered AS (
+        FROM (SELECT DISTINCT *, {_TRIP_KEY} AS trip FROM {_DELIVERED})
+        QUALIFY count(*) OVER (PARTITION BY trip ORDER BY delivered_at DESC) = 1)
+    {" UNION ALL ".join(map(_column_changes, RAW_COLUMNS))}"""
+
 SUMMARY_GRAIN_BRIDGE = f"""
     WITH trips AS (SELECT trip_period, strftime(tpep_pickup_datetime, '%Y-%m') AS pickup_month FROM raw_trip_data),
     daily AS ({summary("raw_trip_data", PICKUP_DATE)})

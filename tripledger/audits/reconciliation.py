@@ -4,14 +4,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripledger.audits.intervals import on_calendar
-from tripledger.functions.measures import pickup_date, pickup_load_day
+from tripledger.functions.measures import pickup_load_day
 from tripledger.functions.times import interval_start, month_key
-from tripledger.operators.admission import is_loadable, loadable_trips
+from tripledger.operators.admission import loadable_trips
 from tripledger.operators.conform import align
-from tripledger.operators.row_sets import count_copies, unseen_trips
+from tripledger.operators.row_sets import count_copies
 from tripledger.operators.summaries import trip_totals
 from tripledger.schedule import Schedule
-from tripledger.schemas import PICKUP, RAW_COLUMNS
+from tripledger.schemas import PICKUP
 
 
 def source_against_raw(source: DataFrame, raw: DataFrame, schedule: Schedule) -> DataFrame:
@@ -30,53 +30,6 @@ def source_against_raw(source: DataFrame, raw: DataFrame, schedule: Schedule) ->
     )
 
 
-def delivery_fates(resent: DataFrame, raw: DataFrame, schedule: Schedule) -> DataFrame:
-    """Each later delivery's rows: unloadable, known already, refused by the insert-once rule, or still open."""
-    delivery = ["file_month", "delivered_at"]
-    aligned = align(resent, keep=delivery)
-    trips = loadable_trips(aligned, schedule, keep=delivery)
-
-    unseen = unseen_trips(trips, raw).select(F.struct(*RAW_COLUMNS).alias("trip"))
-    copies = trips.groupBy(*delivery, *RAW_COLUMNS).count()
-    new_rows = copies.join(unseen, F.struct(*RAW_COLUMNS) == F.col("trip"), "left_semi")
-    new_per_day = new_rows.groupBy(*delivery, pickup_load_day().alias("load_day")).agg(F.sum("count").alias("new"))
-    loaded_days = raw.select(pickup_load_day().alias("load_day")).distinct().withColumn("is_loaded", F.lit(True))
-
-    sizes = aligned.groupBy(*delivery).agg(
-        F.count("*").alias("delivered"), F.count_if(is_loadable(schedule)).alias("loadable")
-    )
-    counts = sizes.unionByName(new_per_day.join(loaded_days, "load_day", "left"), allowMissingColumns=True)
-    new = F.zeroifnull(F.sum("new"))
-    refused = F.zeroifnull(F.sum(F.when(F.col("is_loaded"), F.col("new"))))
-    return counts.groupBy(*delivery).agg(
-        (F.sum("delivered") - F.sum("loadable")).alias("unloadable_rows"),
-        (F.sum("loadable") - new).alias("known_rows"),
-        refused.alias("refused_rows"),
-        (new - refused).alias("open_rows"),
-    )
-
-
-def restated_dates(raw: DataFrame, resent: DataFrame, schedule: Schedule) -> DataFrame:
-    """The dates of the daily summary that a merge of late rows would change, before and after."""
-    late = unseen_trips(loadable_trips(align(resent), schedule), raw)
-    trips = raw.withColumn("is_stored", F.lit(True)).unionByName(late.withColumn("is_stored", F.lit(False)))
-    payments = trips.groupBy(pickup_date().alias("date"), "payment_type").agg(
-        F.count_if("is_stored").alias("trips_before"),
-        F.count("*").alias("trips_after"),
-        F.sum(F.when(F.col("is_stored"), F.col("fare_amount"))).alias("fares_before"),
-        F.sum("fare_amount").alias("fares_after"),
-    )
-
-    def leads(count: str) -> Column:
-        return (F.col(count) > 0) & (F.col(count) == F.max(count).over(Window.partitionBy("date")))
-
-    dates = payments.withColumn("lead_changed", leads("trips_before") != leads("trips_after")).groupBy("date")
-    return dates.agg(
-        *(F.sum(name).alias(name) for name in ("trips_before", "trips_after", "fares_before", "fares_after")),
-        F.bool_or("lead_changed").alias("modal_changed"),
-    ).where(F.col("trips_after") > F.col("trips_before"))
-
-
 def grain_bridge(raw: DataFrame) -> DataFrame:
     """Why the daily summary doesn't add up to the monthly one.
 

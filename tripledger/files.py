@@ -7,7 +7,7 @@ class Files:
     """Hadoop's file system for ``location``, so that paths and credentials mean the same as in Spark."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def absolute(self, path: str) -> str:

@@ -56,7 +56,7 @@ def _in_steps(measure: Column) -> Column:
 def score_trips(trips: DataFrame) -> DataFrame:
     """Every trip with an ``anomaly_score`` and the aspect that adds most to it, its ``main_reason``.
 
-    Distance is judged within the route, duration within hour and distance, fare within tariff and distance,
+    Distance is rated within the route, duration within hour and distance, fare within tariff and distance,
     the tip rate within the payment type and the unexplained part of the total within the vendor. Each gives a
     deviation from the peers' median in robust standard deviations, which outliers can't inflate. The score is
     the root of their summed squares: about 2 for an ordinary trip. A missing value adds nothing.

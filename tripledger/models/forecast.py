@@ -16,7 +16,9 @@ def _every_date(first: date, last: date) -> Column:
     return F.explode(F.sequence(F.lit(first), F.lit(last))).alias("date")
 
 
-def forecast_pickups(source: DataFrame, zones: DataFrame, first_day: date, last_day: date, days_ahead: int) -> DataFrame:
+def forecast_pickups(
+    source: DataFrame, zones: DataFrame, first_day: date, last_day: date, days_ahead: int
+) -> DataFrame:
     """Each zone's actual and forecast pickups on the days after a history from ``first_day`` through ``last_day``.
 
     Most zones have too few trips for a trend of their own. So the city's demand is forecast, with a straight

@@ -19,12 +19,14 @@ def hourly_profiles(trips: DataFrame) -> DataFrame:
     """Each pickup zone that has enough trips, with its ``profile``: the 24 shares of its trips by hour."""
     hourly = trips.where(all_filled(PICKUP, "pu_location_id")).groupBy("pu_location_id", F.hour(PICKUP).alias("hour"))
     zones = hourly.count().groupBy("pu_location_id").agg(
-        F.sum("count").alias("num_trips"), F.map_from_entries(F.collect_list(F.struct("hour", "count"))).alias("by_hour")
+        F.sum("count").alias("num_trips"),
+        F.map_from_entries(F.collect_list(F.struct("hour", "count"))).alias("by_hour"),
     )
     profile = F.transform(
         F.sequence(F.lit(0), F.lit(23)), lambda hour: F.zeroifnull(F.col("by_hour")[hour]) / F.col("num_trips")
     )
-    return zones.where(F.col("num_trips") >= MIN_ZONE_TRIPS).select("pu_location_id", "num_trips", profile.alias("profile"))
+    busy = zones.where(F.col("num_trips") >= MIN_ZONE_TRIPS)
+    return busy.select("pu_location_id", "num_trips", profile.alias("profile"))
 
 
 def cluster_zones(trips: DataFrame, kinds: int = 4) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripledger.functions.measures import pickup_load_day
-from tripledger.functions.times import month_key
-from tripledger.operators.conform import conform
+from tripledger.functions.times import interval_start, month_key, strict_month
+from tripledger.operators.conform import align, conform
 from tripledger.schedule import ONE_DAY, Schedule, month_of
 from tripledger.schemas import PICKUP
 
@@ -40,12 +40,14 @@ LOSSLESS = LoadRules(complete_boundary=True, whole_fares=False)
 
 
 def is_loadable(schedule: Schedule, rules: LoadRules = SCHEDULED) -> Column:
-    """Whether a row's pickup lies in a scheduled interval that reads the row's ``file_month``."""
-    day, file_month = pickup_load_day(), F.col("file_month")
-    file_is_read = file_month == month_key(day)
-    if rules.complete_boundary:
-        file_is_read |= file_month == month_key(F.date_add(day, 1))
-    return schedule.span.holds(F.col(PICKUP)) & file_is_read
+    """Whether a row's pickup lies in a scheduled interval that reads the row's ``file_month``.
+
+    Within one file the month is a constant, so this folds to a range of time that the scan pushes down.
+    """
+    pickup, month = F.col(PICKUP), strict_month(F.col("file_month")).cast("date")
+    first_day = F.date_sub(month, 1) if rules.complete_boundary else month
+    file_is_read = (pickup >= interval_start(first_day)) & (pickup < interval_start(F.add_months(month, 1)))
+    return schedule.span.holds(pickup) & file_is_read
 
 
 def loadable_trips(
@@ -57,3 +59,9 @@ def loadable_trips(
     """
     period = month_key(pickup_load_day()) if rules.complete_boundary else F.col("file_month")
     return conform(aligned.where(is_loadable(schedule, rules)), period, rules.whole_fares, keep)
+
+
+def loadable_deliveries(deliveries: DataFrame, schedule: Schedule, rules: LoadRules = SCHEDULED) -> DataFrame:
+    """The conformed rows of later deliveries that the schedule reaches, each with its ``delivered_at``."""
+    aligned = align(deliveries, keep=["file_month", "delivered_at"])
+    return loadable_trips(aligned, schedule, rules, keep=["delivered_at"])

@@ -4,6 +4,7 @@ This takes two steps. ``align`` loses nothing and lets differing files be stacke
 ``conform`` rounds and narrows, so it comes after the filter: a bad value fails only a load that takes its row.
 """
 
+from collections import Counter
 from collections.abc import Iterable, Sequence
 from datetime import datetime
 
@@ -35,11 +36,13 @@ def missing_columns(names: Iterable[str]) -> list[str]:
     return sorted(name for name in FILE_COLUMNS if _match_key(name) not in present)
 
 
-def _source_field(rows: DataFrame, name: str) -> StructField:
-    matches = [field for field in rows.schema if _match_key(field.name) == _match_key(name)]
-    if len(matches) > 1:
-        raise BadSchemaError(f"Several columns stand for {name}: {', '.join(f.name for f in matches)}")
-    return matches[0]
+def check_columns(names: Sequence[str]) -> None:
+    """Fail unless each of the feed's columns is among ``names`` exactly once."""
+    if missing := missing_columns(names):
+        raise BadSchemaError(f"Required columns are missing: {', '.join(missing)}")
+    spellings = Counter(map(_match_key, names))
+    if repeated := [name for name in FILE_COLUMNS if spellings[_match_key(name)] > 1]:
+        raise BadSchemaError(f"Several columns stand for {', '.join(repeated)}")
 
 
 def _widened(source: StructField, target: DataType) -> Column:
@@ -59,9 +62,9 @@ def align(rows: DataFrame, keep: Sequence[str] = ("file_month",)) -> DataFrame:
 
     Other columns are dropped unless named in ``keep``.
     """
-    if missing := missing_columns(rows.columns):
-        raise BadSchemaError(f"Required columns are missing: {', '.join(missing)}")
-    columns = [_widened(_source_field(rows, f.name), f.dataType).alias(f.name) for f in _FEED_FIELDS]
+    check_columns(rows.columns)
+    found = {_match_key(field.name): field for field in rows.schema}
+    columns = [_widened(found[_match_key(field.name)], field.dataType).alias(field.name) for field in _FEED_FIELDS]
     return rows.select(*columns, *keep)
 
 

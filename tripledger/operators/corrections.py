@@ -18,7 +18,8 @@ def _trip_key() -> dict[str, Column]:
     return key | {"key_is_reversal": (F.col("total_amount") < 0).eqNullSafe(True)}
 
 
-def _key_columns() -> list[Column]:
+def trip_key_columns() -> list[Column]:
+    """The columns to group by for one row per trip."""
     return [value.alias(name) for name, value in _trip_key().items()]
 
 
@@ -29,7 +30,7 @@ def is_same_trip() -> list[Column]:
 
 def latest_deliveries(resent: DataFrame) -> DataFrame:
     """One row per resent trip, with its key and its ``latest`` delivery, stored and ready to join."""
-    latest = resent.groupBy(*_key_columns()).agg(F.max("delivered_at").alias("latest"))
+    latest = resent.groupBy(*trip_key_columns()).agg(F.max("delivered_at").alias("latest"))
     return broadcast_if_small(checkpointed(latest))
 
 
@@ -50,6 +51,6 @@ def count_outcomes(versions: DataFrame, stored: DataFrame, latest: DataFrame) ->
         .when(F.bool_or(F.col("offered_copies") != F.col("stored_copies")), "replaced")
         .otherwise("unchanged")
     )
-    trips = copies.groupBy(*_key_columns()).agg(outcome.alias("outcome"))
+    trips = copies.groupBy(*trip_key_columns()).agg(outcome.alias("outcome"))
     days = trips.groupBy("outcome", stored_day(F.col(f"key_{PICKUP}")).alias("load_day")).count()
     return days.groupBy("outcome").agg(F.sum("count").alias("trips"), F.collect_list("load_day").alias("load_days"))

@@ -1,6 +1,6 @@
 """Counting trips in many overlapping time ranges without matching every trip to every range."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripledger.functions.measures import pickup_date
@@ -44,17 +44,29 @@ class Slots:
         return trips.join(self._slots, inside, "left").select(*trips.columns, slot.alias("slot"))
 
 
+def _month_start(moment: Column) -> Column:
+    return F.trunc(moment.cast("date"), "month")
+
+
+def _by_month(ranges: DataFrame) -> DataFrame:
+    """Each range once for every ``month`` that it touches. Empty and reversed ranges touch none."""
+    start, end = F.col("interval_start"), F.col("interval_end")
+    months = F.sequence(_month_start(start), _month_start(end), F.expr("INTERVAL 1 MONTH"))
+    return ranges.where(start < end).withColumn("month", F.explode(months))
+
+
+def covered_slots(ranges: DataFrame, slots: DataFrame) -> DataFrame:
+    """Each range joined to the rows of ``slots`` whose ``slot`` it holds."""
+    slot = F.col("slot")
+    inside = [F.col("month") == _month_start(slot), slot >= F.col("interval_start"), slot < F.col("interval_end")]
+    return _by_month(ranges).join(slots, inside).drop("month")
+
+
 def _monthly_readings(ranges: DataFrame) -> DataFrame:
-    """Cut ranges at month ends. Each piece reads a running count at its end and subtracts it at its start."""
-    start, end, month = F.col("interval_start"), F.col("interval_end"), F.col("month")
-    first, last = (F.trunc(bound.cast("date"), "month") for bound in (start, end))
-    pieces = ranges.where(start < end).withColumn(
-        "month", F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH")))
-    )
-    readings = F.array(
-        F.struct(start.alias("at"), F.lit(-1).alias("sign")), F.struct(end.alias("at"), F.lit(1).alias("sign"))
-    )
-    return pieces.select("run_id", "month", F.inline(readings))
+    """In each of its months, a range reads a running count at its end and subtracts it at its start."""
+    signs = {"interval_start": -1, "interval_end": 1}
+    readings = [F.struct(F.col(bound).alias("at"), F.lit(sign).alias("sign")) for bound, sign in signs.items()]
+    return _by_month(ranges).select("run_id", "month", F.inline(F.array(*readings)))
 
 
 def count_in_ranges(trips: DataFrame, ranges: DataFrame) -> DataFrame:
@@ -64,7 +76,7 @@ def count_in_ranges(trips: DataFrame, ranges: DataFrame) -> DataFrame:
     the slots and range ends of one month and never any trips.
     """
     slots = Slots(ranges).assign(trips.select(PICKUP).dropna()).groupBy(F.col("slot").alias("at")).count()
-    timeline = slots.withColumn("month", F.trunc(F.col("at").cast("date"), "month")).unionByName(
+    timeline = slots.withColumn("month", _month_start(F.col("at"))).unionByName(
         _monthly_readings(ranges), allowMissingColumns=True
     )
     # A reading has no count, so it sorts before the slot that starts at the same instant.

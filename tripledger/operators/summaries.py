@@ -105,19 +105,21 @@ def by_leading_payment(payment_totals: DataFrame, keys: Sequence[str]) -> DataFr
 
 
 def summarize_totals(totals: DataFrame, grain: Grain, schema: StructType | None = None) -> DataFrame:
-    """The summary rows for totals that are grouped at least by the grain's key and ``payment_type``.
+    """The summary rows, in date order, for totals grouped at least by the grain's key and ``payment_type``.
 
     Tied payment types each get a row, and null competes like any other type. Trips without a date or period
     get one row with no payment type. Counts that don't fit ``schema`` fail the job.
     """
     key = F.col(grain.key)
     payment = F.when(key.isNotNull(), F.col("payment_type"))
-    by_payment = totals.groupBy(key.alias("date"), payment.alias("payment_type")).agg(*added_totals())
+    keyed = totals.select(key.alias("date"), payment.alias("payment_type"), *_ADDITIVE)
+    # One exchange by date serves the grouping, the window and the final order.
+    by_payment = keyed.repartitionByRange("date").groupBy("date", "payment_type").agg(*added_totals())
     columns = [
         checked_int(F.col(field.name), field.name).alias(field.name) if field.dataType == INT else field.name
         for field in schema or summary_schema(grain.key_type)
     ]
-    return by_leading_payment(by_payment, ["date"]).select(*columns)
+    return by_leading_payment(by_payment, ["date"]).select(*columns).orderBy("date")
 
 
 def summarize(trips: DataFrame, grain: Grain, schema: StructType | None = None) -> DataFrame:

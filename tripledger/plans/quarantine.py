@@ -17,9 +17,9 @@ def quarantine_bad_trips(warehouse: Warehouse, source: DataFrame, zones: DataFra
 
     Returns the number of quarantined rows for each file and rule, which is stored as well.
     """
-    judged = with_reasons(source, zones)
+    rated = with_reasons(source, zones)
     is_sound = F.col("reasons") == ""
-    tables = {ACCEPTED_TABLE: judged.where(is_sound).drop("reasons"), QUARANTINE_TABLE: judged.where(~is_sound)}
+    tables = {ACCEPTED_TABLE: rated.where(is_sound).drop("reasons"), QUARANTINE_TABLE: rated.where(~is_sound)}
     concurrently(warehouse.spark, lambda name: warehouse.table(name).replace(tables[name]), tables)
     counts = warehouse.table(COUNTS_TABLE)
     counts.replace(count_by_rule(warehouse.table(QUARANTINE_TABLE).read()))

@@ -15,7 +15,7 @@ from tripledger.plans.database_load import load_database
 from tripledger.plans.quarantine import QUARANTINE_TABLE, quarantine_bad_trips
 from tripledger.plans.refresh import rebuild_summary, refresh_summaries
 from tripledger.plans.replay import replay_requests
-from tripledger.schedule import YEAR_2021, Interval
+from tripledger.schedule import YEAR_2021, Interval, month_of
 from tripledger.schemas import RAW_SCHEMA
 from tripledger.sources import datasets, sandbox
 from tripledger.sources.warehouse import RAW_TABLE
@@ -28,14 +28,16 @@ REPUBLISHED_PERIOD = "2021-03"
 
 def interval_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily summary after the next scheduled run."""
-    warehouse, landing = sandbox.interrupted_warehouse(spark, data_dir), sandbox.monthly_files(spark, data_dir)
+    warehouse = sandbox.interrupted_warehouse(spark, data_dir)
+    landing = sandbox.monthly_files(spark, data_dir, month_of(NEXT_RUN_DAY))
     interval_load.run_interval(warehouse, landing, NEXT_RUN_DAY, Interval.starting_on(NEXT_RUN_DAY))
     return warehouse.summary(DAILY).read()
 
 
 def stage_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging table after the next interval has replaced what the last run left there."""
-    warehouse, landing = sandbox.interrupted_warehouse(spark, data_dir), sandbox.monthly_files(spark, data_dir)
+    warehouse = sandbox.interrupted_warehouse(spark, data_dir)
+    landing = sandbox.monthly_files(spark, data_dir, month_of(NEXT_RUN_DAY))
     interval_load.stage_interval(warehouse, landing, NEXT_RUN_DAY, Interval.starting_on(NEXT_RUN_DAY))
     return warehouse.staging().read()
 
@@ -159,7 +161,15 @@ def reload_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table, stored by period, after one period was loaded anew from its republished file."""
     warehouse = sandbox.empty_warehouse(spark)
     warehouse.raw().append(datasets.raw_trips(spark, data_dir))
-    restate.reload_period(warehouse, sandbox.monthly_files(spark, data_dir), REPUBLISHED_PERIOD, YEAR_2021)
+    landing = sandbox.monthly_files(spark, data_dir, REPUBLISHED_PERIOD)
+    restate.reload_period(warehouse, landing, REPUBLISHED_PERIOD, YEAR_2021)
+    return warehouse.raw().read()
+
+
+def repair_misloaded_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw table after reloading the intervals that earlier runs loaded only in part, or twice."""
+    warehouse = sandbox.loaded_warehouse(spark, data_dir)
+    restate.repair_intervals(warehouse, sandbox.monthly_files(spark, data_dir), YEAR_2021)
     return warehouse.raw().read()
 
 

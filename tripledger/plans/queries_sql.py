@@ -78,6 +78,16 @@ RELOAD_PERIOD = f"""
     UNION ALL
     SELECT * FROM {BACKFILLED} WHERE trip_period = '2021-03'"""
 
+REPAIR_MISLOADED_INTERVALS = f"""
+    WITH offered AS (SELECT {INTERVAL_START} AS interval_start, count(*) AS n FROM {BACKFILLED} GROUP BY ALL),
+    stored AS (SELECT {INTERVAL_START} AS interval_start, count(*) AS n FROM raw_trip_data GROUP BY ALL),
+    misloaded AS (
+        SELECT interval_start FROM offered JOIN stored USING (interval_start)
+        WHERE 4 * abs(stored.n - offered.n) > offered.n)
+    SELECT * FROM raw_trip_data WHERE ({INTERVAL_START} IN (FROM misloaded)) IS NOT TRUE
+    UNION ALL
+    SELECT * FROM {BACKFILLED} WHERE {INTERVAL_START} IN (FROM misloaded)"""
+
 COMPACT_RAW_TRIPS = f"""
     SELECT {INTERVAL_START} AS interval_start, sum(copies)::BIGINT AS rows_before, count(*) AS rows_after
     FROM (SELECT *, count(*) AS copies FROM raw_trip_data GROUP BY ALL)

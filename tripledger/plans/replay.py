@@ -1,151 +1,143 @@
 """Work off a queue of run requests whose pickup ranges overlap, as if each ran alone in ``run_id`` order.
 
-Running them one by one would scan the files and the raw table once per request. Here Spark counts all trips
-once per time slot, the requests are decided in order from those counts, and one job appends what they load.
-Requests are taken in pages of a fixed size, so only a bounded number of counts ever leaves the cluster.
+Running them one by one would scan the files and the raw table once per request. Here all trips are counted
+once per time slot, the requests are decided from those counts, and one job appends what they load.
 """
 
 import logging
-from bisect import bisect_left
-from collections import Counter
-from collections.abc import Iterable
-from dataclasses import dataclass, field
-from datetime import datetime
-
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, Row
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripledger.operators.conform import conform, missing_columns, overflows
+from tripledger.functions.logic import all_filled
+from tripledger.operators.conform import BadSchemaError, check_columns, conform, overflows
 from tripledger.operators.joins import broadcast_if_small
-from tripledger.operators.ranges import Slots, parse_requests
+from tripledger.operators.ranges import Slots, covered_slots, parse_requests
 from tripledger.schedule import Interval
-from tripledger.schemas import LONG, PICKUP, TEXT, WALL_TIME, schema_of
-from tripledger.session import concurrently, local_rows
-from tripledger.sources.landing import Landing, is_file_damage, stack_files
-from tripledger.sources.trip_table import TripTable
+from tripledger.schemas import LONG, PICKUP, TEXT, schema_of
+from tripledger.scratch import checkpointed
+from tripledger.session import concurrently
+from tripledger.sources.landing import DamagedFileError, Landing
+from tripledger.sources.load_log import LoadLog
 from tripledger.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 RUN_LOG_TABLE = "run_log"
 RUN_LOG_SCHEMA = schema_of(run_id=LONG, outcome=TEXT, staged_rows=LONG, present_rows=LONG, inserted_rows=LONG)
-PAGE_SIZE = 2000
 
 
-def replay_requests(
-    warehouse: Warehouse, landing: Landing, requests: DataFrame, page_size: int = PAGE_SIZE
-) -> DataFrame:
+def replay_requests(warehouse: Warehouse, landing: Landing, requests: DataFrame) -> DataFrame:
     """Run the requests that aren't in the run log yet, under the insert-once rule, and return the log.
 
     A request is 'loaded' if its range holds no raw row yet, else 'skipped'. It has 'failed', and changes
     nothing, if an argument is malformed, its file can't be used or one of its rows overflows an integer.
     """
-    run_log = warehouse.table(RUN_LOG_TABLE)
-    run_log.create(RUN_LOG_SCHEMA)
-    parsed = parse_requests(requests)
-    while True:
-        page = parsed.join(run_log.read(), "run_id", "left_anti").orderBy("run_id").take(page_size)
-        if page:
-            outcomes = _run_page(warehouse.raw(), landing, page)
-            rows = [(r.run_id, *outcomes.get(r.run_id, ("failed", None, None, None))) for r in page]
-            run_log.append(local_rows(warehouse.spark, rows, RUN_LOG_SCHEMA).hint("rebalance"))
-        if len(page) < page_size:
-            return run_log.read()
-
-
-@dataclass
-class _SlotCounts:
-    """Row counts by slot in the raw table, and by month and slot in the files."""
-
-    raw: Counter[datetime]
-    staged: Counter[tuple[str, datetime]]
-    overflowing: set[tuple[str, datetime]]
-    slots: list[datetime] = field(init=False)
-
-    def __post_init__(self) -> None:
-        self.slots = sorted({*self.raw, *(slot for _, slot in self.staged)})
-
-    def slots_of(self, request: Row) -> list[datetime]:
-        first, end = (bisect_left(self.slots, bound) for bound in (request.interval_start, request.interval_end))
-        return self.slots[first:end]
-
-    def fits(self, request: Row) -> bool:
-        return all((request.file_month, slot) not in self.overflowing for slot in self.slots_of(request))
-
-
-def _run_page(raw: TripTable, landing: Landing, page: list[Row]) -> dict[int, tuple]:
-    """Apply a page of requests to the raw table. Returns the outcome and counts of those that didn't fail."""
-    well_formed = [request for request in page if None not in tuple(request)]
-    files = _usable_files(landing, {request.file_month for request in well_formed})
-    requests = [request for request in well_formed if request.file_month in files]
-    if not requests:
-        return {}
-    ranges = [(request.interval_start, request.interval_end) for request in requests]
-    slots = Slots(local_rows(raw.spark, ranges, schema_of(interval_start=WALL_TIME, interval_end=WALL_TIME)))
-    span = Interval(min(start for start, _ in ranges), max(end for _, end in ranges))
-    source = slots.assign(stack_files(files).where(span.holds(F.col(PICKUP))))
-
-    counts = _count_slots(slots.assign(raw.read_interval(span)), source)
-    requests = list(filter(counts.fits, requests))
-    loader_of = _first_loaders(requests, counts)
-
-    won = [(request.file_month, slot) for slot, request in loader_of.items()]
-    won_slots = broadcast_if_small(local_rows(raw.spark, won, schema_of(file_month=TEXT, slot=WALL_TIME)))
-    appended = raw.append(conform(source.join(won_slots, ["file_month", "slot"], "left_semi")).distinct())
-    inserted = _rows_per_slot(slots.assign(raw.read(appended)))
-    return {request.run_id: _outcome(request, counts, loader_of, inserted) for request in requests}
-
-
-def _usable_files(landing: Landing, months: Iterable[str]) -> dict[str, DataFrame]:
+    run_log = LoadLog(warehouse, RUN_LOG_TABLE, RUN_LOG_SCHEMA)
+    earlier = run_log.table.read()
+    pending = checkpointed(parse_requests(requests).join(earlier, "run_id", "left_anti"))
+    files = _usable_files(landing, pending)
+    runnable = pending.where(F.col("file_month").isin(list(files)) & all_filled("interval_start", "interval_end"))
+    start, end = runnable.agg(F.min("interval_start"), F.max("interval_end")).first()
+    if start is None:
+        run_log.table.replace(_with_failures(earlier, pending))
+        return run_log.table.read()
+
+    span, slots = Interval(start, end), Slots(runnable)
+    offered = slots.assign(landing.stack(files).where(span.holds(F.col(PICKUP))))
+    claims = checkpointed(_claims(runnable, offered, slots.assign(run_log.raw.read_interval(span))))
+    filled = _filled_slots(claims)
+
+    def whole_log(appended: DataFrame) -> DataFrame:
+        inserted = slots.assign(appended).groupBy("slot").agg(F.count("*").alias("inserted")).join(filled, "slot")
+        return _with_failures(earlier.unionByName(_outcomes(runnable, claims, inserted)), pending)
+
+    winning_rows = offered.join(broadcast_if_small(filled), ["file_month", "slot"], "left_semi")
+    run_log.load(conform(winning_rows).distinct(), whole_log)
+    return run_log.table.read()
+
+
+def _usable_files(landing: Landing, requests: DataFrame) -> dict[str, DataFrame]:
+    """The requested months whose file is there, can be opened and has the required columns."""
+
     def open_file(month: str) -> DataFrame | None:
         try:
             rows = landing.read_file(month)
-        except (FileNotFoundError, Py4JJavaError, PySparkException) as error:
-            if not isinstance(error, FileNotFoundError) and not is_file_damage(error):
-                raise
-            log.warning("The file for %s is missing or unreadable", month)
-            return None
-        if missing := missing_columns(rows.columns):
-            log.warning("The file for %s lacks %s", month, ", ".join(missing))
+            check_columns(rows.columns)
+        except (DamagedFileError, BadSchemaError) as error:
+            log.warning("Requests for %s fail: %s", month, error)
             return None
         return rows
 
-    months = sorted(months)
+    with_file = requests.where(F.col("file_month").isin(landing.months()))
+    months = sorted(month for (month,) in with_file.select("file_month").distinct().collect())
     opened = zip(months, concurrently(landing.spark, open_file, months), strict=True)
     return {month: rows for month, rows in opened if rows is not None}
 
 
-def _rows_per_slot(trips: DataFrame) -> Counter[datetime]:
-    return Counter(dict(trips.groupBy("slot").count().collect()))
+def _claims(requests: DataFrame, offered: DataFrame, stored: DataFrame) -> DataFrame:
+    """For each request and each slot in its range: the rows ``staged`` from its file and ``present`` already.
 
+    Their number depends on the requests and the calendar, never on the trips.
+    """
+    in_files = offered.groupBy("slot", F.col("file_month").alias("found_in")).agg(
+        F.count("*").alias("staged"), F.count_if(overflows(offered)).alias("overflowing")
+    )
+    in_raw = stored.groupBy("slot").agg(F.count("*").alias("present"))
+
+    def in_own_file(name: str) -> Column:
+        return F.zeroifnull(F.sum(F.when(F.col("found_in") == F.col("file_month"), F.col(name)))).alias(name)
+
+    return (
+        covered_slots(requests, in_files.unionByName(in_raw, allowMissingColumns=True))
+        .groupBy("run_id", "file_month", "slot")
+        .agg(in_own_file("staged"), in_own_file("overflowing"), F.zeroifnull(F.sum("present")).alias("present"))
+    )
 
-def _count_slots(raw: DataFrame, source: DataFrame) -> _SlotCounts:
-    staged = source.groupBy("file_month", "slot").agg(F.count("*"), F.bool_or(overflows(source))).collect()
-    return _SlotCounts(
-        raw=_rows_per_slot(raw),
-        staged=Counter({(month, slot): rows for month, slot, rows, _ in staged}),
-        overflowing={(month, slot) for month, slot, _, overflowing in staged if overflowing},
+
+def _filled_slots(claims: DataFrame) -> DataFrame:
+    """Each ``slot`` that gets rows, with the request that is its ``loader`` and that request's ``file_month``.
+
+    A request loads if no earlier one that loads puts rows into its range. One that waits for no earlier
+    request is sure to load, and those that wait for such a one are out. This repeats until none waits.
+    """
+    fills = F.col("staged") > 0
+    is_barred = F.sum(F.col("present") + F.col("overflowing")).over(Window.partitionBy("run_id")) > 0
+    contenders = claims.withColumn("is_out", is_barred).where(~F.col("is_out"))
+    while True:
+        contenders = _flag_followers(contenders, fills, "waits")
+        contenders = _flag_followers(contenders, fills & ~F.col("waits"), "is_out")
+        contenders = checkpointed(contenders.where(~F.col("is_out")))
+        if contenders.where("waits").isEmpty():
+            return contenders.where(fills).select("slot", "file_month", F.col("run_id").alias("loader"))
+
+
+def _flag_followers(claims: DataFrame, leads: Column, flag: str) -> DataFrame:
+    """Flag all claims of each request that shares a slot with an earlier request's claim that ``leads``."""
+    first_leader = F.min(F.when(leads, F.col("run_id"))).over(Window.partitionBy("slot"))
+    follows = F.min("first_leader").over(Window.partitionBy("run_id")) < F.col("run_id")
+    return claims.withColumn("first_leader", first_leader).withColumn(flag, follows.eqNullSafe(True))
+
+
+def _outcomes(requests: DataFrame, claims: DataFrame, inserted: DataFrame) -> DataFrame:
+    """The log entries of the requests that got as far as the insert-once rule."""
+
+    def inserted_if(condition: Column) -> Column:
+        return F.zeroifnull(F.sum(F.when(condition, F.col("inserted"))))
+
+    run, loader = F.col("run_id"), F.col("loader")
+    present_rows = F.zeroifnull(F.sum("present")) + inserted_if(loader < run)
+    by_slot = requests.select("run_id").join(claims, "run_id", "left").join(inserted, "slot", "left")
+    outcomes = by_slot.groupBy("run_id").agg(
+        F.when(present_rows > 0, "skipped").otherwise("loaded").alias("outcome"),
+        F.zeroifnull(F.sum("staged")).alias("staged_rows"),
+        present_rows.alias("present_rows"),
+        inserted_if(loader == run).alias("inserted_rows"),
+        F.zeroifnull(F.sum("overflowing")).alias("overflowing"),
     )
+    return outcomes.where(F.col("overflowing") == 0).drop("overflowing")
 
 
-def _first_loaders(requests: list[Row], counts: _SlotCounts) -> dict[datetime, Row]:
-    """The request that fills each slot. A filled slot turns away every later request whose range holds it."""
-    loader_of = {}
-    for request in requests:
-        slots = counts.slots_of(request)
-        if not any(counts.raw[slot] or slot in loader_of for slot in slots):
-            loader_of.update({slot: request for slot in slots if counts.staged[request.file_month, slot]})
-    return loader_of
-
-
-def _outcome(
-    request: Row, counts: _SlotCounts, loader_of: dict[datetime, Row], inserted: Counter[datetime]
-) -> tuple[str, int, int, int]:
-    slots = counts.slots_of(request)
-    filled = [(loader_of[slot].run_id, inserted[slot]) for slot in slots if slot in loader_of]
-    staged_rows = sum(counts.staged[request.file_month, slot] for slot in slots)
-    present_rows = sum(counts.raw[slot] for slot in slots) + sum(n for run, n in filled if run < request.run_id)
-    inserted_rows = sum(n for run, n in filled if run == request.run_id)
-    return "skipped" if present_rows else "loaded", staged_rows, present_rows, inserted_rows
+def _with_failures(entries: DataFrame, requests: DataFrame) -> DataFrame:
+    """Add a 'failed' entry for every request that has none."""
+    return entries.join(requests.select("run_id"), "run_id", "full").fillna({"outcome": "failed"})

@@ -2,12 +2,14 @@
 
 import logging
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripledger.functions.measures import pickup_load_day
 from tripledger.operators import corrections
-from tripledger.operators.admission import SCHEDULED, LoadRules, loadable_trips
+from tripledger.operators.admission import SCHEDULED, LoadRules, loadable_deliveries, loadable_trips
 from tripledger.operators.conform import align
 from tripledger.operators.row_sets import unseen_trips
 from tripledger.plans.catch_up import trips_of_days
@@ -21,6 +23,9 @@ from tripledger.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+# Republished files gain and lose a few trips. An interval that is off by more than this share was loaded wrongly.
+SIZE_TOLERANCE = 0.25
+
 
 @dataclass(frozen=True)
 class Corrections:
@@ -57,8 +62,7 @@ def apply_corrections(
     Only intervals in which something changes are written again, and all of them change together.
     """
     raw = warehouse.raw()
-    aligned = align(deliveries, keep=["file_month", "delivered_at"])
-    resent = loadable_trips(aligned, schedule, rules, keep=["delivered_at"])
+    resent = loadable_deliveries(deliveries, schedule, rules)
     latest = corrections.latest_deliveries(resent)
     versions = checkpointed(corrections.latest_versions(resent, latest))
     outcomes = corrections.count_outcomes(versions, raw.read_days(stored_days(versions)), latest).collect()
@@ -89,3 +93,32 @@ def reload_period(
     other_periods = raw.read(filter(raw.is_attached, parts)).where(~F.col("trip_period").eqNullSafe(period))
     raw.swap(parts, trips_of_days(landing, days, rules).unionByName(other_periods))
     refresh_summaries(warehouse)
+
+
+def repair_intervals(
+    warehouse: Warehouse,
+    landing: Landing,
+    schedule: Schedule,
+    rules: LoadRules = SCHEDULED,
+    tolerance: float = SIZE_TOLERANCE,
+) -> list[date]:
+    """Reload the intervals that were loaded in part or twice, refresh the summaries and return their days.
+
+    Those are the intervals whose stored rows differ in number from the file's distinct trips by more than
+    the share ``tolerance``. Intervals that are empty on either side are left alone.
+    """
+    raw = warehouse.raw()
+    loaded = set(schedule.days()) - raw.empty_days(schedule)
+    stored, offered = (
+        trips.groupBy(pickup_load_day().alias("load_day")).agg(F.count("*").alias(name))
+        for name, trips in (("stored", raw.read_days(loaded)), ("offered", trips_of_days(landing, loaded, rules)))
+    )
+    is_off = F.abs(F.col("stored") - F.col("offered")) > tolerance * F.col("offered")
+    days = sorted(row.load_day for row in stored.join(offered, "load_day").where(is_off).collect())
+    if days:
+        parts = raw.parts_of_days(days)
+        other_intervals = raw.read(filter(raw.is_attached, parts)).where(~in_intervals(F.col(PICKUP), days))
+        raw.swap(parts, trips_of_days(landing, days, rules).unionByName(other_intervals))
+    refresh_summaries(warehouse)
+    log.info("Reloaded %d of %d loaded intervals", len(days), len(loaded))
+    return days

@@ -2,11 +2,15 @@
 
 import uuid
 from collections import defaultdict
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from functools import reduce
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tripledger.files import Files
 from tripledger.functions.times import strict_month
@@ -24,17 +28,8 @@ FEED_SPELLINGS = ("VendorID", "RatecodeID", "Store_and_fwd_flag", "PULocationID"
 _DAMAGE_CONDITIONS = ("FAILED_READ_FILE", "CANNOT_READ_FILE_FOOTER", "UNABLE_TO_INFER_SCHEMA", "PARQUET_TYPE_")
 
 
-def is_file_damage(error: Exception) -> bool:
-    """Whether a failed read is the fault of the file, as opposed to the cluster."""
-    return any(condition in str(error) for condition in _DAMAGE_CONDITIONS)
-
-
-def stack_files(files: Mapping[str, DataFrame]) -> DataFrame:
-    """Align the files of one or more months and stack them, with each row's ``file_month``."""
-    by_schema = defaultdict(list)
-    for month, rows in files.items():
-        by_schema[rows.schema.json()].append(rows.withColumn("file_month", F.lit(month)))
-    return reduce(DataFrame.union, (align(reduce(DataFrame.union, alike)) for alike in by_schema.values()))
+class DamagedFileError(OSError):
+    """A monthly file isn't sound Parquet."""
 
 
 class Landing:
@@ -55,16 +50,50 @@ class Landing:
     def has(self, month: str) -> bool:
         return self._files.exists(self.path(month))
 
+    def months(self) -> list[str]:
+        """The months that have a file, in order."""
+        found = self._files.find(self.base, MONTH_FOLDER.format(month="[0-9][0-9][0-9][0-9]-[0-9][0-9]"))
+        return list(filter(self.has, (folder.rpartition("/")[2] for folder in found)))
+
     def read_file(self, month: str) -> DataFrame:
         """One month as it is, with its own names and types."""
         if not self.has(month):
             raise FileNotFoundError(f"No file for {month}: {self.path(month)}")
-        return self.spark.read.parquet(self.path(month))
+        with self.reporting_damage(month):
+            return self.spark.read.parquet(self.path(month))
+
+    @contextmanager
+    def reporting_damage(self, month: str) -> Iterator[None]:
+        """Raise ``DamagedFileError`` for reads that fail through the month's file, and not through the cluster."""
+        try:
+            yield
+        except (Py4JJavaError, PySparkException) as error:
+            if any(condition in str(error) for condition in _DAMAGE_CONDITIONS):
+                raise DamagedFileError(f"The file for {month} can't be read: {self.path(month)}") from error
+            raise
 
     def read_months(self, months: Iterable[str]) -> DataFrame:
         """The aligned rows of one or more months. Types drift, so each is read with its own schema."""
         months = list(months)
-        return stack_files(dict(zip(months, concurrently(self.spark, self.read_file, months), strict=True)))
+        return self.stack(dict(zip(months, concurrently(self.spark, self.read_file, months), strict=True)))
+
+    def stack(self, files: Mapping[str, DataFrame]) -> DataFrame:
+        """Align what ``read_file`` gave for one or more months and stack it, with each row's ``file_month``.
+
+        Files with the same schema share a scan, so the plan doesn't grow with the number of months.
+        """
+        months_by_schema = defaultdict(list)
+        for month, rows in files.items():
+            months_by_schema[rows.schema].append(month)
+
+        def scan(schema: StructType, months: list[str]) -> DataFrame:
+            if len(months) == 1:
+                return files[months[0]].withColumn("file_month", F.lit(months[0]))
+            below_data = F.substring_index("_metadata.file_path", "/" + MONTH_FOLDER.format(month=""), -1)
+            rows = self.spark.read.schema(schema).parquet(*map(self.path, months))
+            return rows.withColumn("file_month", F.substring_index(below_data, "/", 1))
+
+        return reduce(DataFrame.union, (align(scan(*alike)) for alike in months_by_schema.items()))
 
     def publish(self, stacked: DataFrame) -> None:
         """Lay a table with a ``file_month`` column out as monthly files, without a shuffle.

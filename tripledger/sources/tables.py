@@ -60,7 +60,7 @@ class Table:
     def read(self, parts: Iterable[str] | None = None) -> DataFrame:
         """The rows of this version, or of some of its parts. Later changes don't affect the result."""
         if not self.exists:
-            raise MissingTableError(self.path)
+            raise MissingTableError(f"There is no table at {self.path}")
         parts = self.parts if parts is None else parts
         paths = [part if self.is_attached(part) else f"{self.path}/{part}" for part in parts]
         if not paths:
@@ -79,22 +79,31 @@ class Table:
         if part not in self.parts:
             self._publish(schema, [*self.parts, part], self.notes)
 
-    def append(self, rows: DataFrame, notes: dict | None = None) -> list[str]:
+    def append(self, rows: DataFrame) -> list[str]:
         """Add rows, and return the parts that hold them."""
-        return self.swap([], rows, notes)
+        return self.swap([], rows)
 
-    def swap(self, parts: Collection[str], rows: DataFrame, notes: dict | None = None) -> list[str]:
+    def swap(self, parts: Collection[str], rows: DataFrame) -> list[str]:
         """Put ``rows`` in the place of some parts, and return the parts that hold them."""
         schema = self._schema_after_adding(rows)
         written = self._write(rows)
-        if written or parts or notes or not self.exists:
-            self._publish(schema, sorted(set(self.parts) - set(parts)) + written, self.notes | (notes or {}))
+        if written or parts or not self.exists:
+            self._publish(schema, sorted(set(self.parts) - set(parts)) + written, self.notes)
         return written
 
     def replace(self, rows: DataFrame, notes: dict | None = None) -> None:
         """Make ``rows`` the whole table, with their schema and only these notes."""
         self._publish(rows.schema.toNullable(), self._write(rows), notes or {})
 
+    def prepare(self, rows: DataFrame) -> list[str]:
+        """Write rows as parts that no reader sees until they are given to ``commit``."""
+        self._schema_after_adding(rows)
+        return self._write(rows)
+
+    def commit(self, parts: list[str], notes: dict) -> None:
+        """Make ``parts`` the whole table, and add to its notes."""
+        self._publish(self.schema, parts, self.notes | notes)
+
     def drop(self) -> None:
         """Drop the table if it exists. Of its files, only those written through this object are removed."""
         if self.exists:
@@ -115,7 +124,10 @@ class Table:
     def _write(self, rows: DataFrame) -> list[str]:
         folder = f"data/{uuid.uuid4().hex}"
         self._own_folders.append(folder)
-        return self._write_parts(rows, folder)
+        parts = self._write_parts(rows, folder)
+        if not parts:
+            self._files.remove(f"{self.path}/{self._own_folders.pop()}")
+        return parts
 
     def _write_parts(self, rows: DataFrame, folder: str) -> list[str]:
         rows.write.parquet(f"{self.path}/{folder}")

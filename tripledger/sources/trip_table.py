@@ -89,12 +89,13 @@ class TripTable(Table):
         return None if any(map(self.is_attached, changed)) else set(map(_partition, changed))
 
     def _write_parts(self, rows: DataFrame, folder: str) -> list[str]:
-        placed = rows.withColumns(
+        # Ranges of pickup time give each task the same number of rows however uneven the intervals are, and
+        # each file a narrow span that scans can skip. The partition id splits rows that share one pickup.
+        balanced = rows.repartitionByRange(PICKUP, F.spark_partition_id())
+        placed = balanced.withColumns(
             {"load_period": strict_month(F.col("trip_period")), "load_day": stored_day(F.col(PICKUP))}
-        )
-        # Rebalancing gathers small intervals into one task and splits large ones over many.
-        clustered = placed.hint("rebalance", *_PARTITION_COLUMNS).sortWithinPartitions(*_PARTITION_COLUMNS, PICKUP)
+        ).sortWithinPartitions(*_PARTITION_COLUMNS, PICKUP)
         # A write of few rows to many intervals pays per file, so it should use all cores however small it is.
         with setting(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "16k"):
-            clustered.write.partitionBy(*_PARTITION_COLUMNS).parquet(f"{self.path}/{folder}")
+            placed.write.partitionBy(*_PARTITION_COLUMNS).parquet(f"{self.path}/{folder}")
         return self._files.find(self.path, f"{folder}/load_period=*/load_day=*")

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tripledger.functions.measures import pickup_load_day
 from tripledger.functions.times import MONTH_PATTERN, interval_start
-from tripledger.operators.admission import LoadRules, loadable_trips
+from tripledger.operators.admission import LoadRules, loadable_deliveries
 from tripledger.operators.conform import align, conform
 from tripledger.plans.catch_up import trips_of_days
 from tripledger.plans.refresh import refresh_summaries
@@ -15,7 +15,7 @@ from tripledger.schedule import Schedule, in_intervals, month_of
 from tripledger.schemas import DELIVERY_SCHEMA, LONG, RAW_COLUMNS, WALL_TIME, schema_of
 from tripledger.scratch import checkpointed
 from tripledger.sources.landing import MONTH_FILE, Landing
-from tripledger.sources.trip_table import TripTable
+from tripledger.sources.load_log import LoadLog
 from tripledger.sources.warehouse import Warehouse
 from tripledger.streaming.runner import UNTIL_CAUGHT_UP, Pace, file_stream, start
 
@@ -24,8 +24,7 @@ DELIVERY_LOG_TABLE = "delivery_log"
 DELIVERY_LOG_SCHEMA = schema_of(interval_start=WALL_TIME, delivered_at=WALL_TIME, inserted_rows=LONG, refused_rows=LONG)
 
 _FILE_LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_LAST_BATCH = "last_delivery_batch"
-_VERSION_BEFORE_BATCH = "version_before_delivery_batch"
+_LAST_BATCH = "last_batch"
 
 
 def follow_landing(
@@ -77,46 +76,42 @@ def follow_deliveries(
     """
 
     def take_deliveries(trips: DataFrame, batch_id: int) -> None:
-        log = warehouse.table(DELIVERY_LOG_TABLE)
-        if log.notes.get(_LAST_BATCH) == batch_id:
-            return
-        entries = _load_first_deliveries(warehouse.raw(), trips, schedule, batch_id)
-        merged = log.read().unionByName(entries).groupBy("interval_start").agg(
-            F.min("delivered_at").alias("delivered_at"),
-            F.sum("inserted_rows").alias("inserted_rows"),
-            F.sum("refused_rows").alias("refused_rows"),
-        )
-        log.replace(merged, {_LAST_BATCH: batch_id})
+        log = LoadLog(warehouse, DELIVERY_LOG_TABLE, DELIVERY_LOG_SCHEMA)
+        if log.table.notes.get(_LAST_BATCH) != batch_id:
+            _load_first_deliveries(log, trips, schedule, batch_id)
 
     warehouse.table(DELIVERY_LOG_TABLE).create(DELIVERY_LOG_SCHEMA)
-    aligned = align(file_stream(warehouse.spark, deliveries, DELIVERY_SCHEMA, pace), ["file_month", "delivered_at"])
-    stream = _with_interval(loadable_trips(aligned, schedule, keep=["delivered_at"]))
-    return start(stream, take_deliveries, warehouse, DELIVERY_LOG_TABLE, pace)
+    stream = loadable_deliveries(file_stream(warehouse.spark, deliveries, DELIVERY_SCHEMA, pace), schedule)
+    return start(_with_interval(stream), take_deliveries, warehouse, DELIVERY_LOG_TABLE, pace)
 
 
 def _with_interval(trips: DataFrame) -> DataFrame:
     return trips.withColumn("interval_start", interval_start(pickup_load_day()))
 
 
-def _load_first_deliveries(raw: TripTable, trips: DataFrame, schedule: Schedule, batch_id: int) -> DataFrame:
-    """Append a batch's winning rows, unless an attempt that stopped later did. Returns its log entries."""
-    is_appended = raw.notes.get(_LAST_BATCH) == batch_id
-    before = TripTable(raw.spark, raw.path, raw.notes[_VERSION_BEFORE_BATCH] if is_appended else raw.version)
-    offers = checkpointed(trips.groupBy("interval_start", "delivered_at").agg(F.count("*").alias("offered_rows")))
+def _load_first_deliveries(log: LoadLog, trips: DataFrame, schedule: Schedule, batch_id: int) -> None:
+    delivery = ["interval_start", "delivered_at"]
+    offers = checkpointed(trips.groupBy(*delivery).count())
     # There is at most one winner for each interval of the schedule.
     winners = F.broadcast(
-        offers.where(in_intervals(F.col("interval_start"), before.empty_days(schedule)))
+        offers.where(in_intervals(F.col("interval_start"), log.raw.empty_days(schedule)))
         .groupBy("interval_start")
         .agg(F.min("delivered_at").alias("delivered_at"))
     )
-    if not is_appended:
-        winning_rows = trips.join(winners, winners.columns, "left_semi").select(*RAW_COLUMNS).distinct()
-        raw.append(winning_rows, {_LAST_BATCH: batch_id, _VERSION_BEFORE_BATCH: before.version})
-
-    after = TripTable(raw.spark, raw.path, before.version + 1)
-    appended = _with_interval(after.read(set(after.parts) - set(before.parts)))
-    won = appended.groupBy("interval_start").agg(F.count("*").alias("inserted_rows")).join(winners, "interval_start")
-    lost = offers.join(winners, winners.columns, "left_anti").select(
-        "interval_start", F.col("offered_rows").alias("refused_rows")
-    )
-    return won.unionByName(lost, allowMissingColumns=True).fillna(0)
+    refused = offers.join(winners, delivery, "left_anti").select("interval_start", F.col("count").alias("refused"))
+
+    def whole_log(appended: DataFrame) -> DataFrame:
+        inserted = _with_interval(appended).groupBy("interval_start").count().join(winners, "interval_start")
+        entries = (
+            log.table.read()
+            .union(inserted.select(*delivery, "count", F.lit(0)))
+            .union(refused.select("interval_start", F.lit(None), F.lit(0), "refused"))
+        )
+        return entries.groupBy("interval_start").agg(
+            F.min("delivered_at").alias("delivered_at"),
+            F.sum("inserted_rows").alias("inserted_rows"),
+            F.sum("refused_rows").alias("refused_rows"),
+        )
+
+    winning_rows = trips.join(winners, delivery, "left_semi").select(*RAW_COLUMNS).distinct()
+    log.load(winning_rows, whole_log, {_LAST_BATCH: batch_id})

@@ -70,7 +70,8 @@ def keep_table(
     """
 
     def publish(all_totals: DataFrame, _batch_id: int) -> None:
-        warehouse.table(table).replace(finish(all_totals))
+        # Behind an exchange the state is updated once, however often ``finish`` reads it.
+        warehouse.table(table).replace(finish(all_totals.hint("rebalance")))
 
     partitions = min(int(warehouse.spark.conf.get("spark.sql.shuffle.partitions")), _MAX_STATE_PARTITIONS)
     with setting(warehouse.spark, "spark.sql.shuffle.partitions", partitions):

@@ -26,7 +26,7 @@ def follow_summary(
     schema = warehouse.summary(grain).schema
 
     def finish(totals: DataFrame) -> DataFrame:
-        return summarize_totals(totals, grain, schema).orderBy("date")
+        return summarize_totals(totals, grain, schema)
 
     trips = file_stream(warehouse.spark, raw_files, RAW_SCHEMA, pace)
     return keep_table(trip_totals(trips, grain.key, "payment_type"), finish, warehouse, grain.table, pace)
