@@ -8,6 +8,10 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tripledger.operators.summaries import DAILY, MONTHLY
+from tripledger.sources.warehouse import Warehouse
+from tripledger.sql_parts import PICKUP_DATE, summary
+
 TABLES = ("source_trips", "resent_trips", "raw_trip_data", "staged_trips", "load_runs", "taxi_zones")
 
 
@@ -64,3 +68,11 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str, tolerance: fl
     columns = [[(field.name, str(field.type)) for field in table.schema] for table in (actual, expected)]
     assert columns[0] == columns[1], f"{columns[0]} instead of {columns[1]}"
     assert_same_rows(actual, expected, tolerance)
+
+
+def assert_summaries_current(warehouse: Warehouse) -> None:
+    """Both stored summaries are what DuckDB computes from the stored raw table."""
+    with duckdb.connect() as connection:
+        connection.register("trips", warehouse.raw().read().toArrow())
+        for grain, key in ((DAILY, PICKUP_DATE), (MONTHLY, "trip_period")):
+            assert_same_rows(warehouse.summary(grain).read(), pa.table(connection.sql(summary("trips", key))))
