@@ -1,12 +1,15 @@
 """One Spark session for all tests, and fresh storage for each."""
 
 import os
+from contextlib import contextmanager
 
 import pytest
 
 from tests.awkward_data import write_awkward_tables
+from tripledger.operators import joins
 from tripledger.session import create_session
 from tripledger.sources.landing import Landing
+from tripledger.sources.tables import Table
 from tripledger.sources.warehouse import Warehouse
 
 
@@ -52,3 +55,29 @@ def warehouse(spark, tmp_path):
 @pytest.fixture
 def landing(spark, tmp_path):
     return Landing(spark, str(tmp_path / "data" / "landing folder"))
+
+
+@pytest.fixture(params=["broadcast", "shuffle"])
+def any_join(request, monkeypatch):
+    """Run a test with lookup tables that fit a broadcast, and again as if they were too large for one."""
+    if request.param == "shuffle":
+        monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
+
+
+@pytest.fixture
+def stop_at_commit(monkeypatch):
+    """Within the block, a job dies after writing the named table's new files and before publishing them."""
+    publish = Table._publish
+
+    @contextmanager
+    def stopping(name):
+        def publish_or_stop(table, *version):
+            if table.path.endswith(f"/{name}") and (table.exists or table.unused_folders()):
+                raise InterruptedError(name)
+            publish(table, *version)
+
+        with monkeypatch.context() as patch:
+            patch.setattr(Table, "_publish", publish_or_stop)
+            yield
+
+    return stopping
