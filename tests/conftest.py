@@ -18,7 +18,7 @@ def spark(tmp_path_factory):
     """The session's zone has daylight saving, which wall times must not notice."""
     session = create_session(
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[8]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
@@ -41,6 +41,11 @@ def small_data(data_root):
     return f"{data_root}/sf0.001"
 
 
+@pytest.fixture(scope="session")
+def large_data(data_root):
+    return f"{data_root}/sf0.1"
+
+
 @pytest.fixture(scope="session")
 def awkward_data(tmp_path_factory):
     """A data folder of made-up rows that are nearly all edge cases."""

@@ -8,6 +8,7 @@ from datetime import date, datetime
 from functools import cached_property
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tripledger import catalog
@@ -288,6 +289,6 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("tripledger").setLevel(logging.INFO)
     try:
         return args.function(_Call(args)) or 0
-    except (OSError, ValueError, MissingTableError, ConcurrentWriteError) as error:
+    except (OSError, ValueError, AnalysisException, MissingTableError, ConcurrentWriteError) as error:
         print(f"tripledger: {error}", file=sys.stderr)
         return 1

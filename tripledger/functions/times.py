@@ -38,7 +38,7 @@ def midnight(day: Column) -> Column:
 
 def load_day(moment: Column) -> Column:
     """The date on which the load interval that holds ``moment`` starts."""
-    return (moment - hours(CUTOVER_HOUR)).cast("date")
+    return F.date_sub(moment.cast("date"), (F.hour(moment) < CUTOVER_HOUR).cast("int"))
 
 
 def interval_start(day: Column) -> Column:

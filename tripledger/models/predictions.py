@@ -1,5 +1,6 @@
 """Learn from earlier trips how long a ride takes and whether it gets a tip, and predict that for later ones."""
 
+import logging
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -25,9 +26,15 @@ from tripledger.models.features import distance_band, traffic_hour
 from tripledger.schemas import PICKUP, ROUTE
 from tripledger.scratch import checkpointed
 
+log = logging.getLogger(__name__)
+
 # The ridge penalty weighs as much as this many trips, so a rare zone stays close to the average.
 _PRIOR_TRIPS = 3.0
 
+# What is predicted while there is no earlier trip at all.
+_UNTRAINED_MINUTES_PER_MILE = 5.0
+_UNTRAINED_TIP_CHANCE = 0.5
+
 
 def predict_durations(trips: DataFrame, train_before: datetime) -> DataFrame:
     """The believable trips from ``train_before`` on, with their true and their predicted minutes.
@@ -47,9 +54,11 @@ def predict_durations(trips: DataFrame, train_before: datetime) -> DataFrame:
         F.avg(F.log("duration_minutes")).alias("label"),
         *(F.avg(name).alias(name) for name in curve),
     )
-    model = _fit(LinearRegression(), cells, list(categories), list(curve))
-    minutes = F.greatest(F.least(F.exp("prediction"), F.lit(MAX_RIDE_MINUTES)), F.lit(MIN_RIDE_MINUTES))
-    return model.transform(later).select(PICKUP, *ROUTE, miles, "duration_minutes", minutes.alias("predicted_minutes"))
+    minutes = miles * _UNTRAINED_MINUTES_PER_MILE
+    if model := _fit(LinearRegression(), cells, list(categories), list(curve)):
+        later, minutes = model.transform(later), F.exp("prediction")
+    minutes = F.greatest(F.least(minutes, F.lit(MAX_RIDE_MINUTES)), F.lit(MIN_RIDE_MINUTES))
+    return later.select(PICKUP, *ROUTE, miles, "duration_minutes", minutes.alias("predicted_minutes"))
 
 
 def predict_tips(trips: DataFrame, train_before: datetime, card_payment: int = 1) -> DataFrame:
@@ -68,14 +77,11 @@ def predict_tips(trips: DataFrame, train_before: datetime, card_payment: int = 1
     paid_by_card = trips.where((F.col("payment_type") == card_payment) & all_filled("tip_amount"))
     earlier, later = _split(paid_by_card.withColumns(categories | {"label": positive_flag("tip_amount")}), train_before)
     cells = earlier.groupBy(*categories, "label").agg(F.count("*").alias("weight"))
-    model = _fit(LogisticRegression(family="binomial", tol=1e-4), cells, list(categories))
-    return model.transform(later).select(
-        PICKUP,
-        "pu_location_id",
-        "trip_distance",
-        F.col("label").alias("is_receiving_tip"),
-        vector_to_array(F.col("probability"))[1].alias("tip_probability"),
-    )
+    chance = F.lit(_UNTRAINED_TIP_CHANCE)
+    if model := _fit(LogisticRegression(family="binomial", tol=1e-4), cells, list(categories)):
+        later, chance = model.transform(later), vector_to_array(F.col("probability"))[1]
+    is_tipped = F.col("label").alias("is_receiving_tip")
+    return later.select(PICKUP, "pu_location_id", "trip_distance", is_tipped, chance.alias("tip_probability"))
 
 
 def _as_categories(**values: Column) -> dict[str, Column]:
@@ -87,12 +93,15 @@ def _split(trips: DataFrame, moment: datetime) -> tuple[DataFrame, DataFrame]:
     return trips.where(F.col(PICKUP) < wall_time(moment)), trips.where(F.col(PICKUP) >= wall_time(moment))
 
 
-def _fit(linear: Estimator, cells: DataFrame, categories: list[str], numbers: Sequence[str] = ()) -> PipelineModel:
+def _fit(
+    linear: Estimator, cells: DataFrame, categories: list[str], numbers: Sequence[str] = ()
+) -> PipelineModel | None:
     """Fit a ridge model with one effect per category value to weighted cells. Unseen values have no effect."""
     cells = checkpointed(cells)
     trip_count = cells.agg(F.sum("weight")).first()[0]
     if not trip_count:
-        raise ValueError("There are no earlier trips to learn from")
+        log.warning("There are no earlier trips to learn from, so the predictions are a rule of thumb")
+        return None
     indexes, indicators = ([f"{name}_{suffix}" for name in categories] for suffix in ("index", "indicators"))
     stages = [
         StringIndexer(inputCols=categories, outputCols=indexes, handleInvalid="keep"),

@@ -35,7 +35,8 @@ def cluster_zones(trips: DataFrame, kinds: int = 4) -> DataFrame:
     K-means is run to convergence from several starts, side by side, and the tightest result is kept.
     """
     zones = checkpointed(hourly_profiles(trips).withColumn("features", array_to_vector(F.col("profile"))))
-    if zones.isEmpty():
+    kinds = min(kinds, zones.select("profile").distinct().count())
+    if kinds < 2:
         assigned = zones.withColumns({"cluster_id": F.lit(0), "centre": F.col("profile")})
     else:
         model = _best_k_means(zones, kinds)
