@@ -17,6 +17,7 @@ from tripledger.operators.summaries import DAILY, summarize
 from tripledger.plans.catch_up import trips_of_days
 from tripledger.schedule import YEAR_2021
 from tripledger.schemas import DROPOFF, PICKUP, RAW_SCHEMA
+from tripledger.session import setting
 from tripledger.sources.datasets import raw_trips
 
 READ_ONLY = {name: query for name, query in catalog.queries().items() if re.search("audits|reports", query.__module__)}
@@ -24,8 +25,8 @@ READ_ONLY = {name: query for name, query in catalog.queries().items() if re.sear
 
 @pytest.fixture
 def plan_of(capsys):
-    def explain(rows):
-        rows.explain("formatted")
+    def explain(rows, mode="formatted"):
+        rows.explain(mode)
         return capsys.readouterr().out
 
     return explain
@@ -40,6 +41,13 @@ def test_no_audit_or_report_pairs_all_rows_or_calls_python(spark, awkward_data,
     assert not re.search("CartesianProduct|NestedLoopJoin|Python|Pandas", plan_of(READ_ONLY[name](spark, awkward_data)))
 
 
+@pytest.mark.parametrize("name", ["conform_drifted_files", "row_fingerprint", "trip_anomaly_scores", "trip_measures"])
+def test_the_code_generated_per_trip_is_small_enough_for_the_jvm_to_compile(spark, awkward_data, plan_of, name):
+    with setting(spark, "spark.sql.adaptive.enabled", False):
+        code = plan_of(catalog.queries()[name](spark, awkward_data), "codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000
+
+
 def test_a_summary_is_one_pruned_scan_without_a_join(spark, awkward_data, plan_of):
     plan = plan_of(summarize(raw_trips(spark, awkward_data), DAILY))
     assert (steps(plan)["Scan"], steps(plan)["Exchange"]) == (1, 2)

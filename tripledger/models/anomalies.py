@@ -1,7 +1,5 @@
 """How unusual each trip is, for picking out faulty meters and fraud."""
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,47 +10,26 @@ from tripledger.operators.joins import broadcast_if_small
 from tripledger.schemas import CHARGES, ROUTE
 from tripledger.scratch import checkpointed
 
+# Each aspect of a trip, and the columns that say among which trips it should be similar.
+PEERS = {
+    "distance": ROUTE,
+    "duration": ("traffic_hour", "distance_band"),
+    "fare": ("rate_code_id", "distance_band"),
+    "tip": ("payment_type",),
+    "total": ("vendor_id",),
+}
 # A trip with fewer peers is compared with all trips.
 MIN_PEERS = 10
 
 # Measures are kept in steps of about 2%, which bounds the size of a group's histogram.
 _STEPS_PER_LOG_UNIT = 50
-_LARGEST_LOG = 25
+_LARGEST_MEASURE = 1e10
 # The interquartile range of a normal distribution, in standard deviations.
 _NORMAL_IQR = 1.349
 # Flat fares and exact totals have no spread at all. With this floor a difference of 10% counts as one unit.
 _MIN_SPREAD_STEPS = 5
 
 
-@dataclass(frozen=True)
-class _Aspect:
-    """A measure of a trip, and the columns that say among which trips it should be similar."""
-
-    measure: Column
-    peers: tuple[str, ...]
-
-
-def _aspects() -> dict[str, _Aspect]:
-    itemized = sum(F.zeroifnull(name) for name in CHARGES)
-    return {
-        "distance": _Aspect(_signed_log(F.col("trip_distance")), ROUTE),
-        "duration": _Aspect(_signed_log(duration_minutes()), ("traffic_hour", "distance_band")),
-        "fare": _Aspect(_signed_log(F.col("fare_amount")), ("rate_code_id", "distance_band")),
-        "tip": _Aspect(_signed_log(F.try_divide("tip_amount", F.abs("fare_amount"))), ("payment_type",)),
-        "total": _Aspect(_signed_log(F.col("total_amount")) - _signed_log(itemized), ("vendor_id",)),
-    }
-
-
-def _signed_log(value: Column) -> Column:
-    """Like a logarithm for large values, but defined for zero and negative ones too."""
-    return F.asinh(value)
-
-
-def _in_steps(measure: Column) -> Column:
-    bounded = F.when(measure > _LARGEST_LOG, _LARGEST_LOG).when(measure < -_LARGEST_LOG, -_LARGEST_LOG).otherwise(measure)
-    return F.rint(bounded * _STEPS_PER_LOG_UNIT).cast("int")
-
-
 def score_trips(trips: DataFrame) -> DataFrame:
     """Every trip with an ``anomaly_score`` and the aspect that adds most to it, its ``main_reason``.
 
@@ -61,38 +38,56 @@ def score_trips(trips: DataFrame) -> DataFrame:
     deviation from the peers' median in robust standard deviations, which outliers can't inflate. The score is
     the root of their summed squares: about 2 for an ordinary trip. A missing value adds nothing.
     """
-    aspects = _aspects()
-    described = trips.withColumns(
-        {"traffic_hour": traffic_hour(), "distance_band": distance_band(steps=4)}
-        | {f"{name}_step": aspect.measure for name, aspect in aspects.items()}
-    ).withColumns(
-        {f"{name}_step": _in_steps(F.col(f"{name}_step")) for name in aspects}
-        | {f"{name}_peers": row_hash(*aspect.peers) for name, aspect in aspects.items()}
-    )
-    norms = checkpointed(_norms(described, list(aspects)))
-    overall = {row.aspect: row for row in norms.where(F.col("peers").isNull()).collect()}
+    described = _describe(trips)
+    norms = checkpointed(_norms(described))
+    overall = dict(norms.where(F.col("peers").isNull()).select("aspect", "norm").take(len(PEERS)))
     peer_norms = broadcast_if_small(norms)
+    for aspect in PEERS:
+        of_aspect = peer_norms.where(F.col("aspect") == aspect).select("peers", "norm")
+        described = described.join(of_aspect.toDF(f"{aspect}_peers", f"{aspect}_norm"), f"{aspect}_peers", "left")
+
+    def deviation(aspect: str) -> Column:
+        norm, (centre, spread) = F.col(f"{aspect}_norm"), overall.get(aspect, (0, 1))
+        offset = F.col(f"{aspect}_step") - F.coalesce(norm.centre, F.lit(centre))
+        return F.zeroifnull(F.abs(offset) / F.coalesce(norm.spread, F.lit(spread))).alias(aspect)
+
+    deviations = described.select(*trips.columns, *map(deviation, PEERS))
+    return deviations.withColumn("largest", F.nullifzero(F.greatest(*PEERS))).select(
+        *trips.columns,
+        F.sqrt(sum(F.col(aspect) * F.col(aspect) for aspect in PEERS)).alias("anomaly_score"),
+        F.coalesce(*(F.when(F.col(aspect) == F.col("largest"), aspect) for aspect in PEERS)).alias("main_reason"),
+    )
 
-    deviations = []
-    for name, fallback in overall.items():
-        peers, centre, spread = (f"{name}_{part}" for part in ("peers", "centre", "spread"))
-        of_aspect = peer_norms.where(F.col("aspect") == name).drop("aspect").toDF(peers, centre, spread)
-        described = described.join(of_aspect, peers, "left")
-        distance = F.abs(F.col(f"{name}_step") - F.coalesce(centre, F.lit(fallback.centre)))
-        deviations.append((name, distance / F.coalesce(spread, F.lit(fallback.spread))))
-    return _with_score(described, trips.columns, dict.fromkeys(aspects, F.lit(None).cast("double")) | dict(deviations))
-
-
-def _norms(described: DataFrame, names: list[str]) -> DataFrame:
-    """The centre and spread of each aspect among each group of ``peers``, and among all trips (null)."""
-    observations = [
-        F.struct(F.lit(name).alias("aspect"), F.col(f"{name}_peers").alias("peers"), F.col(f"{name}_step").alias("step"))
-        for name in names
-    ]
-    counts = described.select(F.inline(F.array(*observations))).dropna().groupBy("aspect", "peers", "step").count()
-    histograms = counts.groupingSets([["aspect", "peers", "step"], ["aspect", "step"]], "aspect", "peers", "step").agg(
-        F.sum("count").alias("count")
+
+def _log_steps(measure: Column) -> Column:
+    """A measure on a scale that is logarithmic for large values, but holds zero and negative ones too."""
+    return F.signum(measure) * F.asinh(F.least(F.abs(measure), F.lit(_LARGEST_MEASURE))) * _STEPS_PER_LOG_UNIT
+
+
+def _describe(trips: DataFrame) -> DataFrame:
+    """Add each aspect's ``_step`` and the key of its ``_peers``."""
+    steps = {
+        "distance": _log_steps(F.col("trip_distance")),
+        "duration": _log_steps(duration_minutes()),
+        "fare": _log_steps(F.col("fare_amount")),
+        "tip": _log_steps(F.try_divide("tip_amount", F.abs("fare_amount"))),
+        "total": _log_steps(F.col("total_amount")) - _log_steps(sum(map(F.zeroifnull, CHARGES))),
+    }
+    return trips.withColumns({"traffic_hour": traffic_hour(), "distance_band": distance_band(steps=4)}).withColumns(
+        {f"{aspect}_step": F.rint(step).try_cast("int") for aspect, step in steps.items()}
+        | {f"{aspect}_peers": row_hash(*columns) for aspect, columns in PEERS.items()}
     )
+
+
+def _norms(described: DataFrame) -> DataFrame:
+    """The ``norm``, a centre and a spread, of each aspect among each group of ``peers`` and among all (null)."""
+    keys = ["aspect", "peers", "step"]
+    readings = [
+        F.struct(F.lit(aspect).alias("aspect"), *(F.col(f"{aspect}_{key}").alias(key) for key in ("peers", "step")))
+        for aspect in PEERS
+    ]
+    counts = described.select(F.inline(F.array(*readings))).dropna().groupBy(*keys).count()
+    histograms = counts.groupingSets([keys, ["aspect", "step"]], *keys).agg(F.sum("count").alias("count"))
     group = Window.partitionBy("aspect", "peers")
     share_so_far = F.sum("count").over(group.orderBy("step")) / F.sum("count").over(group)
 
@@ -100,19 +95,10 @@ def _norms(described: DataFrame, names: list[str]) -> DataFrame:
         return F.min(F.when(F.col("share_so_far") >= share, F.col("step")))
 
     spread = F.greatest((quantile(0.75) - quantile(0.25)) / _NORMAL_IQR, F.lit(_MIN_SPREAD_STEPS))
-    norms = (
+    norm = F.struct(quantile(0.5).alias("centre"), spread.alias("spread"))
+    return (
         histograms.withColumn("share_so_far", share_so_far)
         .groupBy("aspect", "peers")
-        .agg(quantile(0.5).alias("centre"), spread.alias("spread"), F.sum("count").alias("trips"))
-    )
-    return norms.where(F.col("peers").isNull() | (F.col("trips") >= MIN_PEERS)).drop("trips")
-
-
-def _with_score(described: DataFrame, columns: list[str], deviations: dict[str, Column]) -> DataFrame:
-    deviated = described.select(*columns, *(deviation.alias(name) for name, deviation in deviations.items()))
-    largest = F.greatest(*deviations)
-    return deviated.select(
-        *columns,
-        F.sqrt(sum(F.zeroifnull(name) ** 2 for name in deviations)).alias("anomaly_score"),
-        F.when(largest > 0, F.coalesce(*(F.when(F.col(name) == largest, name) for name in deviations))).alias("main_reason"),
+        .agg(norm.alias("norm"), F.sum("count").alias("trips"))
+        .where(F.col("peers").isNull() | (F.col("trips") >= MIN_PEERS))
     )

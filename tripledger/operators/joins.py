@@ -1,19 +1,27 @@
 """Joins against a side that is usually small but may not be."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 MAX_BROADCAST_BYTES = 64 * 2**20
 _ROW_BYTES, _VALUE_BYTES = 32, 8
 
 
+def _bytes(value: Column, data_type: DataType) -> Column:
+    if isinstance(data_type, StructType):
+        return sum((_bytes(value[field.name], field.dataType) for field in data_type), F.lit(_ROW_BYTES))
+    if isinstance(data_type, StringType | BinaryType):
+        return F.zeroifnull(F.octet_length(value)) + _VALUE_BYTES
+    if isinstance(data_type, ArrayType | MapType):
+        raise TypeError(f"The size of a {data_type.simpleString()} column can't be measured")
+    return F.lit(_VALUE_BYTES)
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure rows of flat columns against the broadcast limit. This computes them, so pass stored rows."""
-    texts = [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
-    fixed = F.lit(_ROW_BYTES + _VALUE_BYTES * len(rows.columns))
-    row_bytes = sum((F.coalesce(F.octet_length(name), F.lit(0)) for name in texts), fixed)
-    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
+    """Measure rows against the broadcast limit. This computes them, so pass rows that are cheap to read."""
+    total = rows.agg(F.sum(_bytes(F.struct(*rows.columns), rows.schema))).first()[0]
+    return (total or 0) <= MAX_BROADCAST_BYTES
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
