@@ -90,15 +90,21 @@ def test_database_commands(spark, landing, tables, files, tmp_path):
     assert values(database.read("daily_trips"), "num_trips") == [1]
 
 
-def test_quarantined_rows_can_be_shown(spark, tables, parquet_option, capsys):
-    source, zones = parquet_option("source", [feed_row()], SOURCE_SCHEMA), parquet_option("zones", [], ZONE_SCHEMA)
-    assert main(["quarantine", tables, source, zones]) == main(["show", "quarantined_trips", tables]) == 0
+def test_quarantined_rows_are_shown_and_not_loaded(warehouse, landing, tables, files, parquet_option, capsys):
+    land(landing, feed_row(), feed_row(dolocationid=3))
+    zones, clean = parquet_option("zones", [{"location_id": n} for n in (1, 2)], ZONE_SCHEMA), warehouse.path
+    assert main(["quarantine", tables, files, zones, f"--clean-landing={clean}"]) == 0
+    assert main(["show", "quarantined_trips", tables]) == main(["catch-up", tables, f"--landing={clean}", *MARCH]) == 0
     assert capsys.readouterr().out.count("unknown_zone") == 2
+    assert values(warehouse.raw().read(), "do_location_id") == [2]
 
 
-def test_a_query_writes_its_whole_result(spark, awkward_data, tmp_path):
-    assert main(["query", "interval_guard", f"--data={awkward_data}", f"--output={tmp_path}/result"]) == 0
-    assert pq.read_table(tmp_path / "result").num_rows == 365
+def test_a_query_reads_live_data_and_writes_its_whole_result(landing, files, tmp_path):
+    land(landing, feed_row(), feed_row(), feed_row("2021-04-10"))
+    assert main(["run", files, f"--warehouse={landing.base}", "--date=2021-03-01"]) == 0
+    assert main(["query", "load_report", f"--data={landing.base}", f"--output={tmp_path}/result"]) == 0
+    report = pq.read_table(tmp_path / "result").to_pandas()
+    assert (len(report), report.source_rows.sum(), report.present_rows.sum()) == (365, 3, 1)
 
 
 def test_every_query_is_listed_with_its_purpose(capsys):

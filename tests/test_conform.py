@@ -108,6 +108,8 @@ def test_published_files_read_back_as_they_were(spark, landing):
     source = frame(spark, [feed_row("2021-01-05"), feed_row("2021-02-05", extra=NAN), feed_row(None)], SOURCE_SCHEMA)
     landing.publish(source)
     assert set(FEED_SPELLINGS) <= set(landing.read_file("2021-01").columns)
+    assert landing.read_all().dtypes == source.dtypes
+    assert_same_rows(landing.read_all(), source.replace(NAN, None))
     assert_same_rows(landing.read_months(landing.months()), align(source))
 
 

@@ -11,7 +11,7 @@ from tripledger.audits.duplicates import with_row_key
 from tripledger.functions.measures import duration_minutes, pickup_load_day
 from tripledger.functions.numbers import round_half_away
 from tripledger.functions.times import strict_date, strict_time
-from tripledger.schedule import YEAR_2021, Interval, Schedule, in_intervals, stretches
+from tripledger.schedule import ONE_DAY, YEAR_2021, Interval, Schedule, in_intervals, stretches
 from tripledger.schemas import DOUBLE, PICKUP, TEXT, schema_of
 from tripledger.session import local_rows, setting
 
@@ -79,6 +79,16 @@ def test_missing_and_implausible_pickups_share_the_day_none(spark):
     assert pickups_in() == []
 
 
+@pytest.mark.parametrize("step", [1, 2, 400], ids=["one stretch", "scattered days", "a few stretches"])
+def test_any_set_of_days_selects_exactly_its_intervals(spark, step):
+    days = Schedule(date(2019, 1, 1), date(2022, 12, 31)).days()
+    edges = {day: [at(f"{day} 23:00"), at(f"{day + ONE_DAY} 22:59:59.999999")] for day in days}
+    trips = frame(spark, [raw_row(None), *(raw_row(edge) for day in days for edge in edges[day])])
+    chosen = in_intervals(F.col(PICKUP), days[5:-5:step])
+    assert values(trips.where(chosen), PICKUP) == [edge for day in days[5:-5:step] for edge in edges[day]]
+    assert trips.where(chosen.isNull()).isEmpty()
+
+
 def test_row_keys_differ_exactly_where_rows_do(spark):
     different = [
         raw_row(),

@@ -9,7 +9,7 @@ import pytest
 from tests.compare import assert_same_rows, assert_summaries_current
 from tests.rows import frame, raw_row, values
 from tripledger.operators.summaries import DAILY, MONTHLY, summarize
-from tripledger.plans.refresh import rebuild_summary, refresh_summaries
+from tripledger.plans.refresh import TOTALS_TABLE, rebuild_summary, refresh_summaries
 from tripledger.sources.warehouse import Warehouse
 
 COLUMNS = ("payment_type", "passenger_count", "fare_amount", "tip_amount")
@@ -102,6 +102,15 @@ def test_a_refresh_reads_no_untouched_interval(spark, warehouse):
     assert [values(warehouse.summary(grain).read(), "num_trips") for grain in (DAILY, MONTHLY)] == [[2], [2]]
 
 
+def test_a_full_refresh_trusts_no_stored_totals(spark, warehouse):
+    warehouse.raw().append(frame(spark, FIVE_TRIPS))
+    refresh_summaries(warehouse)
+    for table in map(warehouse.table, (TOTALS_TABLE, DAILY.table)):
+        table.replace(table.read().limit(0), table.notes)
+    refresh_summaries(warehouse, full=True)
+    assert_summaries_current(warehouse)
+
+
 def test_a_repeated_refresh_writes_nothing(spark, warehouse):
     warehouse.raw().append(frame(spark, FIVE_TRIPS))
     refresh_summaries(warehouse)

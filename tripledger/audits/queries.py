@@ -93,6 +93,11 @@ def summary_grain_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.grain_bridge(raw_trips(spark, data_dir))
 
 
+def summary_blind_spots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many trips each monthly summary figure leaves out for a missing value, and the surcharges so lost."""
+    return reconciliation.blind_spots(raw_trips(spark, data_dir))
+
+
 def row_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table with an MD5 surrogate key."""
     return duplicates.with_row_key(raw_trips(spark, data_dir))

@@ -4,6 +4,7 @@ from tripledger.schemas import CHARGES, FILE_COLUMNS, RAW_COLUMNS, RAW_SCHEMA, S
 from tripledger.sql_parts import (
     BACKFILLED,
     CALENDAR,
+    DURATION,
     INTERVAL_START,
     LATE_ROWS,
     LOAD_MONTH,
@@ -58,7 +59,7 @@ FARE_ROUNDING_EFFECT = f"""
 
 
 def _cents(name: str) -> str:
-    return f"CASE WHEN isfinite({name}) THEN round({name} * 100)::BIGINT END"
+    return f"CASE WHEN isfinite({name}) THEN round({number(name)} * 100)::BIGINT END"
 
 
 CHARGE_RECONCILIATION = f"""
@@ -219,6 +220,16 @@ SUMMARY_GRAIN_BRIDGE = f"""
     FROM (SELECT trip_period AS month_key FROM trips UNION SELECT pickup_month FROM trips)
     WHERE month_key IS NOT NULL"""
 
+SUMMARY_BLIND_SPOTS = f"""
+    SELECT trip_period, count(*) AS num_trips, num_trips - count({DURATION}) AS without_duration,
+           num_trips - count(passenger_count) AS without_passenger, num_trips - count(fare_amount) AS without_fare,
+           num_trips - count(tip_amount) AS without_tip,
+           num_trips - count(improvement_surcharge + congestion_surcharge) AS without_surcharges,
+           num_trips - count(airport_fee) AS without_airport_fee,
+           coalesce(sum(improvement_surcharge) FILTER (congestion_surcharge IS NULL), 0)
+           + coalesce(sum(congestion_surcharge) FILTER (improvement_surcharge IS NULL), 0) AS uncounted_surcharges
+    FROM raw_trip_data GROUP BY trip_period"""
+
 DUPLICATE_TRIP_GROUPS = f"""
     SELECT * EXCLUDE (exact_fare), count(*) AS copies, greatest(count(DISTINCT exact_fare), 1) AS fare_variants
     FROM {conformed("source_trips", also=number("fare_amount") + " AS exact_fare")}

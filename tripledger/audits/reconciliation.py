@@ -9,7 +9,7 @@ from tripledger.functions.times import interval_start, month_key
 from tripledger.operators.admission import loadable_trips
 from tripledger.operators.conform import align
 from tripledger.operators.row_sets import count_copies
-from tripledger.operators.summaries import trip_totals
+from tripledger.operators.summaries import trip_totals, with_measures
 from tripledger.schedule import Schedule
 from tripledger.schemas import PICKUP
 
@@ -65,3 +65,28 @@ def grain_bridge(raw: DataFrame) -> DataFrame:
             total(by_calendar, F.col("summary_trips")).alias("daily_table_trips"),
         )
     )
+
+
+def blind_spots(raw: DataFrame) -> DataFrame:
+    """For each period, the trips that each summary figure leaves out because their value is missing.
+
+    A trip's surcharges count only if both are known. ``uncounted_surcharges`` sums the known halves of the others.
+    """
+    measures = {
+        "duration": "trip_duration_minutes",
+        "passenger": "passenger_count",
+        "fare": "fare_amount",
+        "tip": "tip_amount",
+        "surcharges": "all_surcharge",
+        "airport_fee": "airport_fee",
+    }
+    known_half = F.when(F.isnull("all_surcharge"), F.coalesce("improvement_surcharge", "congestion_surcharge"))
+    return (
+        with_measures(raw)
+        .groupBy("trip_period")
+        .agg(
+            F.count("*").alias("num_trips"),
+            *(F.count_if(F.isnull(column)).alias(f"without_{name}") for name, column in measures.items()),
+            F.zeroifnull(F.sum(known_half)).alias("uncounted_surcharges"),
+        )
+    )

@@ -14,12 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tripledger import catalog
 from tripledger.audits.feed import check_files
 from tripledger.operators.admission import LoadRules
-from tripledger.operators.summaries import GRAINS
 from tripledger.plans import database_load, interval_load, restate
 from tripledger.plans.catch_up import catch_up
 from tripledger.plans.compaction import compact_raw
-from tripledger.plans.quarantine import quarantine_bad_trips
-from tripledger.plans.refresh import rebuild_summary, refresh_summaries
+from tripledger.plans.quarantine import ACCEPTED_TABLE, quarantine_bad_trips
+from tripledger.plans.refresh import refresh_summaries
 from tripledger.plans.replay import replay_requests
 from tripledger.schedule import Interval, Schedule
 from tripledger.session import create_session
@@ -53,6 +52,7 @@ _OPTIONS = {
     "--deliveries": {"required": True, "help": "Parquet data in the feed's columns, with file_month and delivered_at"},
     "--requests": {"required": True, "help": "Parquet data with run_id, execution_date, start_date and end_date"},
     "--zones": {"required": True, "help": "Parquet data with a row per location_id"},
+    "--clean-landing": {"help": "also lay the accepted trips out as monthly files in this folder, to load from"},
     "--jdbc-url": {"required": True, "help": "the database, which every executor must be able to reach"},
     "--jdbc-properties": {"type": Path, "help": "a local file of key=value lines, such as user and password"},
     "--data": {"required": True, "help": "a folder with NAME.parquet for each input table"},
@@ -165,11 +165,7 @@ def _replay(call: _Call) -> None:
 @_command("refresh", *_WAREHOUSE, "--full")
 def _refresh(call: _Call) -> None:
     """Bring both summaries up to date with the raw table."""
-    if call.args.full:
-        for grain in GRAINS:
-            rebuild_summary(call.warehouse, grain)
-    else:
-        refresh_summaries(call.warehouse)
+    refresh_summaries(call.warehouse, full=call.args.full)
 
 
 @_command("merge-late", *_WAREHOUSE, "--deliveries", *_SCHEDULE, *_RULES)
@@ -227,10 +223,12 @@ def _check_files(call: _Call) -> int:
     return 0 if report.where(report.status != "ok").isEmpty() else 1
 
 
-@_command("quarantine", "--warehouse", "--source", "--zones", "--output")
+@_command("quarantine", "--warehouse", "--landing", "--zones", "--clean-landing", "--output")
 def _quarantine(call: _Call) -> None:
-    """Split source trips into an accepted and a quarantine table, and count them by rule."""
-    call.deliver(quarantine_bad_trips(call.warehouse, call.read(call.args.source), call.read(call.args.zones)))
+    """Split the monthly files' trips into an accepted and a quarantine table, and count them by rule."""
+    call.deliver(quarantine_bad_trips(call.warehouse, call.landing.read_all(), call.read(call.args.zones)))
+    if call.args.clean_landing:
+        Landing(call.spark, call.args.clean_landing).publish(call.warehouse.table(ACCEPTED_TABLE).read())
 
 
 @_command("load-database", *_DATABASE, "--landing", *_SCHEDULE, *_RULES)

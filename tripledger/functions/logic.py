@@ -1,18 +1,16 @@
 """Combining many conditions."""
 
+import operator
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
-    """The OR of any number of conditions, as a balanced tree so that long lists stay shallow."""
-    conditions = list(conditions)
-    if len(conditions) <= 1:
-        return conditions[0] if conditions else F.lit(False)
-    middle = len(conditions) // 2
-    return any_of(conditions[:middle]) | any_of(conditions[middle:])
+    """The OR of the conditions, which is false if there are none."""
+    return reduce(operator.or_, conditions, F.lit(False))
 
 
 def all_filled(*names: str) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql.types import DataType, IntegralType, StructField, TimestampType
 from tripledger.functions.logic import any_of
 from tripledger.functions.numbers import checked_int, exceeds_int, nan_to_null, round_half_away
 from tripledger.functions.times import wall_time
-from tripledger.schemas import DOUBLE, FILE_COLUMNS, INT, LONG, RAW_SCHEMA, WALL_TIME
+from tripledger.schemas import DOUBLE, FILE_COLUMNS, INT, LONG, RAW_SCHEMA, SOURCE_SCHEMA, WALL_TIME
 
 _FEED_FIELDS = [field for field in RAW_SCHEMA if field.name != "trip_period"]
 ALIGNED_COLUMNS = tuple(field.name for field in _FEED_FIELDS)
@@ -100,3 +100,8 @@ def conform(
 
     rounded = aligned.withColumns(whole | {"trip_period": F.col("file_month") if period is None else period})
     return rounded.select(*map(final, RAW_SCHEMA), *keep)
+
+
+def as_source(aligned: DataFrame) -> DataFrame:
+    """Aligned rows back in the feed's own names and usual types, which the audits of the feed expect."""
+    return aligned.withColumnsRenamed(dict(zip(ALIGNED_COLUMNS, FILE_COLUMNS, strict=True))).to(SOURCE_SCHEMA)

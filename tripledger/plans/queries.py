@@ -12,7 +12,7 @@ from tripledger.plans import interval_load, restate
 from tripledger.plans.catch_up import catch_up, load_empty_intervals
 from tripledger.plans.compaction import compact_raw
 from tripledger.plans.database_load import load_database
-from tripledger.plans.quarantine import QUARANTINE_TABLE, quarantine_bad_trips
+from tripledger.plans.quarantine import ACCEPTED_TABLE, QUARANTINE_TABLE, quarantine_bad_trips
 from tripledger.plans.refresh import rebuild_summary, refresh_summaries
 from tripledger.plans.replay import replay_requests
 from tripledger.schedule import YEAR_2021, Interval, month_of
@@ -183,3 +183,12 @@ def validate_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = sandbox.empty_warehouse(spark)
     quarantine_bad_trips(warehouse, datasets.source_trips(spark, data_dir), datasets.taxi_zones(spark, data_dir))
     return warehouse.table(QUARANTINE_TABLE).read()
+
+
+def validated_daily_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily summary after backfilling the year from only the trips that pass validation."""
+    warehouse, landing = sandbox.empty_warehouse(spark), sandbox.empty_landing(spark)
+    quarantine_bad_trips(warehouse, datasets.source_trips(spark, data_dir), datasets.taxi_zones(spark, data_dir))
+    landing.publish(warehouse.table(ACCEPTED_TABLE).read())
+    catch_up(warehouse, landing, YEAR_2021)
+    return warehouse.summary(DAILY).read()

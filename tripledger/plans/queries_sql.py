@@ -93,14 +93,16 @@ COMPACT_RAW_TRIPS = f"""
     FROM (SELECT *, count(*) AS copies FROM raw_trip_data GROUP BY ALL)
     GROUP BY ALL"""
 
-VALIDATE_QUARANTINE = f"""
-    SELECT * FROM (
-        SELECT *, concat_ws(',',
-            CASE WHEN ({DURATION} BETWEEN 0 AND 1440) IS NOT TRUE THEN 'bad_time' END,
-            CASE WHEN ({number("trip_distance")} BETWEEN 0 AND 200) IS NOT TRUE THEN 'bad_distance' END,
-            CASE WHEN ({number("fare_amount")} BETWEEN 0 AND 1000) IS NOT TRUE THEN 'bad_fare' END,
-            CASE WHEN (pulocationid IN (SELECT location_id FROM taxi_zones)
-                       AND dolocationid IN (SELECT location_id FROM taxi_zones)) IS NOT TRUE
-                 THEN 'unknown_zone' END) AS reasons
-        FROM source_trips)
-    WHERE reasons <> ''"""
+_WITH_REASONS = f"""(
+    SELECT *, concat_ws(',',
+        CASE WHEN ({DURATION} BETWEEN 0 AND 1440) IS NOT TRUE THEN 'bad_time' END,
+        CASE WHEN ({number("trip_distance")} BETWEEN 0 AND 200) IS NOT TRUE THEN 'bad_distance' END,
+        CASE WHEN ({number("fare_amount")} BETWEEN 0 AND 1000) IS NOT TRUE THEN 'bad_fare' END,
+        CASE WHEN (pulocationid IN (SELECT location_id FROM taxi_zones)
+                   AND dolocationid IN (SELECT location_id FROM taxi_zones)) IS NOT TRUE
+             THEN 'unknown_zone' END) AS reasons
+    FROM source_trips)"""
+_ACCEPTED = conformed(_WITH_REASONS, f"reasons = '' AND {LOADABLE}")
+
+VALIDATE_QUARANTINE = f"SELECT * FROM {_WITH_REASONS} WHERE reasons <> ''"
+VALIDATED_DAILY_TRIPS = summary(f"(SELECT DISTINCT * FROM {_ACCEPTED})", PICKUP_DATE)

@@ -14,6 +14,9 @@ from tripledger.functions.times import CUTOVER_HOUR, load_day, wall_time
 
 ONE_DAY = timedelta(days=1)
 
+# Longer lists of ranges make the generated code too large for the JVM to compile.
+_MAX_RANGES = 12
+
 
 def month_of(day: date) -> str:
     """The ``yyyy-MM`` text that names monthly files and load periods."""
@@ -98,9 +101,17 @@ def stretches(days: Iterable[date]) -> list[Schedule]:
 
 
 def in_intervals(moment: Column, days: Collection[date | None]) -> Column:
-    """Whether ``stored_day(moment)`` is among ``days``, as time ranges that scans can push down."""
-    dated = stretches(day for day in days if day is not None)
-    inside = moment.isNotNull() & any_of(stretch.span.holds(moment) for stretch in dated)
+    """Whether ``stored_day(moment)`` is among ``days``. Never null.
+
+    A few stretches become ranges of time that scans push down. Scattered days are looked up in a set.
+    """
+    dated = sorted(day for day in days if day is not None)
+    runs = stretches(dated)
+    if len(runs) <= _MAX_RANGES:
+        is_listed = any_of(run.span.holds(moment) for run in runs)
+    else:
+        is_listed = Schedule(dated[0], dated[-1]).span.holds(moment) & load_day(moment).isin(dated)
+    inside = moment.isNotNull() & is_listed
     if None in days:
         return inside | moment.isNull() | ~STORED_DAYS.span.holds(moment)
     return inside

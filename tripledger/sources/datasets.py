@@ -1,8 +1,16 @@
-"""A data folder: one Parquet file or folder, ``NAME.parquet``, for each input table."""
+"""A data folder: one Parquet file or folder, ``NAME.parquet``, for each input table.
+
+A folder that is itself a landing folder or a warehouse needs no copy of its source trips or its raw table, so
+audits, reports and models also run on live data.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripledger.files import Files
 from tripledger.schemas import RAW_SCHEMA
+from tripledger.sources.landing import Landing
+from tripledger.sources.trip_table import TripTable
+from tripledger.sources.warehouse import RAW_TABLE
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -16,7 +24,8 @@ def table_pattern(data_dir: str, name: str) -> str:
 
 def source_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly files stacked, with each row's ``file_month``."""
-    return spark.read.parquet(table_path(data_dir, "source_trips"))
+    path = table_path(data_dir, "source_trips")
+    return spark.read.parquet(path) if Files(spark, path).exists(path) else Landing(spark, data_dir).read_all()
 
 
 def resent_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +35,10 @@ def resent_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table as earlier loads left it."""
-    return spark.read.schema(RAW_SCHEMA).parquet(table_path(data_dir, "raw_trip_data"))
+    path = table_path(data_dir, RAW_TABLE)
+    if Files(spark, path).exists(path):
+        return spark.read.schema(RAW_SCHEMA).parquet(path)
+    return TripTable(spark, f"{data_dir}/{RAW_TABLE}").read()
 
 
 def load_runs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from tripledger.files import Files
 from tripledger.functions.times import strict_month
-from tripledger.operators.conform import align
+from tripledger.operators.conform import align, as_source
 from tripledger.session import concurrently
 
 # Where a month's file lies under the base folder.
@@ -77,6 +77,12 @@ class Landing:
         months = list(months)
         return self.stack(dict(zip(months, concurrently(self.spark, self.read_file, months), strict=True)))
 
+    def read_all(self) -> DataFrame:
+        """All files as one table of source trips: the reverse of ``publish``, but with null for NaN."""
+        if not (months := self.months()):
+            raise FileNotFoundError(f"No monthly files under {self.base}")
+        return as_source(self.read_months(months))
+
     def stack(self, files: Mapping[str, DataFrame]) -> DataFrame:
         """Align what ``read_file`` gave for one or more months and stack it, with each row's ``file_month``.
 

@@ -31,10 +31,13 @@ def interrupted_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     return warehouse
 
 
+def empty_landing(spark: SparkSession) -> Landing:
+    return Landing(spark, scratch_folder(spark, "landing"))
+
+
 def monthly_files(spark: SparkSession, data_dir: str, month: str | None = None) -> Landing:
     """The data folder's source trips, laid out as the feed delivers them: all files, or that of one ``month``."""
-    source = datasets.source_trips(spark, data_dir)
-    landing = Landing(spark, scratch_folder(spark, "landing"))
+    source, landing = datasets.source_trips(spark, data_dir), empty_landing(spark)
     landing.publish(source.where(source.file_month == month) if month else source)
     return landing
 

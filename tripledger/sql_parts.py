@@ -17,8 +17,11 @@ CALENDAR = "(SELECT TIMESTAMP '2021-01-01 23:00:00' + to_days(n::INT) AS interva
 
 
 def number(column: str) -> str:
-    """A numeric column with null for NaN."""
-    return f"(CASE WHEN NOT isnan({column}::DOUBLE) THEN {column}::DOUBLE END)"
+    """A numeric column with null for NaN.
+
+    The test is on text, since DuckDB decides ``isnan`` from a Parquet file's statistics, which leave NaN out.
+    """
+    return f"(CASE WHEN {column}::TEXT NOT LIKE '%nan' THEN {column}::DOUBLE END)"
 
 
 def _whole(column: str) -> str:
