@@ -61,10 +61,12 @@ def test_a_load_opens_only_its_files_and_pushes_its_interval_down(landing, plan_
     assert f"GreaterThanOrEqual({PICKUP},2021-03-04T23:00), LessThan({PICKUP},2021-03-05T23:00)" in plan_of(trips)
 
 
-def test_a_year_of_like_files_is_one_scan_and_one_shuffle(landing, plan_of):
+def test_a_year_is_one_shuffle_and_each_file_is_filtered_to_its_own_intervals(landing, plan_of):
     land(landing, *(feed_row(f"{month}-05") for month in YEAR_2021.months()))
-    plan = steps(plan_of(trips_of_days(landing, YEAR_2021.days())))
-    assert (plan["Scan"], plan["Exchange"]) == (1, 1)
+    with setting(landing.spark, "spark.sql.maxMetadataStringLength", 1000):
+        plan = plan_of(trips_of_days(landing, YEAR_2021.days()))
+    assert (steps(plan)["Scan"], steps(plan)["Exchange"]) == (12, 1)
+    assert f"GreaterThanOrEqual({PICKUP},2021-06-01T23:00), LessThan({PICKUP},2021-07-01T23:00)" in plan
 
 
 @pytest.mark.parametrize("seconds_apart", [1, 0], ids=["one interval", "one row"])

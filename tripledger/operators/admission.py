@@ -1,16 +1,17 @@
 """Which rows of which monthly file a load may take."""
 
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripledger.functions.measures import pickup_load_day
-from tripledger.functions.times import interval_start, month_key, strict_month
+from tripledger.functions.times import month_key, wall_time
 from tripledger.operators.conform import align, conform
-from tripledger.schedule import ONE_DAY, Schedule, month_of
+from tripledger.schedule import ONE_DAY, Interval, Schedule, month_of
 from tripledger.schemas import PICKUP
 
 
@@ -27,12 +28,14 @@ class LoadRules:
     complete_boundary: bool = False
     whole_fares: bool = True
 
-    def months_read(self, days: Iterable[date]) -> list[str]:
-        """The monthly files that the intervals starting on ``days`` read."""
-        days = set(days)
-        if self.complete_boundary:
-            days |= {day + ONE_DAY for day in days}
-        return sorted({month_of(day) for day in days})
+    def months_read(self, days: Iterable[date]) -> dict[str, Interval]:
+        """The monthly files that the intervals starting on ``days`` read, each with the span of those intervals."""
+        readers = defaultdict(list)
+        for day in sorted(days):
+            readers[month_of(day)].append(day)
+            if self.complete_boundary:
+                readers[month_of(day + ONE_DAY)].append(day)
+        return {month: Schedule(starts[0], starts[-1]).span for month, starts in readers.items()}
 
 
 SCHEDULED = LoadRules()
@@ -44,10 +47,13 @@ def is_loadable(schedule: Schedule, rules: LoadRules = SCHEDULED) -> Column:
 
     Within one file the month is a constant, so this folds to a range of time that the scan pushes down.
     """
-    pickup, month = F.col(PICKUP), strict_month(F.col("file_month")).cast("date")
-    first_day = F.date_sub(month, 1) if rules.complete_boundary else month
-    file_is_read = (pickup >= interval_start(first_day)) & (pickup < interval_start(F.add_months(month, 1)))
-    return schedule.span.holds(pickup) & file_is_read
+    spans = rules.months_read(schedule.days())
+
+    def for_file(moments: Iterable[datetime]) -> Column:
+        return F.map_from_arrays(F.lit(list(spans)), F.array(*map(wall_time, moments)))[F.col("file_month")]
+
+    start, end = for_file(span.start for span in spans.values()), for_file(span.end for span in spans.values())
+    return schedule.span.holds(F.col(PICKUP)) & (F.col(PICKUP) >= start) & (F.col(PICKUP) < end)
 
 
 def loadable_trips(

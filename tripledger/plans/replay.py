@@ -17,7 +17,7 @@ from tripledger.schedule import Interval
 from tripledger.schemas import LONG, PICKUP, TEXT, schema_of
 from tripledger.scratch import checkpointed
 from tripledger.session import concurrently
-from tripledger.sources.landing import DamagedFileError, Landing
+from tripledger.sources.landing import DamagedFileError, Landing, stack_files
 from tripledger.sources.load_log import LoadLog
 from tripledger.sources.warehouse import Warehouse
 
@@ -44,7 +44,7 @@ def replay_requests(warehouse: Warehouse, landing: Landing, requests: DataFrame)
         return run_log.table.read()
 
     span, slots = Interval(start, end), Slots(runnable)
-    offered = slots.assign(landing.stack(files).where(span.holds(F.col(PICKUP))))
+    offered = slots.assign(stack_files(files).where(span.holds(F.col(PICKUP))))
     claims = checkpointed(_claims(runnable, offered, slots.assign(run_log.raw.read_interval(span))))
     filled = _filled_slots(claims)
 

@@ -10,7 +10,6 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tripledger.files import Files
 from tripledger.functions.times import strict_month
@@ -32,6 +31,17 @@ class DamagedFileError(OSError):
     """A monthly file isn't sound Parquet."""
 
 
+def stack_files(files: Mapping[str, DataFrame]) -> DataFrame:
+    """Align the files of one or more months and stack them, with each row's ``file_month``.
+
+    Each file keeps a scan of its own, where the month is a constant and tests on it cost nothing per row.
+    """
+    by_schema = defaultdict(list)
+    for month, rows in files.items():
+        by_schema[rows.schema].append(rows.withColumn("file_month", F.lit(month)))
+    return reduce(DataFrame.union, (align(reduce(DataFrame.union, alike)) for alike in by_schema.values()))
+
+
 class Landing:
     """Monthly files under a base folder.
 
@@ -75,7 +85,7 @@ class Landing:
     def read_months(self, months: Iterable[str]) -> DataFrame:
         """The aligned rows of one or more months. Types drift, so each is read with its own schema."""
         months = list(months)
-        return self.stack(dict(zip(months, concurrently(self.spark, self.read_file, months), strict=True)))
+        return stack_files(dict(zip(months, concurrently(self.spark, self.read_file, months), strict=True)))
 
     def read_all(self) -> DataFrame:
         """All files as one table of source trips: the reverse of ``publish``, but with null for NaN."""
@@ -83,24 +93,6 @@ class Landing:
             raise FileNotFoundError(f"No monthly files under {self.base}")
         return as_source(self.read_months(months))
 
-    def stack(self, files: Mapping[str, DataFrame]) -> DataFrame:
-        """Align what ``read_file`` gave for one or more months and stack it, with each row's ``file_month``.
-
-        Files with the same schema share a scan, so the plan doesn't grow with the number of months.
-        """
-        months_by_schema = defaultdict(list)
-        for month, rows in files.items():
-            months_by_schema[rows.schema].append(month)
-
-        def scan(schema: StructType, months: list[str]) -> DataFrame:
-            if len(months) == 1:
-                return files[months[0]].withColumn("file_month", F.lit(months[0]))
-            below_data = F.substring_index("_metadata.file_path", "/" + MONTH_FOLDER.format(month=""), -1)
-            rows = self.spark.read.schema(schema).parquet(*map(self.path, months))
-            return rows.withColumn("file_month", F.substring_index(below_data, "/", 1))
-
-        return reduce(DataFrame.union, (align(scan(*alike)) for alike in months_by_schema.items()))
-
     def publish(self, stacked: DataFrame) -> None:
         """Lay a table with a ``file_month`` column out as monthly files, without a shuffle.
 
