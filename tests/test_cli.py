@@ -79,6 +79,23 @@ def test_the_ways_to_restate_keep_the_summaries_current(warehouse, landing, tabl
     assert_summaries_current(warehouse)
 
 
+@pytest.mark.parametrize(
+    ("command", "schema", "table", "row_count"),
+    [
+        ("watch-deliveries", DELIVERY_SCHEMA, "delivery_log", 1),
+        ("watch-distinct", DELIVERY_SCHEMA, "distinct_trips", 1),
+        ("watch-summary", RAW_SCHEMA, "daily_trips", 1),
+        ("watch-totals", SOURCE_SCHEMA, "source_interval_totals", 1),
+        ("watch-demand", SOURCE_SCHEMA, "borough_demand", 3),
+    ],
+)
+def test_streams_fill_their_tables(warehouse, tables, parquet_option, tmp_path, command, schema, table, row_count):
+    write_file(tmp_path / "inbox" / "first.parquet", arrow_table([raw_row() | resent_row("2021-05-01")] * 2, schema))
+    options = {"watch-deliveries": MARCH, "watch-demand": [parquet_option("zones", [], ZONE_SCHEMA)]}
+    assert main([command, tables, f"--inbox={tmp_path}/inbox", "--files-per-batch=1", *options.get(command, [])]) == 0
+    assert warehouse.table(table).read().count() == row_count
+
+
 def test_database_commands(spark, landing, tables, files, tmp_path):
     land(landing, feed_row())
     database, properties = sandbox.database(spark), tmp_path / "jdbc.properties"

@@ -33,6 +33,15 @@ def test_readers_keep_the_version_they_opened(spark, warehouse):
     assert (values(opened, "id"), values(table.read(), "id")) == ([0, 1], [10, 11])
 
 
+def test_a_table_opens_at_its_latest_version(warehouse):
+    table = warehouse.table("numbers")
+    table.create(NUMBERS)
+    for version in range(2, 20):
+        table.commit([], {"at": version})
+        reopened = warehouse.table("numbers")
+        assert (reopened.version, reopened.notes) == (version, {"at": version})
+
+
 def test_a_failed_write_shows_none_of_its_rows(spark, warehouse):
     table = warehouse.table("numbers")
     table.append(spark.range(1))

@@ -26,7 +26,7 @@ from tripledger.sources.database import Database
 from tripledger.sources.landing import Landing
 from tripledger.sources.tables import ConcurrentWriteError, MissingTableError
 from tripledger.sources.warehouse import Warehouse
-from tripledger.streaming.loads import follow_landing
+from tripledger.streaming import loads, totals
 from tripledger.streaming.runner import Pace
 
 SHOWN_ROWS = 40
@@ -47,6 +47,8 @@ _OPTIONS = {
     "--tolerance": {"type": float, "default": restate.SIZE_TOLERANCE, "help": "the share by which sizes may differ"},
     "--full": {"action": "store_true", "help": "scan the whole raw table, not only what changed"},
     "--every": {"help": "keep running and look for files this often, such as '1 minute'"},
+    "--files-per-batch": {"type": int, "help": "work off a backlog in batches of this many files"},
+    "--inbox": {"required": True, "help": "the folder in which Parquet files arrive"},
     "--trips": {"required": True, "help": "Parquet data in the raw table's columns"},
     "--source": {"required": True, "help": "Parquet data in the feed's columns, with file_month"},
     "--deliveries": {"required": True, "help": "Parquet data in the feed's columns, with file_month and delivered_at"},
@@ -64,6 +66,8 @@ _WAREHOUSE = ("--warehouse", "--wide-counts")
 _INTERVAL = ("--date", "--start", "--end")
 _SCHEDULE = ("--first-day", "--last-day")
 _RULES = ("--complete-boundary", "--keep-cents")
+_PACE = ("--every", "--files-per-batch")
+_STREAM = ("--warehouse", "--inbox", *_PACE)
 _DATABASE = ("--jdbc-url", "--jdbc-properties")
 
 
@@ -98,6 +102,10 @@ class _Call:
     def rules(self) -> LoadRules:
         return LoadRules(self.args.complete_boundary, whole_fares=not self.args.keep_cents)
 
+    @property
+    def pace(self) -> Pace:
+        return Pace(self.args.every, self.args.files_per_batch)
+
     @property
     def database(self) -> Database:
         lines = self.args.jdbc_properties.read_text().splitlines() if self.args.jdbc_properties else []
@@ -147,11 +155,42 @@ def _catch_up(call: _Call) -> int:
     return 1 if catch_up(call.warehouse, call.landing, call.schedule, call.rules).missing_months else 0
 
 
-@_command("watch", *_WAREHOUSE, "--landing", *_SCHEDULE, "--keep-cents", "--every")
+@_command("watch", *_WAREHOUSE, "--landing", *_SCHEDULE, "--keep-cents", *_PACE)
 def _watch(call: _Call) -> None:
     """Load monthly files as they arrive."""
-    whole_fares, pace = not call.args.keep_cents, Pace(call.args.every)
-    follow_landing(call.warehouse, call.landing, call.schedule, whole_fares, pace).awaitTermination()
+    whole_fares = not call.args.keep_cents
+    loads.follow_landing(call.warehouse, call.landing, call.schedule, whole_fares, call.pace).awaitTermination()
+
+
+@_command("watch-deliveries", *_STREAM, *_SCHEDULE)
+def _watch_deliveries(call: _Call) -> None:
+    """Load each interval from the first arriving delivery that holds it, and log what later ones lose."""
+    loads.follow_deliveries(call.warehouse, call.args.inbox, call.schedule, call.pace).awaitTermination()
+
+
+@_command("watch-distinct", *_STREAM)
+def _watch_distinct(call: _Call) -> None:
+    """Store each trip of the arriving deliveries once, in distinct_trips."""
+    loads.follow_distinct_trips(call.warehouse, call.args.inbox, call.pace).awaitTermination()
+
+
+@_command("watch-summary", *_STREAM, "--wide-counts")
+def _watch_summary(call: _Call) -> None:
+    """Keep daily_trips current from arriving raw trips, in a warehouse that has no raw table of its own."""
+    totals.follow_summary(call.warehouse, call.args.inbox, pace=call.pace).awaitTermination()
+
+
+@_command("watch-totals", *_STREAM)
+def _watch_totals(call: _Call) -> None:
+    """Keep control totals of arriving source trips for each interval, in source_interval_totals."""
+    totals.follow_control_totals(call.warehouse, call.args.inbox, call.pace).awaitTermination()
+
+
+@_command("watch-demand", *_STREAM, "--zones")
+def _watch_demand(call: _Call) -> None:
+    """Keep each borough's rolling three-hour demand from arriving source trips, in borough_demand."""
+    zones = call.read(call.args.zones)
+    totals.follow_borough_demand(call.warehouse, call.args.inbox, zones, call.pace).awaitTermination()
 
 
 @_command("replay", *_WAREHOUSE, "--landing", "--requests", "--output")

@@ -1,5 +1,7 @@
 """The few file operations that jobs need, on whatever file system Spark is configured for."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -7,8 +9,10 @@ class Files:
     """Hadoop's file system for ``location``, so that paths and credentials mean the same as in Spark."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._own_folders: list[str] = []
 
     def absolute(self, path: str) -> str:
         """``path`` with its scheme and from the root."""
@@ -46,10 +50,18 @@ class Files:
         if not self._fs.rename(self._path(source), self._path(target)):
             raise OSError(f"Could not move {source} to {target}")
 
-    def remove(self, path: str) -> None:
-        """Remove a folder. Only for folders that the caller made in this run."""
-        self._fs.delete(self._path(path), True)
+    def own_folder(self, prefix: str) -> str:
+        """A path that starts with ``prefix`` and that nobody has used. Only such folders can be removed."""
+        self._own_folders.append(prefix + uuid.uuid4().hex)
+        return self._own_folders[-1]
+
+    def remove_last_own_folder(self) -> None:
+        self._fs.delete(self._path(self._own_folders.pop()), True)
+
+    def remove_own_folders(self) -> None:
+        while self._own_folders:
+            self.remove_last_own_folder()
 
-    def remove_at_exit(self, path: str) -> None:
-        """Remove a folder when the application ends. Only for folders that the caller made in this run."""
-        self._fs.deleteOnExit(self._path(path))
+    def remove_own_folders_at_exit(self) -> None:
+        for folder in self._own_folders:
+            self._fs.deleteOnExit(self._path(folder))

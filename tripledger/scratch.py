@@ -1,7 +1,6 @@
 """Working storage that outlives executors: the shared folder named by ``spark.checkpoint.dir``."""
 
 import tempfile
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,10 +24,11 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new, empty folder in shared storage that lasts until the application ends."""
-    folder = f"{shared_folder(spark).rstrip('/')}/tripledger-{purpose}-{uuid.uuid4().hex}"
-    files = Files(spark, folder)
+    shared = shared_folder(spark)
+    files = Files(spark, shared)
+    folder = files.own_folder(f"{shared.rstrip('/')}/tripledger-{purpose}-")
     files.make_folder(folder)
-    files.remove_at_exit(folder)
+    files.remove_own_folders_at_exit()
     return folder
 
 

@@ -1,6 +1,5 @@
 """The landing folder, where one Parquet file arrives for each month."""
 
-import uuid
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
@@ -98,7 +97,7 @@ class Landing:
 
         Rows whose ``file_month`` isn't a month go to the file 'unfiled', which no load reads.
         """
-        draft = f"{self.base}/_incoming-{uuid.uuid4().hex}"
+        draft = self._files.own_folder(f"{self.base}/_incoming-")
         rows = stacked.withColumn("file_month", F.coalesce(strict_month(F.col("file_month")), F.lit("unfiled")))
         rows = rows.withColumnsRenamed({name.lower(): name for name in FEED_SPELLINGS})
         try:
@@ -110,4 +109,4 @@ class Landing:
                 self._files.make_folder(f"{self.base}/{MONTH_FOLDER.format(month=month)}")
                 self._files.move(f"{draft}/file_month={month}", self.path(month))
         finally:
-            self._files.remove(draft)
+            self._files.remove_own_folders()

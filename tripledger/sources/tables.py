@@ -6,6 +6,7 @@ writes every change to a new folder, and a small numbered manifest then names th
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Collection, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,11 +41,8 @@ class Table:
         self.spark = spark
         self.path = path
         self._files = Files(spark, path)
-        self._own_folders: list[str] = []
-        if version is None:
-            version = max(map(int, self._files.find(f"{path}/versions", "[0-9]*")), default=0)
-        manifest = self._manifest(version) if version else {}
-        self.version = version
+        self.version = self._latest_version() if version is None else version
+        manifest = self._manifest(self.version) if self.version else {}
         self.schema = StructType.fromJson(manifest["schema"]) if manifest.get("schema") else None
         self.parts: list[str] = manifest.get("parts", [])
         self.notes: dict = manifest.get("notes", {})
@@ -108,8 +106,7 @@ class Table:
         """Drop the table if it exists. Of its files, only those written through this object are removed."""
         if self.exists:
             self._publish(None, [], {})
-        while self._own_folders:
-            self._files.remove(f"{self.path}/{self._own_folders.pop()}")
+        self._files.remove_own_folders()
 
     def unused_folders(self) -> list[str]:
         """The data folders that this version doesn't read: left by older versions or by unfinished writes."""
@@ -122,11 +119,10 @@ class Table:
         return self.schema or rows.schema.toNullable()
 
     def _write(self, rows: DataFrame) -> list[str]:
-        folder = f"data/{uuid.uuid4().hex}"
-        self._own_folders.append(folder)
+        folder = self._files.own_folder(f"{self.path}/data/").removeprefix(f"{self.path}/")
         parts = self._write_parts(rows, folder)
         if not parts:
-            self._files.remove(f"{self.path}/{self._own_folders.pop()}")
+            self._files.remove_last_own_folder()
         return parts
 
     def _write_parts(self, rows: DataFrame, folder: str) -> list[str]:
@@ -136,6 +132,17 @@ class Table:
     def _version_folder(self, version: int) -> str:
         return f"{self.path}/versions/{version:08d}"
 
+    def _latest_version(self) -> int:
+        """Versions have no gaps, so a few probes find the last of the very many that a stream leaves."""
+
+        def is_free(version: int) -> bool:
+            return not self._files.exists(self._version_folder(version))
+
+        beyond = 1
+        while not is_free(beyond):
+            beyond *= 4
+        return bisect_left(range(1, beyond), True, key=is_free)
+
     def _manifest(self, version: int) -> dict:
         return json.loads(self._files.read_text(f"{self._version_folder(version)}/manifest.json"))
 
