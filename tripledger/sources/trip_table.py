@@ -15,6 +15,7 @@ from tripledger.sources.tables import Table
 
 _PARTITION_COLUMNS = ("load_period", "load_day")
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+_LEAST_TASK_BYTES_PER_CORE = 2048
 
 
 class Partition(NamedTuple):
@@ -95,7 +96,9 @@ class TripTable(Table):
         placed = balanced.withColumns(
             {"load_period": strict_month(F.col("trip_period")), "load_day": stored_day(F.col(PICKUP))}
         ).sortWithinPartitions(*_PARTITION_COLUMNS, PICKUP)
-        # A write of few rows to many intervals pays per file, so it should use all cores however small it is.
-        with setting(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "16k"):
+        # A write of few rows to many intervals pays per file, so it is still worth several tasks. The least size
+        # of a task grows with the cluster, or a small write would leave a tiny file for every core.
+        least_bytes = _LEAST_TASK_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
+        with setting(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", least_bytes):
             placed.write.partitionBy(*_PARTITION_COLUMNS).parquet(f"{self.path}/{folder}")
         return self._files.find(self.path, f"{folder}/load_period=*/load_day=*")
