@@ -8,9 +8,9 @@ from tripledger.functions.measures import pickup_date, pickup_load_day
 from tripledger.operators import corrections
 from tripledger.operators.admission import is_loadable, loadable_deliveries, loadable_trips
 from tripledger.operators.conform import align
-from tripledger.operators.row_sets import count_copies, unseen_trips
+from tripledger.operators.row_sets import count_copies, possible_matches, unseen_trips
 from tripledger.schedule import Schedule
-from tripledger.schemas import RAW_COLUMNS, RAW_SCHEMA
+from tripledger.schemas import PICKUP, RAW_COLUMNS, RAW_SCHEMA
 
 
 def delivery_fates(resent: DataFrame, raw: DataFrame, schedule: Schedule) -> DataFrame:
@@ -19,9 +19,11 @@ def delivery_fates(resent: DataFrame, raw: DataFrame, schedule: Schedule) -> Dat
     aligned = align(resent, keep=delivery)
     trips = loadable_trips(aligned, schedule, keep=delivery)
 
-    unseen = unseen_trips(trips, raw).select(F.struct(*RAW_COLUMNS).alias("trip"))
-    copies = trips.groupBy(*delivery, *RAW_COLUMNS).count()
-    new_rows = copies.join(unseen, F.struct(*RAW_COLUMNS) == F.col("trip"), "left_semi")
+    # Stored rows take part as a delivery without a month.
+    both = trips.unionByName(possible_matches(trips, raw), allowMissingColumns=True)
+    # A window holds a row once for each of its deliveries. Leading with the pickup makes its sort cheap.
+    is_stored = F.bool_or(F.isnull("file_month")).over(Window.partitionBy(PICKUP, *RAW_COLUMNS))
+    new_rows = both.groupBy(*delivery, *RAW_COLUMNS).count().withColumn("is_new", ~is_stored).where("is_new")
     new_per_day = new_rows.groupBy(*delivery, pickup_load_day().alias("load_day")).agg(F.sum("count").alias("new"))
     loaded_days = raw.select(pickup_load_day().alias("load_day")).distinct().withColumn("is_loaded", F.lit(True))
 

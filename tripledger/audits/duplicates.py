@@ -38,8 +38,10 @@ def clock_shifted_repeats(source: DataFrame, gap_seconds: int = CLOCK_SHIFT_SECO
     """Trips that a meter sent several times with pickups a few seconds apart, which exact comparison misses."""
     shared = ["vendorid", "pulocationid", "dolocationid", "trip_distance", "total_amount"]
     trips = source.select(*shared, PICKUP).dropna()
-    clusters = time_chains(trips, shared, PICKUP, gap_seconds, keep=F.col("first") < F.col("last"))
-    return clusters.withColumnsRenamed({"first": "first_pickup", "last": "last_pickup"})
+    first, last = F.col("first"), F.col("last")
+    # Sorting is cheaper when the key with the most values leads.
+    clusters = time_chains(trips, shared[::-1], PICKUP, gap_seconds, keep=first < last)
+    return clusters.select(*shared, first.alias("first_pickup"), last.alias("last_pickup"), "row_count")
 
 
 def candidate_keys(raw: DataFrame) -> DataFrame:

@@ -31,12 +31,20 @@ def time_chains(
 
 
 def _join_pieces(pieces: DataFrame, keys: Sequence[str], gap: Column) -> DataFrame:
+    """Within each key and ``scope``, let the last piece of every chain stand for the whole chain."""
     in_order = Window.partitionBy(*keys, "scope").orderBy("first")
-    starts_chain = F.col("first") > F.lag("last").over(in_order) + gap
-    numbered = pieces.withColumn("starts_chain", starts_chain).withColumn(
-        "chain", F.count_if("starts_chain").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    marked = pieces.withColumns(
+        {
+            "starts_chain": ~(F.col("first") <= F.lag("last").over(in_order) + gap).eqNullSafe(True),
+            "ends_chain": ~(F.lead("first").over(in_order) <= F.col("last") + gap).eqNullSafe(True),
+            "rows_so_far": F.sum("row_count").over(so_far),
+        }
     )
-    chains = numbered.groupBy(*keys, "scope", "chain").agg(
-        F.min("first").alias("first"), F.max("last").alias("last"), F.sum("row_count").alias("row_count")
-    )
-    return chains.drop("scope", "chain")
+
+    def at_chain_start(rising: Column) -> Column:
+        return F.max(F.when(F.col("starts_chain"), rising)).over(so_far)
+
+    row_count = F.col("rows_so_far") - at_chain_start(F.col("rows_so_far") - F.col("row_count"))
+    chains = marked.withColumns({"first": at_chain_start(F.col("first")), "row_count": row_count})
+    return chains.where("ends_chain").select(*keys, "first", "last", "row_count")

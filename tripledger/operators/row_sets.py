@@ -28,14 +28,19 @@ def count_copies(offered: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def unseen_trips(offered: DataFrame, stored: DataFrame) -> DataFrame:
-    """The distinct offered trips that equal no stored trip.
+def possible_matches(offered: DataFrame, stored: DataFrame) -> DataFrame:
+    """Stored trips, among them all that equal an offered one.
 
-    If the offer is small, a broadcast of its trip times keeps nearly all stored rows out of the shuffle.
-    Whole rows are compared either way.
+    If the offer is small, a broadcast of its trip times keeps nearly all others out of the next shuffle.
     """
     times = F.xxhash64(PICKUP, DROPOFF)
     offered_times = offered.select(times.alias("offered_times"))
-    if fits_broadcast(offered_times):
-        stored = stored.join(F.broadcast(offered_times), times == F.col("offered_times"), "left_semi")
-    return count_copies(offered, stored).where(F.col("stored_copies") == 0).select(*RAW_COLUMNS)
+    if not fits_broadcast(offered_times):
+        return stored
+    return stored.join(F.broadcast(offered_times), times == F.col("offered_times"), "left_semi")
+
+
+def unseen_trips(offered: DataFrame, stored: DataFrame) -> DataFrame:
+    """The distinct offered trips that equal no stored trip."""
+    copies = count_copies(offered, possible_matches(offered, stored))
+    return copies.where(F.col("stored_copies") == 0).select(*RAW_COLUMNS)

@@ -70,8 +70,11 @@ def keep_table(
     """
 
     def publish(all_totals: DataFrame, _batch_id: int) -> None:
-        # Behind an exchange the state is updated once, however often ``finish`` reads it.
-        warehouse.table(table).replace(finish(all_totals.hint("rebalance")))
+        # Sorting reads its input twice, which without the cache would update the state twice.
+        try:
+            warehouse.table(table).replace(finish(all_totals.persist()))
+        finally:
+            all_totals.unpersist()
 
     partitions = min(int(warehouse.spark.conf.get("spark.sql.shuffle.partitions")), _MAX_STATE_PARTITIONS)
     with setting(warehouse.spark, "spark.sql.shuffle.partitions", partitions):
