@@ -62,6 +62,7 @@ def test_drifted_files_give_equal_rows(spark, landing):
         "2021-06": retyped(plain, **{PICKUP: pa.timestamp("ms")}),
         "2021-07": plain.drop_columns("airport_fee").append_column("Airport_fee", pa.nulls(1)),
         "2021-08": plain,
+        "2021-09": retyped(plain, **{PICKUP: pa.timestamp("ns")}),
     }
     for month, table in files.items():
         write_file(landing.path(month), table)

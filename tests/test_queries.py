@@ -1,9 +1,13 @@
 """Every query that SQL can state returns what its statement says."""
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 
-from tests.compare import assert_matches_sql
+from tests.compare import TABLES, assert_matches_sql
 from tripledger import catalog
+from tripledger.sources.datasets import table_path
 
 STATED = {name: query for name, query in catalog.queries().items() if catalog.expected_sql(query)}
 
@@ -13,3 +17,22 @@ STATED = {name: query for name, query in catalog.queries().items() if catalog.ex
 def test_query_matches_its_sql(spark, request, name, data):
     query, data_dir = STATED[name], request.getfixturevalue(data)
     assert_matches_sql(query(spark, data_dir), catalog.expected_sql(query), data_dir)
+
+
+@pytest.fixture(scope="module")
+def empty_data(awkward_data, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("empty"))
+    for table in TABLES:
+        pq.write_table(pq.read_schema(table_path(awkward_data, table)).empty_table(), table_path(folder, table))
+    return folder
+
+
+@pytest.mark.parametrize("name", ["backfill_daily_trips", "candidate_key_audit", "load_gaps", "summary_rollup"])
+def test_query_matches_its_sql_on_empty_tables(spark, empty_data, name):
+    assert_matches_sql(STATED[name](spark, empty_data), catalog.expected_sql(STATED[name]), empty_data)
+
+
+def test_the_documented_list_of_queries_is_current():
+    lines = (Path(__file__).parents[1] / "QUERIES.md").read_text().splitlines()
+    listed = [line for line in lines if line.startswith("| `")]
+    assert listed == [f"| `{name}` | {query.__doc__} |" for name, query in catalog.queries().items()]

@@ -5,11 +5,13 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, assert_summaries_current
 from tests.rows import frame, raw_row, values
 from tripledger.operators.summaries import DAILY, MONTHLY, summarize
 from tripledger.plans.refresh import TOTALS_TABLE, rebuild_summary, refresh_summaries
+from tripledger.sources.datasets import raw_trips
 from tripledger.sources.warehouse import Warehouse
 
 COLUMNS = ("payment_type", "passenger_count", "fare_amount", "tip_amount")
@@ -53,6 +55,12 @@ def test_the_stored_period_decides_the_month(spark):
     assert values(summarize(trips, MONTHLY), "date") == ["2021-01", "trial"]
 
 
+def test_the_order_and_partitioning_of_trips_change_nothing(spark, awkward_data):
+    trips = raw_trips(spark, awkward_data)
+    scrambled = trips.repartition(13).sortWithinPartitions(F.rand(seed=1))
+    assert_same_rows(summarize(scrambled, DAILY), summarize(trips, DAILY))
+
+
 def test_summary_rows_are_written_in_date_order(spark, warehouse):
     warehouse.raw().append(frame(spark, [raw_row(f"2021-03-{day:02d} 12:00") for day in (9, 2, 27, 14, 5, 20)]))
     rebuild_summary(warehouse, DAILY)

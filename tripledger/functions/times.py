@@ -23,6 +23,11 @@ def wall_time(moment: datetime) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat()}'")
 
 
+def from_epoch(microseconds: Column) -> Column:
+    """The wall time that lies a number of microseconds after the start of 1970."""
+    return F.timestamp_add("MICROSECOND", microseconds, wall_time(datetime(1970, 1, 1)))
+
+
 def hours(count: int) -> Column:
     return F.expr(f"INTERVAL {count} HOURS")
 

@@ -6,7 +6,6 @@ This takes two steps. ``align`` loses nothing and lets differing files be stacke
 
 from collections import Counter
 from collections.abc import Iterable, Sequence
-from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +13,7 @@ from pyspark.sql.types import DataType, IntegralType, StructField, TimestampType
 
 from tripledger.functions.logic import any_of
 from tripledger.functions.numbers import checked_int, exceeds_int, nan_to_null, round_half_away
-from tripledger.functions.times import wall_time
+from tripledger.functions.times import from_epoch
 from tripledger.schemas import DOUBLE, FILE_COLUMNS, INT, LONG, RAW_SCHEMA, SOURCE_SCHEMA, WALL_TIME
 
 _FEED_FIELDS = [field for field in RAW_SCHEMA if field.name != "trip_period"]
@@ -49,7 +48,10 @@ def _widened(source: StructField, target: DataType) -> Column:
     value = F.col(source.name)
     if target == WALL_TIME and isinstance(source.dataType, TimestampType):
         # Some writers mark wall times as UTC instants. A cast would move them to the session's zone.
-        return F.timestamp_add("MICROSECOND", F.unix_micros(value), wall_time(datetime(1970, 1, 1)))
+        return from_epoch(F.unix_micros(value))
+    if target == WALL_TIME and source.dataType == LONG:
+        # Times in nanoseconds, as pandas writes them, reach Spark as plain numbers.
+        return from_epoch(F.call_function("div", value, F.lit(1000)))
     if target == INT and isinstance(source.dataType, IntegralType):
         return value.cast("long")
     if target in (INT, DOUBLE):

@@ -105,7 +105,8 @@ def repair_intervals(
     """Reload the intervals that were loaded in part or twice, refresh the summaries and return their days.
 
     Those are the intervals whose stored rows differ in number from the file's distinct trips by more than
-    the share ``tolerance``. Intervals that are empty on either side are left alone.
+    the share ``tolerance``. Intervals that are empty on either side are left alone. A reloaded interval loses
+    its late rows and corrections, so apply those again afterwards.
     """
     raw = warehouse.raw()
     loaded = set(schedule.days()) - raw.empty_days(schedule)

@@ -17,10 +17,14 @@ Result = TypeVar("Result")
 # Results depend on none of these settings, nor on the session's time zone or ANSI mode.
 SETTINGS = {
     "spark.ui.enabled": "false",
+    # Notice hot keys at any number of partitions, and split them in joins.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Spark would otherwise refuse monthly files whose times are in nanoseconds.
+    "spark.sql.legacy.parquet.nanosAsLong": "true",
+    # Streams build and run the same plans for every batch.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
