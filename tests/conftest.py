@@ -20,8 +20,6 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[8]",
             "spark.driver.memory": "4g",
-            # Jobs over a few rows end before the JVM's optimizing compiler would pay off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.ui.showConsoleProgress": "false",
