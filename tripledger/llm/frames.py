@@ -1,8 +1,10 @@
 """DataFrame steps that several corpus operators share."""
 
+import pickle
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripledger.operators.joins import broadcast_if_small, fits_broadcast
@@ -16,6 +18,19 @@ def materialized(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+class _WithCode:
+    def __init__(self, model: object) -> None:
+        self._pickled = cloudpickle.dumps(model)
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self._pickled,)
+
+
+def broadcast_model(spark: SparkSession, model: object) -> Broadcast:
+    """Broadcast a model of bounded size together with its classes, which a plain broadcast would only name."""
+    return spark.sparkContext.broadcast(_WithCode(model))
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
@@ -52,3 +67,14 @@ def without(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once. Spark would compute it anew at each use inside a lambda."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def lottery(*columns: str) -> Column:
+    """A number from 0 to 1 that looks random and depends only on the columns' values."""
+    return F.pmod(F.xxhash64(F.lit("lottery"), *columns), F.lit(2**53)) / 2**53
+
+
+def bounded_sample(rows: DataFrame, key: str, limit: int) -> DataFrame:
+    """At most ``limit`` rows, drawn by their unique ``key``. Few more than those ever leave the scan."""
+    ticket = lottery(key)
+    return rows.where(ticket * rows.count() < 2 * limit).orderBy(ticket).limit(limit)
