@@ -1,16 +1,26 @@
 """The corpus operators as ready-made queries over a data folder."""
 
+import logging
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripledger.llm import decontamination, packing, simhash, tokens
+from tripledger.llm import decontamination, language, licenses, neighbours, packing, pii, repeats, simhash, tokens
+from tripledger.llm.license_rules import COMMON_PHRASES
+from tripledger.llm.quality import fit_quality_model, quality
 from tripledger.sources.datasets import table_path
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 SEQUENCE_TOKENS = 1024
 END_ID = 2
+QUALITY_THRESHOLD = 0.7
+QUERY_EVERY, NEIGHBOURS = 50, 5
+PSEUDONYM_KEY_SETTING = "spark.tripledger.pii.secret"
+# Anyone can undo pseudonyms made with this key. It serves trial runs that have no other.
+_TRIAL_KEY = "trial"
+
+_log = logging.getLogger(__name__)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -24,6 +34,30 @@ def checksummed_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -
     return pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "ids")
 
 
+def _covered(spans: str) -> Column:
+    return F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+
+
+def _in_fold(fold: int, folds: int) -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
+
+
+def _held_out_of_quality() -> Column:
+    return _in_fold(2, 4)
+
+
+def learned_quality(documents: DataFrame, labels: DataFrame) -> Column:
+    """The quality score of ``text``, learned from three quarters of the labels so that the rest can test it."""
+    return quality(F.col("text"), fit_quality_model(documents, labels.where(~_held_out_of_quality())))["score"]
+
+
+def pseudonym_key(spark: SparkSession) -> str:
+    key = spark.conf.get(PSEUDONYM_KEY_SETTING, None)
+    if not key:
+        _log.warning("%s is not set, so pseudonyms are made with a public key and protect nothing", PSEUDONYM_KEY_SETTING)
+    return key or _TRIAL_KEY
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies when the corpus is packed into sequences of 1,024 tokens."""
     pieces = checksummed_pieces(read_table(spark, data_dir, "documents"))
@@ -39,13 +73,68 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in passages of benchmark items, and a digest of those items' ids."""
     documents, benchmark = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
-    hit = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
     names = F.array_join(F.array_sort(F.col("item_ids").cast("array<string>")), ",")
     return decontamination.find_contamination(documents, benchmark).select(
         "doc_id",
         "n_words",
-        hit.alias("n_hit"),
+        _covered("spans").alias("n_hit"),
         F.size("item_ids").cast("long").alias("n_items"),
         F.sha2(names, 256).alias("items_sha256"),
         (F.size("spans") > 0).alias("contaminated"),
     )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score, whether it passes, and whether its label was kept from the model."""
+    documents = read_table(spark, data_dir, "documents")
+    score = learned_quality(documents, read_table(spark, data_dir, "labels"))
+    scored = documents.select("doc_id", _held_out_of_quality().alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= QUALITY_THRESHOLD).cast("int"))
+
+
+def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text without the lines and passages that came earlier in the corpus, and where those stood."""
+    cut = repeats.remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return cut.withColumn("removed_chars", _covered("removed"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest vectors by cosine, among all others, for every fiftieth vector."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    index = neighbours.build_index(vectors, neighbours=NEIGHBOURS)
+    return neighbours.nearest_neighbours(index, vectors.where(F.col("vec_id") % QUERY_EVERY == 0), NEIGHBOURS)
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a model that a fifth of the documents were kept from."""
+    documents, held_out = read_table(spark, data_dir, "documents"), _in_fold(0, 5)
+    identified = language.identify_language(documents, language.fit_language_model(documents.where(~held_out)))
+    code = F.col("language.code").alias("lang_pred")
+    return identified.select("doc_id", held_out.alias("held_out"), code, "language.score", "language.family")
+
+
+def pseudonymized_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text with pseudonyms in place of its personal data, and the kinds and number of replaced values."""
+    rewritten = pii.pseudonymize(read_table(spark, data_dir, "documents"), pseudonym_key(spark))
+    return rewritten.select("doc_id", "text", "pii_kinds", F.size("pii_kinds").alias("n_replaced"))
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document names one of the four most common licences, and all labels that the rules give it."""
+
+    def listed(labels: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+
+    scanned = read_table(spark, data_dir, "documents").select("doc_id", licenses.license_scan(F.col("text")).alias("scan"))
+    base = F.filter("scan.detections", lambda detection: detection["pattern"].isin(*COMMON_PHRASES))
+    accepted = F.filter("scan.detections", lambda detection: ~detection["suppressed"])
+    return scanned.select(
+        "doc_id",
+        "scan.n_words",
+        F.size(base).cast("long").alias("n_base"),
+        F.array_min(base["start"]).alias("first_word"),
+        F.array_max(base["start"]).alias("last_word"),
+        listed(base["label"]).alias("base_labels"),
+        listed(F.concat(base["label"], accepted["label"])).alias("labels"),
+        F.coalesce(F.array_max(accepted["confidence"]), F.lit(0.0)).alias("score"),
+    )
