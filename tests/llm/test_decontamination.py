@@ -40,6 +40,10 @@ def compare_all_windows(documents, items):
         yield doc_id, len(words), sorted(hit), sorted(found - {None})
 
 
+def digest(item_ids):
+    return hashlib.sha256(",".join(sorted(map(str, item_ids))).encode()).hexdigest()
+
+
 def as_spans(hit):
     runs = [[word for _, word in run] for _, run in groupby(enumerate(hit), lambda pair: pair[1] - pair[0])]
     return [{"start": run[0], "end": run[-1] + 1} for run in runs]
@@ -64,8 +68,8 @@ def test_texts_of_few_distinct_words_lose_no_window(spark):
 
 def test_odd_documents_and_items(spark, any_join):
     item = prose("item", 30).split()
-    items = [(10, " ".join(item)), (10, " ".join(item)), (9, " ".join(item[:12])), (2, "Été, 42!"), (3, None), (4, "?!")]
-    items.append((None, prose("unnamed", 10)))
+    items = [(10, " ".join(item)), (10, " ".join(item)), (9, " ".join(item[:12])), (2, "Été, 42!")]
+    items += [(3, None), (4, "?!"), (None, prose("unnamed", 10))]
     documents = [
         (1, None),
         (2, ""),
@@ -103,7 +107,7 @@ def test_the_sample_is_reported_as_by_comparing_all_windows(spark, small_data):
     documents = queries.read_table(spark, small_data, "documents").select("doc_id", "text").collect()
     items = queries.read_table(spark, small_data, "benchmark").collect()
     expected = [
-        (doc_id, size, len(hit), len(ids), hashlib.sha256(",".join(sorted(map(str, ids))).encode()).hexdigest(), bool(hit))
+        (doc_id, size, len(hit), len(ids), digest(ids), bool(hit))
         for doc_id, size, hit, ids in compare_all_windows(documents, items)
     ]
     assert_same_rows(queries.benchmark_overlap(spark, small_data), expected)

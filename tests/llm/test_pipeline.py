@@ -17,7 +17,8 @@ PRIVATE = "4111111111111111 on 1 May 2001"
 
 def write_tables(spark, folder, documents, labels, items):
     rows = [(doc_id, text, None if text is None else len(text)) for doc_id, text in documents]
-    with_clashes(frame(spark, rows, DOCUMENTS), "pii_kinds", "score").coalesce(2).write.parquet(f"{folder}/documents.parquet")
+    table = with_clashes(frame(spark, rows, DOCUMENTS), "pii_kinds", "score")
+    table.coalesce(2).write.parquet(f"{folder}/documents.parquet")
     frame(spark, labels, "doc_id long, quality int").coalesce(1).write.parquet(f"{folder}/labels.parquet")
     frame(spark, items, "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
 

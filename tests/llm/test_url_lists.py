@@ -35,7 +35,8 @@ def deciding_entry(entries, host, path, time):
 
 
 def test_entries_become_intervals(spark):
-    entries = [entry("A.example", 0), entry("https://a.example/", 100, listed=False), entry("a.example", 200, expires=210)]
+    entries = [entry("A.example", 0), entry("https://a.example/", 100, listed=False)]
+    entries.append(entry("a.example", 200, expires=210))
     entries += [entry("b.example", 5, expires=9), entry("b.example", 5, listed=False), *[entry("b.example", 5)] * 2]
     entries += [entry("c.example", 1, listed=False), entry("d.example", 5, expires=5), entry("e.example", None)]
     entries += [entry(None, 1), entry("", 1), entry("f.example", 1, listed=None), entry("g.example", 1, effect=None)]
@@ -61,8 +62,11 @@ def test_random_histories_are_judged_as_by_replaying_them(spark, any_join):
     visits = [(draw.choice(hosts), draw.choice(paths), day(draw.randrange(-10, 500, 5))) for _ in range(600)]
     captures = frame(spark, [(f"http://{host}/{path}", time) for host, path, time in visits], CAPTURES)
     judged = judge_captures(captures, frame(spark, entries, ENTRIES))
-    expected = [(f"http://{host}/{path}", time, *deciding_entry(entries, host, path, time)) for host, path, time in visits]
-    assert_same_rows(judged.select("url", "fetched_at", "listing.effect", "listing.list_name", "listing.pattern"), expected)
+    expected = [
+        (f"http://{host}/{path}", time, *deciding_entry(entries, host, path, time)) for host, path, time in visits
+    ]
+    found = judged.select("url", "fetched_at", "listing.effect", "listing.list_name", "listing.pattern")
+    assert_same_rows(found, expected)
     assert not uses_python(judged)
 
 
@@ -73,7 +77,8 @@ def test_odd_addresses_and_times(spark):
     passed = [None, "", "not a url", "http:///a", "http://192.0.2.7", "http://bad.example@ok.example/a%20b"]
     rows = [(url, day(0), url in blocked) for url in blocked + passed] + [(blocked[0], None, False)]
     captures = with_clashes(frame(spark, [row[:2] for row in rows], CAPTURES), "pattern", "capture", "blocked")
-    assert_same_rows(judge_captures(captures, frame(spark, entries, ENTRIES)).select("url", "fetched_at", "blocked"), rows)
+    judged = judge_captures(captures, frame(spark, entries, ENTRIES))
+    assert_same_rows(judged.select("url", "fetched_at", "blocked"), rows)
 
 
 def test_empty_tables(spark):

@@ -112,9 +112,9 @@ def fit_attention(bags: list[np.ndarray], labels: np.ndarray) -> AttentionModel:
         instances = model.scaled(np.concatenate([bags[number] for number in chosen]))
         slopes = gradients(model.weights, instances, counts[chosen], labels[chosen])
         rate = _LEARNING_RATE * (1 - step / _STEPS) * np.sqrt(1 - 0.999**step) / (1 - 0.9**step)
-        for name, weight, slope, mean, square in zip(Weights._fields, model.weights, slopes, means, squares, strict=True):
-            if name in ("embedding", "output"):
-                slope += penalty * weight
+        slopes.embedding[:] += penalty * model.weights.embedding
+        slopes.output[:] += penalty * model.weights.output
+        for weight, slope, mean, square in zip(model.weights, slopes, means, squares, strict=True):
             mean += 0.1 * (slope - mean)
             square += 0.001 * (slope**2 - square)
             weight -= rate * mean / (np.sqrt(square) + 1e-8)

@@ -117,7 +117,8 @@ def fit_language_model(
     fitted in a task of its own, on a sample of at most ``per_language`` whole texts for either side, which a
     family shares evenly among its languages. Repeated rows count once, and ``doc_id`` only draws the sample.
     """
-    labelled = documents.select("doc_id", "text", "lang").where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
+    can_teach = F.col("lang").isNotNull() & F.col("text").rlike(_LETTER)
+    labelled = documents.select("doc_id", "text", "lang").where(can_teach)
     counts = dict(labelled.groupBy("lang").count().limit(MAX_PAIRS + 2).collect())
     if not counts:
         return None

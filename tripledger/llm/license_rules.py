@@ -32,10 +32,12 @@ _FSF = "(?:as published by the free software foundation )?"
 _LATER = f"(?:of the {_LIC} )?or (?:at your option )?(?:any )?(?:later|newer|higher)(?: version)?"
 _GPL = f"(?:gnu )?general public {_LIC}(?: gpl)?"
 _LGPL = f"(?:gnu )?lesser general public {_LIC}(?: lgpl)?"
+_LIBRARY_GPL = f"(?:gnu )?library general public {_LIC}"
 _AGPL = f"(?:gnu )?affero general public {_LIC}(?: agpl)?"
 _GFDL = f"(?:gnu )?free documentation {_LIC}"
 _CC = "creative commons attribution"
 _NC, _SA, _ND = "non ?commercial", "share ?alike", "no ?deriv(?:s|atives|ative works)"
+_MODELS = "(?:ai|artificial intelligence|machine learning)"
 _SPDX = "spdx license identifier"
 
 _TAGS = (
@@ -79,28 +81,28 @@ _WORDINGS = (
     ("apache-2.0", "in compliance with", f"you may not use this file except in compliance with the {_LIC}"),
     ("apache-2.0", "apache", "licensed to the apache software foundation(?: asf)? under one or more contributor"),
     ("apache-1.1", "apache", "this product includes software developed by the apache software foundation"),
-    ("mpl-2.0", "source code form", f"this source code form is subject to the terms of the mozilla public {_LIC} v 2 0"),
+    ("mpl-2.0", "mozilla", f"this source code form is subject to the terms of the mozilla public {_LIC} v 2 0"),
     ("mpl-1.1", "mozilla", f"the contents of this file are subject to the mozilla public {_LIC} {_V}1 1"),
     ("zlib", "misrepresented", "the origin of this software must not be misrepresented"),
     ("bsl-1.0", "hereby granted", "hereby granted free of charge to any person or organization obtaining a copy"),
     ("unlicense", "unencumbered", "this is free and unencumbered software released into the public domain"),
     ("cc0", "waived all", "has waived all copyright and related or neighbou?ring rights"),
     ("cc0", "dedicated all", "dedicated all copyright and related and neighbou?ring rights to this software"),
-    ("postgresql", "written agreement", "for any purpose without fee and without a written agreement is hereby granted"),
+    ("postgresql", "without fee", "for any purpose without fee and without a written agreement is hereby granted"),
     ("ofl", "font software", "neither the font software nor any of its individual components"),
     ("json", "not evil", "the software shall be used for good not evil"),
     ("beerware", "a beer", "you can buy me a beer in return"),
     ("fsfap", "without royalty", "are permitted in any medium without royalty provided the copyright notice"),
-    ("fsful", "unlimited permission", "gives unlimited permission to copy (?:distribute and modify|and or distribute) it"),
+    ("fsful", "unlimited", "gives unlimited permission to copy (?:distribute and modify|and or distribute) it"),
     ("ncsa", "deal with the", "to deal with the software without restriction"),
     ("curl", "advertising", "the name of a copyright holder shall not be used in advertising"),
     ("cc-by", "unrestricted use", "permits unrestricted use distribution and reproduction in any medium provided"),
     ("gutenberg", "anyone anywhere", "this ebook is for the use of anyone anywhere"),
     ("us-government-work", "government", "is a work of the (?:u s|us|united states) (?:federal )?government"),
-    ("classroom-use", "hard copies", "permission to make digital or hard copies of (?:all or part|part or all) of this"),
+    ("classroom-use", "hard copies", "permission to make digital or hard copies of (?:all or part|part or all) of"),
     ("proprietary", "no part of", "no part of this (?:book|publication|work|document|website) may be reproduced"),
     ("proprietary", "rewritten", "may not be published broadcast rewritten or redistributed"),
-    ("proprietary", "strictly prohibited", "unauthori[sz]ed (?:copying|reproduction) (?:[^ ]+ ){0,8}is strictly prohibited"),
+    ("proprietary", "unauthori", "unauthori[sz]ed (?:copying|reproduction) (?:[^ ]+ ){0,8}is strictly prohibited"),
     ("apache-2.0", "apache", "apache org licenses license 2 0"),
     ("gpl-2.0", "gnu org", "gnu org licenses (?:old licenses )?gpl 2 0"),
     ("gpl-3.0", "gnu org", "gnu org licenses gpl 3 0"),
@@ -134,10 +136,10 @@ _VERSIONS = (
     ("lgpl-2.1-or-later", "lesser", f"{_LGPL} {_FSF}(?:either )?{_V}2 1 {_LATER}"),
     ("lgpl-3.0", "lesser", f"{_LGPL} {_FSF}{_V}3(?: 0)?"),
     ("lgpl-2.1", "lesser", f"{_LGPL} {_FSF}{_V}2 1"),
-    ("lgpl-2.0", "library general", f"(?:gnu )?library general public {_LIC} {_FSF}(?:either )?{_V}2(?: 0)?(?: {_LATER})?"),
+    ("lgpl-2.0", "library general", f"{_LIBRARY_GPL} {_FSF}(?:either )?{_V}2(?: 0)?(?: {_LATER})?"),
     ("lgpl-3.0", "lgpl", f"lgpl ?{_V}3(?: 0)?"),
     ("lgpl-2.1", "lgpl", f"lgpl ?{_V}2 1"),
-    ("gpl-2.0-with-classpath-exception", "classpath", f"(?:{_GPL} |gpl ?){_V}2(?: 0)? with (?:the )?classpath exception"),
+    ("gpl-2.0-with-classpath", "classpath", f"(?:{_GPL} |gpl ?){_V}2(?: 0)? with (?:the )?classpath exception"),
     ("gpl-3.0-or-later", "general public", f"{_GPL} {_FSF}(?:either )?{_V}3(?: 0)? {_LATER}"),
     ("gpl-2.0-or-later", "general public", f"{_GPL} {_FSF}(?:either )?{_V}2(?: 0)? {_LATER}"),
     ("gpl-1.0-or-later", "general public", f"{_GPL} {_FSF}(?:either )?{_V}1(?: 0)? {_LATER}"),
@@ -213,7 +215,7 @@ _VERSIONS = (
 _NAMES = (
     ("agpl", "affero", _AGPL),
     ("lgpl", "lesser", f"{_LGPL}|lesser gnu (?:general )?public {_LIC}"),
-    ("lgpl", "library general", f"(?:gnu )?library general public {_LIC}"),
+    ("lgpl", "library general", _LIBRARY_GPL),
     ("gfdl", "free documentation", _GFDL),
     ("gpl", "gnu", f"gnu gpl|gnu general public licence|gnu public {_LIC}"),
     ("gpl", "publique", "licence publique générale gnu"),
@@ -302,7 +304,7 @@ _NAMES = (
     ("eula", "end user", f"end user {_LIC} agreement"),
     ("non-commercial", "only", f"for (?:personal (?:and )?)?{_NC} (?:use|purposes) only"),
     ("no-redistribution", "not ", "(?:do not|may not be|not for) redistribut(?:e|ed|ion)"),
-    ("no-ai-training", "not be used", "not be used (?:to train|for training) (?:ai|artificial intelligence|machine learning)"),
+    ("no-ai-training", "not be used", f"not be used (?:to train|for training) {_MODELS}"),
     ("no-data-mining", "data mining", "including those for text and data mining"),
 )
 

@@ -15,7 +15,13 @@ from tripledger.llm.buffers import each_text
 from tripledger.llm.license_rules import RULES, Priority, Rule
 from tripledger.llm.words import split_words
 
-CONFIDENCE = {Priority.MENTION: 0.5, Priority.NAME: 0.7, Priority.VERSION: 0.85, Priority.WORDING: 0.95, Priority.TAG: 1.0}
+CONFIDENCE = {
+    Priority.MENTION: 0.5,
+    Priority.NAME: 0.7,
+    Priority.VERSION: 0.85,
+    Priority.WORDING: 0.95,
+    Priority.TAG: 1.0,
+}
 _DETECTION = pa.struct(
     {
         "start": pa.int64(),
@@ -50,7 +56,8 @@ class Scanner:
         words = split_words(text)
         spaced = b" " + b" ".join(words) + b" "
         gates = {numbers for _, numbers in self._keywords.iter(spaced.decode())}
-        found = [(number, *match.span()) for gate in gates for number in gate for match in self._patterns[number].finditer(spaced)]
+        opened = [number for gate in gates for number in gate]
+        found = [(number, *match.span()) for number in opened for match in self._patterns[number].finditer(spaced)]
         if not found:
             return len(words), []
         spaces = np.flatnonzero(np.frombuffer(spaced, np.uint8) == ord(" "))

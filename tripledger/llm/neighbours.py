@@ -21,6 +21,7 @@ BLOCK_VECTORS = 4096
 _LEAF_VECTORS, _MIN_DEPTH, _SAMPLE_PER_LEAF = 1024, 6, 4
 # Above the rounding error of a cosine, in whatever order its products are added.
 _ROUNDING = 1e-10
+_FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 _TILE = ("leaf", "row_block", "query_block")
 
 
@@ -54,7 +55,11 @@ def _directions(embeddings: pa.Array | pa.ChunkedArray, dimensions: int) -> np.n
 
 
 def build_index(
-    vectors: DataFrame, trees: int = TREES, neighbours: int = 5, recall: float = RECALL, sample_size: int = SAMPLE_VECTORS
+    vectors: DataFrame,
+    trees: int = TREES,
+    neighbours: int = 5,
+    recall: float = RECALL,
+    sample_size: int = SAMPLE_VECTORS,
 ) -> Index:
     """Index every row (``vec_id``, ``embedding``) in a forest fitted on at most ``sample_size`` of them.
 
@@ -87,7 +92,8 @@ def _rerank(queries: pa.Table, candidates: pa.Table, dimensions: int, neighbours
     """Each query's best candidates in one tile. A pair gets the very same score in every tile that holds it."""
     ids, (vectors, norms) = candidates["vec_id"].to_numpy(), _matrix(candidates["embedding"], dimensions)
     askers, found, scores = [], [], []
-    for query_id, query, norm in zip(queries["vec_id"].to_pylist(), *_matrix(queries["embedding"], dimensions), strict=True):
+    asked = zip(queries["vec_id"].to_pylist(), *_matrix(queries["embedding"], dimensions), strict=True)
+    for query_id, query, norm in asked:
         rows = np.flatnonzero(ids != query_id)
         if len(rows) > neighbours:
             rough = (vectors @ query / (norms * norm))[rows]
@@ -97,7 +103,7 @@ def _rerank(queries: pa.Table, candidates: pa.Table, dimensions: int, neighbours
         askers += [query_id] * len(best)
         found += ids[rows[best]].tolist()
         scores += exact[best].tolist()
-    return pa.table([askers, found, scores], schema=pa.schema({"query_id": "int64", "vec_id": "int64", "score": "double"}))
+    return pa.table([askers, found, scores], schema=_FOUND)
 
 
 def _tiled(rows: DataFrame, sizes: DataFrame, own: str, other: str) -> DataFrame:

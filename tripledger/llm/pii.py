@@ -23,7 +23,8 @@ def _pick(number: Column, options: Iterable[Column]) -> Column:
 def _validated(value: Column, formats: Sequence[Format]) -> Column:
     """A candidate's ``value`` and the number of its ``format``, which is null if it fails that format's check."""
     fits = (
-        F.when(value.rlike(f"^(?:{form.pattern})$"), F.when(form.is_valid(value), at)) for at, form in enumerate(formats)
+        F.when(value.rlike(f"^(?:{form.pattern})$"), F.when(form.is_valid(value), at))
+        for at, form in enumerate(formats)
     )
     return F.struct(value.alias("value"), F.coalesce(*fits).alias("format"))
 
@@ -50,7 +51,8 @@ def _rewritten(documents: DataFrame, key: str, formats: Sequence[Format], invers
     def spliced(replacements: Column) -> Column:
         parts = F.zip_with(F.split(text, pattern), replacements["value"], lambda gap, new: F.concat_ws("", gap, new))
         kinds = F.coalesce(F.array_compact(replacements["kind"]), F.array())
-        return F.struct(F.when(F.size(kinds) > 0, F.array_join(parts, "")).otherwise(text).alias("new"), kinds.alias("kinds"))
+        new = F.when(F.size(kinds) > 0, F.array_join(parts, "")).otherwise(text)
+        return F.struct(new.alias("new"), kinds.alias("kinds"))
 
     result = let(F.transform(found, lambda one: _pseudonym(one, formats, fixed_key, inverse)), spliced)
     return documents.withColumn("text", result).withColumns({"text": text["new"], "pii_kinds": text["kinds"]})

@@ -102,11 +102,13 @@ def _iban() -> Format:
     def account(value: Column) -> Column:
         return F.substr(value, F.lit(5))
 
+    def remainder(so_far: Column, code: Column) -> Column:
+        return (so_far * F.when(code < 10, 10).otherwise(100) + code) % 97
+
     def completed(value: Column, new_account: Column) -> Column:
         country = F.substring(value, 1, 2)
         codes = _codes(F.concat(new_account, country, F.lit("00")))
-        rest = F.aggregate(codes, F.lit(0), lambda so_far, code: (so_far * F.when(code < 10, 10).otherwise(100) + code) % 97)
-        return F.format_string("%s%02d%s", country, 98 - rest, new_account)
+        return F.format_string("%s%02d%s", country, 98 - F.aggregate(codes, F.lit(0), remainder), new_account)
 
     return Format(
         "iban",
@@ -140,7 +142,8 @@ def _ip_address() -> Format:
     """Each octet keeps its number of digits."""
 
     def bounds(octet: Column, _: Column) -> tuple[Column, Column]:
-        return tuple(F.when(octet < 10, a).when(octet < 100, b).otherwise(c) for a, b, c in ((0, 10, 100), (10, 100, 256)))
+        low = F.when(octet < 10, 0).when(octet < 100, 10).otherwise(100)
+        return low, F.when(octet < 10, 10).when(octet < 100, 100).otherwise(256)
 
     return _ranged(
         "ip_address",
@@ -178,7 +181,8 @@ def _social_security_number() -> Format:
 
     def read(value: Column) -> Column:
         area, group, serial = (F.split(value, "-")[part].cast("int") for part in range(3))
-        return F.array(_digit(area - 1 - (area > 666).cast("int"), 898), _digit(group - 1, 99), _digit(serial - 1, 9999))
+        skipped = 1 + (area > 666).cast("int")
+        return F.array(_digit(area - skipped, 898), _digit(group - 1, 99), _digit(serial - 1, 9999))
 
     def write(_: Column, digits: Column) -> Column:
         area = digits[0] + 1 + (digits[0] >= 665).cast("int")

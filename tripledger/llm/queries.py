@@ -54,7 +54,7 @@ def learned_quality(documents: DataFrame, labels: DataFrame) -> Column:
 def pseudonym_key(spark: SparkSession) -> str:
     key = spark.conf.get(PSEUDONYM_KEY_SETTING, None)
     if not key:
-        _log.warning("%s is not set, so pseudonyms are made with a public key and protect nothing", PSEUDONYM_KEY_SETTING)
+        _log.warning("%s is not set, so pseudonyms have a public key and protect nothing", PSEUDONYM_KEY_SETTING)
     return key or _TRIAL_KEY
 
 
@@ -125,7 +125,8 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     def listed(labels: Column) -> Column:
         return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
 
-    scanned = read_table(spark, data_dir, "documents").select("doc_id", licenses.license_scan(F.col("text")).alias("scan"))
+    documents = read_table(spark, data_dir, "documents")
+    scanned = documents.select("doc_id", licenses.license_scan(F.col("text")).alias("scan"))
     base = F.filter("scan.detections", lambda detection: detection["pattern"].isin(*COMMON_PHRASES))
     accepted = F.filter("scan.detections", lambda detection: ~detection["suppressed"])
     return scanned.select(

@@ -84,7 +84,8 @@ class UnitHasher:
 
         def hashed(first: np.ndarray, after: np.ndarray, start: np.ndarray, end: np.ndarray, seed: int) -> Iterator:
             bounds = zip(places[first].tolist(), places[after].tolist(), strict=True)
-            return zip([xxh3_128_digest(normal[a:b], seed) for a, b in bounds], start.tolist(), end.tolist(), strict=True)
+            digests = [xxh3_128_digest(normal[a:b], seed) for a, b in bounds]
+            return zip(digests, start.tolist(), end.tolist(), strict=True)
 
         breaks = np.array([0, *(match.end() for match in self._separator.finditer(text)), len(text)])
         first_words = np.searchsorted(starts, breaks)

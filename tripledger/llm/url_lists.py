@@ -12,7 +12,8 @@ from tripledger.llm.frames import let, lookup, materialized
 
 BLOCK, ALLOW = "block", "allow"
 # An optional scheme and user, the host, an optional port, and the path up to the query or fragment.
-_URL = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#]*@)?(\[[^\]/]*\]|[^/?#:\s]*)[^/?#]*([^?#\s]*)"
+_URL = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#]*@)?(\[[^\]/]*\]|[^/?#:\s]*)[^/?#]*([^?#]*[^?#\s])?"
+_IP_ADDRESS = r"^(\d+\.){3}\d+$|^\["
 _HISTORY = ("list_name", "effect", "pattern")
 
 
@@ -20,7 +21,7 @@ def _host_labels(url: Column) -> Column:
     """The labels of a lower-case host. An IP address is one label, since it has no parent domain."""
 
     def labels(host: Column) -> Column:
-        return F.when(host.rlike(r"^(\d+\.){3}\d+$|^\["), F.array(host)).otherwise(F.array_remove(F.split(host, r"\."), ""))
+        return F.when(host.rlike(_IP_ADDRESS), F.array(host)).otherwise(F.array_remove(F.split(host, r"\."), ""))
 
     return let(F.lower(F.regexp_extract(url, _URL, 1)), labels)
 
@@ -58,12 +59,13 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     a listing beats a removal and the latest expiry counts. An entry without a host, a date, a known effect or
     ``listed`` is ignored. Histories are ordered month by month, so no task holds all of a busy pattern's.
     """
-    labels, segments = F.col("labels"), F.col("segments")
+    written, labels, segments = F.col("pattern"), F.col("labels"), F.col("segments")
     parsed = entries.select(*_HISTORY, "dated", "listed", "expires").dropna(subset=["dated", "listed"])
-    parsed = parsed.withColumns({"labels": _host_labels(F.col("pattern")), "segments": _path_segments(F.col("pattern"))})
+    parsed = parsed.withColumns({"labels": _host_labels(written), "segments": _path_segments(written)})
     changes = materialized(
         parsed.where(F.col("effect").isin(BLOCK, ALLOW) & (F.size(labels) > 0))
-        .withColumns({"pattern": _pattern(labels, segments), "host_depth": F.size(labels), "path_depth": F.size(segments)})
+        .withColumn("pattern", _pattern(labels, segments))
+        .withColumns({"host_depth": F.size(labels), "path_depth": F.size(segments)})
         .groupBy(*_HISTORY, "host_depth", "path_depth", "dated")
         .agg(F.max(F.struct("listed", F.col("expires").isNull().alias("lasting"), "expires")).alias("change"))
         .withColumn("chapter", F.struct(*_HISTORY, _month("dated").alias("month")))
