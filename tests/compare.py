@@ -71,8 +71,8 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str, tolerance: fl
 
 
 def assert_summaries_current(warehouse: Warehouse) -> None:
-    """Both stored summaries are what DuckDB computes from the stored raw table."""
+    """Both stored summaries are what DuckDB computes from the stored raw table and its archive."""
     with duckdb.connect() as connection:
-        connection.register("trips", warehouse.raw().read().toArrow())
+        connection.register("trips", warehouse.raw().read_with_archive().toArrow())
         for grain, key in ((DAILY, PICKUP_DATE), (MONTHLY, "trip_period")):
             assert_same_rows(warehouse.summary(grain).read(), pa.table(connection.sql(summary("trips", key))))

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from tripledger.schemas import DROPOFF, LONG, PICKUP, RAW_SCHEMA, SOURCE_SCHEMA, TEXT, schema_of
 from tripledger.sources.landing import Landing
+from tripledger.sources.warehouse import Warehouse
 
 NAN = float("nan")
 ZONE_SCHEMA = schema_of(location_id=LONG, borough=TEXT, zone_name=TEXT, service_zone=TEXT)
@@ -90,6 +91,14 @@ def land(landing: Landing, *rows: dict) -> None:
         write_file(landing.path(month), file_table(row for row in rows if row["file_month"] == month))
 
 
+def attach(warehouse: Warehouse, rows: Iterable[dict]) -> str:
+    """Start the raw table from a file that lies elsewhere, and return the part that names it."""
+    path = f"{warehouse.path}-earlier.parquet"
+    write_file(path, arrow_table(rows, RAW_SCHEMA))
+    warehouse.raw().attach(path)
+    return warehouse.raw().parts[-1]
+
+
 def values(rows: DataFrame, name: str) -> list:
     """One column's values in ascending order, nulls first."""
     return sorted(rows.select(name).toArrow()[name].to_pylist(), key=lambda value: (value is not None, value))

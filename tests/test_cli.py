@@ -61,15 +61,20 @@ def test_the_ways_to_load_add_up(warehouse, tables, files, parquet_option):
 
 
 def test_the_ways_to_restate_keep_the_summaries_current(warehouse, landing, tables, files, parquet_option):
-    land(landing, feed_row(fare_amount=40.5))
+    land(landing, feed_row(vendorid=2, fare_amount=40.5))
     deliveries = parquet_option("deliveries", [resent_row("2021-05-01", fare_amount=20.5)], DELIVERY_SCHEMA)
     steps = [
         (["attach", parquet_option("trips", [raw_row()] * 2, RAW_SCHEMA)], 20),
         (["compact"], 10),
         (["merge-late", deliveries, *MARCH], 31),
-        (["repair", files, *MARCH], 41),
-        (["correct", deliveries, *MARCH, "--keep-cents"], 20.5),
-        (["reload", files, "--period=2021-03", *MARCH, "--keep-cents"], 40.5),
+        (["repair", files, *MARCH], 72),
+        (["restore-cents", files], 71.5),
+        (["history", deliveries, *MARCH], 71.5),
+        (["as-of", "--at=2021-04-01"], 71.5),
+        (["correct", deliveries, *MARCH], 61),
+        (["set-rules", "--keep-cents", "--complete-boundary"], 61),
+        (["reload", files, "--period=2021-03", *MARCH, "--keep-cents", "--complete-boundary"], 40.5),
+        (["archive", "--before=2021-04-01"], 40.5),
         (["promote", "--date=2021-03-09"], 40.5),
         (["refresh", "--full"], 40.5),
     ]
@@ -103,6 +108,8 @@ def test_database_commands(spark, landing, tables, files, tmp_path):
     connection = [f"--jdbc-url={database.url}", f"--jdbc-properties={properties}"]
     assert main(["load-database", *connection, files, *MARCH]) == 0
     assert values(database.read("daily_trips"), "num_trips") == [1]
+    assert main(["load-database", *connection, files, "--first-day=2021-03-31", "--last-day=2021-04-01"]) == 1
+    assert [main(["run-database", *connection, files, f"--date=2021-{month}-01"]) for month in ("03", "04")] == [0, 1]
     assert main(["export", *connection, tables]) == 1
     assert values(database.read("daily_trips"), "num_trips") == [1]
 

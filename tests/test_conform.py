@@ -71,6 +71,14 @@ def test_drifted_files_give_equal_rows(spark, landing):
     assert_same_rows(conform(landing.read_months(files)), frame(spark, expected))
 
 
+@pytest.mark.parametrize("unit", ["ms", "us", "ns"])
+def test_times_as_plain_numbers_are_refused(landing, unit):
+    timed = retyped(file_table([feed_row()]), **{PICKUP: pa.timestamp(unit)})
+    write_file(landing.path("2021-03"), retyped(timed, **{PICKUP: pa.int64()}))
+    with pytest.raises(BadSchemaError, match=f"unit of time is unknown for {PICKUP}"):
+        landing.read_months(["2021-03"])
+
+
 MONTH_END = [
     ("2021-01", "2021-01-01 22:59:59"),
     ("2021-01", "2021-01-31 22:59:59.999999"),
@@ -114,6 +122,13 @@ def test_published_files_read_back_as_they_were(spark, landing):
     assert_same_rows(landing.read_months(landing.months()), align(source))
 
 
+def test_rows_of_no_month_read_back_too(spark, landing):
+    source = frame(spark, [feed_row(file_month=month) for month in ("2021-03", "2021-3", "../x")], SOURCE_SCHEMA)
+    landing.publish(source)
+    assert landing.months() == ["2021-03"]
+    assert_same_rows(landing.read_all(), source)
+
+
 def test_publishing_never_replaces_a_file(spark, landing):
     land(landing, feed_row("2021-02-05"))
     with pytest.raises(FileExistsError, match="2021-02"):

@@ -3,15 +3,16 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.compare import assert_same_rows
-from tests.rows import feed_row, frame, land, raw_row, values
+from tests.rows import at, feed_row, frame, land, raw_row, values
 from tripledger.operators.summaries import GRAINS, summarize
-from tripledger.plans.database_load import export_summaries, load_database
+from tripledger.plans.database_load import DatabaseRun, export_summaries, load_database, run_database_interval
 from tripledger.plans.refresh import refresh_summaries
-from tripledger.schedule import Schedule
+from tripledger.schedule import Interval, Schedule
 from tripledger.sources import sandbox
-from tripledger.sources.database import Transaction
+from tripledger.sources.database import Schemas, Transaction
 from tripledger.sources.tables import ConcurrentWriteError
 from tripledger.sources.warehouse import RAW_TABLE
 
@@ -29,7 +30,7 @@ def database(spark, landing):
 
 
 def test_each_interval_is_appended_once_and_both_summaries_follow(spark, database, landing):
-    assert [load_database(database, landing, MARCH) for _ in range(2)] == [1, 0]
+    assert [load_database(database, landing, MARCH).inserted_rows for _ in range(2)] == [1, 0]
     expected = frame(spark, [*STORED, raw_row("2021-03-14 02:30")])
     assert_same_rows(database.read(RAW_TABLE), expected)
     for grain in GRAINS:
@@ -51,17 +52,67 @@ def test_a_failure_in_the_last_step_changes_no_table(spark, database, landing, m
 
 
 def test_a_load_that_another_run_overtook_adds_nothing(database, landing, monkeypatch):
+    replace = database.replace
+
+    def overtake_and_stage(table, rows):
+        if table.endswith(RAW_TABLE):
+            with database.transaction() as transaction:
+                transaction.execute(f"INSERT INTO {RAW_TABLE} SELECT * FROM {RAW_TABLE}")
+        return replace(table, rows)
+
+    monkeypatch.setattr(database, "replace", overtake_and_stage)
+    with pytest.raises(ConcurrentWriteError):
+        load_database(database, landing, MARCH)
+    assert database.read(RAW_TABLE).count() == 2 * len(STORED)
+
+
+def test_an_interval_that_is_filled_right_after_the_guard_gains_nothing(spark, database, landing, monkeypatch):
     read_months = landing.read_months
 
     def overtake_and_read(months):
-        with database.transaction() as transaction:
-            transaction.execute(f"INSERT INTO {RAW_TABLE} SELECT * FROM {RAW_TABLE}")
+        database._write(RAW_TABLE, frame(spark, [raw_row("2021-03-14 03:00")]), "append")
         return read_months(months)
 
     monkeypatch.setattr(landing, "read_months", overtake_and_read)
     with pytest.raises(ConcurrentWriteError):
         load_database(database, landing, MARCH)
-    assert database.read(RAW_TABLE).count() == 2 * len(STORED)
+    assert database.count(RAW_TABLE) == len(STORED) + 1
+
+
+def test_skipped_runs_fetch_no_trips(database, landing, monkeypatch):
+    read, fetched, day = database.read, [], date(2021, 3, 1)
+    monkeypatch.setattr(database, "read", lambda table, *slices: fetched.append(table) or read(table, *slices))
+    assert run_database_interval(database, landing, day, Interval.starting_on(day)) == DatabaseRun(1, 0, staged_rows=1)
+    assert fetched == []
+    assert load_database(database, landing, Schedule(day, day)).inserted_rows == 0
+    assert len(fetched) == 1 and "GROUP BY" in fetched[0]
+
+
+def test_a_run_takes_free_bounds_and_its_own_schemas(database, landing, monkeypatch):
+    def run(day=date(2021, 3, 20)):
+        bounds = Interval(at("2021-03-02 10:00:00.000001"), at("2021-04-20"))
+        return run_database_interval(database, landing, day, bounds, Schemas("stage", "mart"))
+
+    with pytest.raises(FileNotFoundError):
+        run(date(2021, 4, 1))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(database, "query", lambda _: 1 / 0)
+        run()
+    assert (database.count("stage.staging_trips"), database.count(f"mart.{RAW_TABLE}")) == (2, 0)
+    assert run() == DatabaseRun(present_rows=0, inserted_rows=1, staged_rows=2)
+    assert [values(database.read(f"mart.{grain.table}"), "num_trips") for grain in GRAINS] == [[1], [1]]
+    assert not [name for name in values(database.read("sys.systables"), "TABLENAME") if name.startswith("STAGING")]
+
+
+def test_rows_are_written_in_batches_of_500(spark, database, monkeypatch):
+    jdbc, sizes = DataFrameWriter.jdbc, []
+
+    def watched(writer, url, table, mode, properties):
+        sizes.append(properties["batchsize"])
+        jdbc(writer, url, table, mode, properties)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", watched)
+    assert (database.replace("numbers", spark.range(1201, numPartitions=1)), sizes) == (1201, ["500"])
 
 
 def test_rows_that_a_retried_task_wrote_twice_are_written_anew(spark, database, monkeypatch):

@@ -68,13 +68,14 @@ def test_consecutive_days_join_into_stretches():
     assert [(stretch.first_day.day, stretch.last_day.day) for stretch in joined] == [(1, 3), (5, 5), (8, 9)]
 
 
-def test_missing_and_implausible_pickups_share_the_day_none(spark):
-    trips = frame(spark, map(raw_row, [None, "1965-01-01", "2021-03-02 10:00", "2021-03-03 10:00"]))
+def test_only_missing_pickups_and_the_ends_of_the_calendar_have_the_day_none(spark):
+    trips = frame(spark, map(raw_row, [None, "1965-01-01", "9999-12-31 23:30", "2021-03-02 10:00", "2021-03-03 10:00"]))
 
     def pickups_in(*days):
         return values(trips.where(in_intervals(F.col(PICKUP), days)), PICKUP)
 
-    assert pickups_in(None) == [None, at("1965-01-01")]
+    assert pickups_in(None) == [None, at("9999-12-31 23:30")]
+    assert pickups_in(date(1964, 12, 31)) == [at("1965-01-01")]
     assert pickups_in(date(2021, 3, 1)) == [at("2021-03-02 10:00")]
     assert pickups_in() == []
 

@@ -5,11 +5,13 @@ from datetime import date
 import pytest
 
 from tests.compare import assert_same_rows, assert_summaries_current
-from tests.rows import arrow_table, at, feed_row, frame, land, raw_row, resent_row, write_file
+from tests.rows import at, attach, feed_row, frame, land, raw_row, resent_row
 from tripledger.plans.compaction import compact_raw
+from tripledger.plans.refresh import refresh_summaries
 from tripledger.plans.restate import Corrections, apply_corrections, merge_late_rows, reload_period, repair_intervals
 from tripledger.schedule import YEAR_2021
-from tripledger.schemas import DELIVERY_SCHEMA, RAW_SCHEMA
+from tripledger.schemas import DELIVERY_SCHEMA
+from tripledger.sources.trip_table import folder_days
 
 APRIL_TRIP = raw_row("2021-04-10")
 
@@ -43,12 +45,11 @@ def test_the_latest_delivery_replaces_all_rows_of_its_trip(spark, warehouse, any
 
 
 @pytest.mark.parametrize("attached", [False, True])
-def test_reloading_replaces_exactly_one_period(spark, warehouse, landing, tmp_path, attached):
+def test_reloading_replaces_exactly_one_period(spark, warehouse, landing, attached):
     others = [APRIL_TRIP, APRIL_TRIP, raw_row(trip_period=None), raw_row(trip_period="2021-03 ")]
     stored = [raw_row(vendor_id=1), raw_row(None), *others]
     if attached:
-        write_file(tmp_path / "earlier.parquet", arrow_table(stored, RAW_SCHEMA))
-        warehouse.raw().attach(str(tmp_path / "earlier.parquet"))
+        attach(warehouse, stored)
     else:
         warehouse.raw().append(frame(spark, stored))
     april = [part for part in warehouse.raw().parts if "load_period=2021-04" in part]
@@ -67,17 +68,39 @@ def test_a_period_is_not_emptied_for_want_of_its_file(warehouse, landing):
         reload_period(warehouse, landing, "2021-3", YEAR_2021)
 
 
-def test_repair_reloads_only_partial_and_double_loads(spark, warehouse, landing):
-    def trips(make, day, count):
-        return [make(f"2021-03-{day:02d} 23:{minute:02d}") for minute in range(count)]
+def minutely(make, day, count, **changes):
+    return [make(f"2021-03-{day:02d} 23:{minute:02d}", **changes) for minute in range(count)]
 
-    nearly_whole, withdrawn = trips(raw_row, 3, 3), trips(raw_row, 9, 1)
-    warehouse.raw().append(frame(spark, trips(raw_row, 1, 2) + trips(raw_row, 2, 4) * 2 + nearly_whole + withdrawn))
-    land(landing, *(row for day in (1, 2, 3, 4) for row in trips(feed_row, day, 4)))
+
+def test_repair_adds_lacking_trips_and_removes_only_repeats(spark, warehouse, landing):
+    nearly_whole, half_twice = minutely(raw_row, 1, 8), minutely(raw_row, 2, 5) * 2
+    with_late_rows, withdrawn = minutely(raw_row, 3, 13), minutely(raw_row, 9, 1)
+    corrected = minutely(raw_row, 4, 1, tip_amount=7.0) + minutely(raw_row, 4, 10)[1:]
+    sound = [*with_late_rows, *withdrawn, *corrected, raw_row(None), raw_row(None)]
+    warehouse.raw().append(frame(spark, nearly_whole + half_twice + sound))
+    land(landing, *(row for day in (1, 2, 3, 4, 5) for row in minutely(feed_row, day, 10) * 2))
     assert repair_intervals(warehouse, landing, YEAR_2021) == [date(2021, 3, 1), date(2021, 3, 2)]
-    assert repair_intervals(warehouse, landing, YEAR_2021) == []
-    repaired = trips(raw_row, 1, 4) + trips(raw_row, 2, 4)
-    assert_same_rows(warehouse.raw().read(), frame(spark, repaired + nearly_whole + withdrawn))
+    version = warehouse.raw().version
+    assert (repair_intervals(warehouse, landing, YEAR_2021), warehouse.raw().version) == ([], version)
+    assert_same_rows(warehouse.raw().read(), frame(spark, minutely(raw_row, 1, 10) + minutely(raw_row, 2, 10) + sound))
+    assert_summaries_current(warehouse)
+
+
+def test_restating_attached_data_writes_only_the_changed_intervals(spark, warehouse, landing):
+    others = [APRIL_TRIP, raw_row(None), *minutely(raw_row, 3, 4)]
+    attached = attach(warehouse, minutely(raw_row, 1, 2, trip_period="trial") * 2 + minutely(raw_row, 2, 2) + others)
+    refresh_summaries(warehouse)
+    land(landing, *minutely(feed_row, 3, 4))
+    repair_intervals(warehouse, landing, YEAR_2021)
+    correction = resent_row("2021-05-01", "2021-03-02 23:01", tip_amount=9.0)
+    apply_corrections(warehouse, frame(spark, [correction], DELIVERY_SCHEMA), YEAR_2021)
+    refresh_summaries(warehouse)
+
+    raw = warehouse.raw()
+    written = minutely(raw_row, 1, 2, trip_period="trial") + minutely(raw_row, 2, 1)
+    written.append(raw_row("2021-03-02 23:01", tip_amount=9.0))
+    assert_same_rows(raw.read(set(raw.parts) - {attached}), frame(spark, written))
+    assert_same_rows(warehouse.read("raw_trip_data"), frame(spark, written + others))
     assert_summaries_current(warehouse)
 
 
@@ -89,3 +112,11 @@ def test_compaction_leaves_each_row_once_and_a_folder_per_interval(spark, wareho
     assert_same_rows(compact_raw(warehouse), [(at("2021-03-01 23:00"), 4, 2), (None, 2, 1)])
     assert_same_rows(warehouse.raw().read(), frame(spark, rows))
     assert (len(warehouse.raw().parts), opened_before.count()) == (2, 6)
+
+
+def test_intervals_of_any_year_get_a_folder_of_their_own(warehouse):
+    attach(warehouse, map(raw_row, ["0900-01-02", "1965-05-05 23:30", "2150-01-01", None]))
+    compact_raw(warehouse)
+    days = {date(900, 1, 1), date(1965, 5, 5), date(2149, 12, 31), None}
+    assert folder_days(warehouse.raw().parts) == days
+    assert [warehouse.raw().read_days({day}).count() for day in days] == [1] * 4

@@ -7,12 +7,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.compare import assert_matches_sql, assert_summaries_current
-from tests.rows import feed_row, file_table, frame, land, values, write_file
+from tests.compare import assert_matches_sql, assert_same_rows, assert_summaries_current
+from tests.rows import arrow_table, at, feed_row, file_table, frame, land, resent_row, values, write_file
 from tripledger.schedule import YEAR_2021, Schedule
-from tripledger.schemas import SOURCE_SCHEMA
+from tripledger.schemas import DELIVERY_SCHEMA, SOURCE_SCHEMA
 from tripledger.sources.datasets import table_path, taxi_zones
-from tripledger.streaming import loads, queries_sql, totals
+from tripledger.streaming import loads, queries_sql, runner, totals
 from tripledger.streaming.runner import Pace
 
 FILE_BY_FILE = Pace(files_per_batch=1)
@@ -83,6 +83,33 @@ def test_the_first_delivery_wins_across_a_stop(warehouse, inbox, awkward_data, f
     assert warehouse.raw().read().count() == sum(values(log, "inserted_rows"))
 
 
+@pytest.mark.parametrize("files_per_batch", [1, 2, None, "stopped"])
+def test_a_delivery_of_several_files_wins_as_a_whole(warehouse, inbox, follow_with_a_stop, files_per_batch):
+    def follow(size=None):
+        return loads.follow_deliveries(warehouse, inbox, YEAR_2021, Pace(files_per_batch=size))
+
+    parts = [[resent_row("2021-05-01", vendorid=vendor) for vendor in (1, own)] for own in (2, 3, 4)]
+    parts[2].append(resent_row("2021-06-01", vendorid=5))
+    files = [arrow_table(part, DELIVERY_SCHEMA) for part in parts]
+    if files_per_batch == "stopped":
+        follow_with_a_stop(follow, files, loads.DELIVERY_LOG_TABLE)
+    else:
+        for number, file in enumerate(files):
+            write_file(f"{inbox}/{number}.parquet", file)
+        follow(files_per_batch).awaitTermination()
+    assert values(warehouse.raw().read(), "vendor_id") == [1, 2, 3, 4]
+    assert_same_rows(warehouse.read(loads.DELIVERY_LOG_TABLE), [(at("2021-03-01 23:00"), at("2021-05-01"), 4, 1)])
+
+
+def test_running_totals_keep_only_their_latest_copies(warehouse, inbox, awkward_data, monkeypatch):
+    monkeypatch.setattr(runner, "KEPT_COPIES", 2)
+    for number, file in enumerate(thirds(awkward_data, "source_trips")):
+        write_file(f"{inbox}/{number}.parquet", file)
+    totals.follow_control_totals(warehouse, inbox, FILE_BY_FILE).awaitTermination()
+    table = warehouse.table(totals.CONTROL_TOTALS_TABLE)
+    assert (table.version, len(table.unused_folders())) == (3, 1)
+
+
 def test_monthly_files_load_once_each_with_its_own_schema(warehouse, landing, stop_at_commit):
     def follow():
         loads.follow_landing(warehouse, landing, YEAR_2021, pace=FILE_BY_FILE).awaitTermination()

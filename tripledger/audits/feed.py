@@ -9,7 +9,7 @@ from tripledger.functions.measures import pickup_date
 from tripledger.functions.numbers import cents, finite_or_null, nan_to_null, round_half_away
 from tripledger.functions.times import month_key, wall_time
 from tripledger.operators.admission import is_loadable
-from tripledger.operators.conform import ALIGNED_COLUMNS, align, missing_columns
+from tripledger.operators.conform import ALIGNED_COLUMNS, align, missing_columns, numeric_times
 from tripledger.operators.profile import column_profile
 from tripledger.schedule import Schedule
 from tripledger.schemas import CHARGES, DOUBLE, LONG, PICKUP, TEXT, schema_of
@@ -37,7 +37,8 @@ def check_files(landing: Landing, months: Iterable[str]) -> DataFrame:
         except DamagedFileError:
             return month, "unreadable", None, None
         missing = missing_columns(rows.columns)
-        return month, "bad_schema" if missing else "ok", ",".join(missing) or None, row_count
+        status = "bad_schema" if missing or numeric_times(rows.schema) else "ok"
+        return month, status, ",".join(missing) or None, row_count
 
     return local_rows(landing.spark, concurrently(landing.spark, check, months), FILE_CHECK_SCHEMA)
 

@@ -13,17 +13,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripledger import catalog
 from tripledger.audits.feed import check_files
-from tripledger.operators.admission import LoadRules
-from tripledger.plans import database_load, interval_load, restate
+from tripledger.operators.admission import SCHEDULED, LoadRules
+from tripledger.plans import database_load, history, interval_load, restate
+from tripledger.plans.archive import archive_trips
 from tripledger.plans.catch_up import catch_up
 from tripledger.plans.compaction import compact_raw
+from tripledger.plans.fare_cents import restore_cents
 from tripledger.plans.quarantine import ACCEPTED_TABLE, quarantine_bad_trips
 from tripledger.plans.refresh import refresh_summaries
 from tripledger.plans.replay import replay_requests
 from tripledger.schedule import Interval, Schedule
 from tripledger.session import create_session
-from tripledger.sources.database import Database
+from tripledger.sources.database import Database, Schemas
 from tripledger.sources.landing import Landing
+from tripledger.sources.parquet import read_trips
 from tripledger.sources.tables import ConcurrentWriteError, MissingTableError
 from tripledger.sources.warehouse import Warehouse
 from tripledger.streaming import loads, totals
@@ -44,7 +47,8 @@ _OPTIONS = {
     "--complete-boundary": {"action": "store_true", "help": "also load the first day of each month"},
     "--keep-cents": {"action": "store_true", "help": "don't round fares to whole numbers"},
     "--period": {"required": True, "help": "a month, as yyyy-MM"},
-    "--tolerance": {"type": float, "default": restate.SIZE_TOLERANCE, "help": "the share by which sizes may differ"},
+    "--before": {"required": True, "type": datetime.fromisoformat, "help": "the first pickup time that stays"},
+    "--at": {"required": True, "type": datetime.fromisoformat, "help": "the time up to which deliveries count"},
     "--full": {"action": "store_true", "help": "scan the whole raw table, not only what changed"},
     "--every": {"help": "keep running and look for files this often, such as '1 minute'"},
     "--files-per-batch": {"type": int, "help": "work off a backlog in batches of this many files"},
@@ -57,6 +61,8 @@ _OPTIONS = {
     "--clean-landing": {"help": "also lay the accepted trips out as monthly files in this folder, to load from"},
     "--jdbc-url": {"required": True, "help": "the database, which every executor must be able to reach"},
     "--jdbc-properties": {"type": Path, "help": "a local file of key=value lines, such as user and password"},
+    "--staging-schema": {"help": "the schema of the staging tables (default: the connection's own)"},
+    "--target-schema": {"help": "the schema of the raw and summary tables (default: the connection's own)"},
     "--data": {"required": True, "help": "a folder with NAME.parquet for each input table"},
     "--output": {"help": f"write the result to this new Parquet folder, and don't show its first {SHOWN_ROWS} rows"},
     "table": {"help": "a stored table, such as daily_trips"},
@@ -68,7 +74,7 @@ _SCHEDULE = ("--first-day", "--last-day")
 _RULES = ("--complete-boundary", "--keep-cents")
 _PACE = ("--every", "--files-per-batch")
 _STREAM = ("--warehouse", "--inbox", *_PACE)
-_DATABASE = ("--jdbc-url", "--jdbc-properties")
+_DATABASE = ("--jdbc-url", "--jdbc-properties", "--staging-schema", "--target-schema")
 
 
 class _Call:
@@ -99,8 +105,14 @@ class _Call:
         return Schedule(self.args.first_day, self.args.last_day)
 
     @property
-    def rules(self) -> LoadRules:
-        return LoadRules(self.args.complete_boundary, whole_fares=not self.args.keep_cents)
+    def rules(self) -> LoadRules | None:
+        """None unless an option names a rule, so that the raw table's own rules hold."""
+        named = LoadRules(self.args.complete_boundary, whole_fares=not self.args.keep_cents)
+        return None if named == SCHEDULED else named
+
+    @property
+    def schemas(self) -> Schemas:
+        return Schemas(self.args.staging_schema, self.args.target_schema)
 
     @property
     def pace(self) -> Pace:
@@ -113,7 +125,7 @@ class _Call:
         return Database(self.spark, self.args.jdbc_url, {key.strip(): value.strip() for key, value in pairs})
 
     def read(self, path: str) -> DataFrame:
-        return self.spark.read.parquet(path)
+        return read_trips(self.spark, path)
 
     def deliver(self, result: DataFrame) -> None:
         if self.args.output:
@@ -136,10 +148,11 @@ def _command(name: str, *options: str) -> Callable[[_Command], _Command]:
     return register
 
 
-@_command("run", *_WAREHOUSE, "--landing", *_INTERVAL, "--no-profile")
+@_command("run", *_WAREHOUSE, "--landing", *_INTERVAL, *_RULES, "--no-profile")
 def _run(call: _Call) -> None:
     """Load one interval unless it is loaded already, and refresh the summaries."""
-    interval_load.run_interval(call.warehouse, call.landing, call.args.date, call.interval, not call.args.no_profile)
+    profile = not call.args.no_profile
+    interval_load.run_interval(call.warehouse, call.landing, call.args.date, call.interval, profile, call.rules)
 
 
 @_command("promote", *_WAREHOUSE, *_INTERVAL)
@@ -155,11 +168,10 @@ def _catch_up(call: _Call) -> int:
     return 1 if catch_up(call.warehouse, call.landing, call.schedule, call.rules).missing_months else 0
 
 
-@_command("watch", *_WAREHOUSE, "--landing", *_SCHEDULE, "--keep-cents", *_PACE)
+@_command("watch", *_WAREHOUSE, "--landing", *_SCHEDULE, *_RULES, *_PACE)
 def _watch(call: _Call) -> None:
     """Load monthly files as they arrive."""
-    whole_fares = not call.args.keep_cents
-    loads.follow_landing(call.warehouse, call.landing, call.schedule, whole_fares, call.pace).awaitTermination()
+    loads.follow_landing(call.warehouse, call.landing, call.schedule, call.rules, call.pace).awaitTermination()
 
 
 @_command("watch-deliveries", *_STREAM, *_SCHEDULE)
@@ -193,10 +205,10 @@ def _watch_demand(call: _Call) -> None:
     totals.follow_borough_demand(call.warehouse, call.args.inbox, zones, call.pace).awaitTermination()
 
 
-@_command("replay", *_WAREHOUSE, "--landing", "--requests", "--output")
+@_command("replay", *_WAREHOUSE, "--landing", "--requests", *_RULES, "--output")
 def _replay(call: _Call) -> None:
     """Work off a table of run requests, and report what each did."""
-    run_log = replay_requests(call.warehouse, call.landing, call.read(call.args.requests))
+    run_log = replay_requests(call.warehouse, call.landing, call.read(call.args.requests), call.rules)
     refresh_summaries(call.warehouse)
     call.deliver(run_log)
 
@@ -227,10 +239,42 @@ def _reload(call: _Call) -> None:
     restate.reload_period(call.warehouse, call.landing, call.args.period, call.schedule, call.rules)
 
 
-@_command("repair", *_WAREHOUSE, "--landing", *_SCHEDULE, *_RULES, "--tolerance")
+@_command("repair", *_WAREHOUSE, "--landing", *_SCHEDULE, *_RULES)
 def _repair(call: _Call) -> None:
-    """Reload the intervals that were loaded in part or twice."""
-    restate.repair_intervals(call.warehouse, call.landing, call.schedule, call.rules, call.args.tolerance)
+    """Give loaded intervals the trips that they lack, and remove their repeats."""
+    restate.repair_intervals(call.warehouse, call.landing, call.schedule, call.rules)
+
+
+@_command("restore-cents", *_WAREHOUSE, "--landing", "--output")
+def _restore_cents(call: _Call) -> None:
+    """Give stored fares their cents back from the monthly files, and keep cents from now on."""
+    call.deliver(restore_cents(call.warehouse, call.landing).groupBy("fare_status").count())
+
+
+@_command("set-rules", "--warehouse", *_RULES)
+def _set_rules(call: _Call) -> None:
+    """Change the rules by which later loads go. Stored trips stay as they are."""
+    raw = call.warehouse.raw()
+    raw.note_rules(call.rules or SCHEDULED)
+    raw.commit(raw.parts, {})
+
+
+@_command("archive", *_WAREHOUSE, "--before")
+def _archive(call: _Call) -> None:
+    """Move old trips from the raw table to archived_trips. The summaries and later loads still count them."""
+    archive_trips(call.warehouse, call.args.before)
+
+
+@_command("history", "--warehouse", "--deliveries", *_SCHEDULE)
+def _history(call: _Call) -> None:
+    """Add the versions of trips that deliveries bring to trip_history."""
+    history.extend_history(call.warehouse, call.read(call.args.deliveries), call.schedule)
+
+
+@_command("as-of", "--warehouse", "--at", "--output")
+def _as_of(call: _Call) -> None:
+    """Show or copy out the trips that held at an earlier time, from trip_history."""
+    call.deliver(history.trips_as_of(call.warehouse, call.args.at))
 
 
 @_command("compact", *_WAREHOUSE, "--output")
@@ -271,21 +315,30 @@ def _quarantine(call: _Call) -> None:
 
 
 @_command("load-database", *_DATABASE, "--landing", *_SCHEDULE, *_RULES)
-def _load_database(call: _Call) -> None:
-    """Catch up a raw table that lives in a relational database, and reload both summaries there."""
-    database_load.load_database(call.database, call.landing, call.schedule, call.rules)
+def _load_database(call: _Call) -> int:
+    """Catch up a raw table and its summaries in a relational database. Exits with 1 if intervals lack their file."""
+    rules = call.rules or SCHEDULED
+    result = database_load.load_database(call.database, call.landing, call.schedule, rules, call.schemas)
+    return 1 if result.missing_months else 0
+
+
+@_command("run-database", *_DATABASE, "--landing", *_INTERVAL, *_RULES)
+def _run_database(call: _Call) -> None:
+    """Load one interval into a relational database unless it is loaded already, and reload the summaries there."""
+    rules = call.rules or SCHEDULED
+    database_load.run_database_interval(call.database, call.landing, call.args.date, call.interval, call.schemas, rules)
 
 
 @_command("export", "--warehouse", *_DATABASE)
 def _export(call: _Call) -> None:
     """Copy the warehouse's two summaries to a relational database."""
-    database_load.export_summaries(call.warehouse, call.database)
+    database_load.export_summaries(call.warehouse, call.database, call.schemas)
 
 
 @_command("show", "table", "--warehouse", "--output")
 def _show(call: _Call) -> None:
     """Show a stored table, or copy it out."""
-    call.deliver(call.warehouse.table(call.args.table).read())
+    call.deliver(call.warehouse.read(call.args.table))
 
 
 @_command("unused", "table", "--warehouse")
@@ -326,6 +379,6 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("tripledger").setLevel(logging.INFO)
     try:
         return args.function(_Call(args)) or 0
-    except (OSError, ValueError, AnalysisException, MissingTableError, ConcurrentWriteError) as error:
+    except (OSError, ValueError, OverflowError, AnalysisException, MissingTableError, ConcurrentWriteError) as error:
         print(f"tripledger: {error}", file=sys.stderr)
         return 1

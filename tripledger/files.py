@@ -58,9 +58,9 @@ class Files:
     def remove_last_own_folder(self) -> None:
         self._fs.delete(self._path(self._own_folders.pop()), True)
 
-    def remove_own_folders(self) -> None:
-        while self._own_folders:
-            self.remove_last_own_folder()
+    def remove_own_folders(self, keep_last: int = 0) -> None:
+        while len(self._own_folders) > keep_last:
+            self._fs.delete(self._path(self._own_folders.pop(0)), True)
 
     def remove_own_folders_at_exit(self) -> None:
         for folder in self._own_folders:

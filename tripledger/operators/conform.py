@@ -9,7 +9,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, IntegralType, StructField, TimestampType
+from pyspark.sql.types import DataType, IntegralType, NumericType, StructField, StructType, TimestampType
 
 from tripledger.functions.logic import any_of
 from tripledger.functions.numbers import checked_int, exceeds_int, nan_to_null, round_half_away
@@ -21,7 +21,7 @@ ALIGNED_COLUMNS = tuple(field.name for field in _FEED_FIELDS)
 
 
 class BadSchemaError(ValueError):
-    """A file lacks a required column or holds it twice."""
+    """A file lacks a required column, holds it twice, or has times of no stated unit."""
 
 
 def _match_key(name: str) -> str:
@@ -35,8 +35,18 @@ def missing_columns(names: Iterable[str]) -> list[str]:
     return sorted(name for name in FILE_COLUMNS if _match_key(name) not in present)
 
 
-def check_columns(names: Sequence[str]) -> None:
-    """Fail unless each of the feed's columns is among ``names`` exactly once."""
+def numeric_times(schema: StructType) -> list[str]:
+    """The pickup and dropoff columns that hold plain numbers."""
+    times = {_match_key(field.name) for field in _FEED_FIELDS if field.dataType == WALL_TIME}
+    numbers = [field.name for field in schema if isinstance(field.dataType, NumericType)]
+    return [name for name in numbers if _match_key(name) in times]
+
+
+def check_schema(schema: StructType) -> None:
+    """Fail unless each of the feed's columns is there exactly once, and its times are not plain numbers."""
+    names = schema.names
+    if numbers := numeric_times(schema):
+        raise BadSchemaError(f"The unit of time is unknown for {', '.join(numbers)}")
     if missing := missing_columns(names):
         raise BadSchemaError(f"Required columns are missing: {', '.join(missing)}")
     spellings = Counter(map(_match_key, names))
@@ -49,9 +59,6 @@ def _widened(source: StructField, target: DataType) -> Column:
     if target == WALL_TIME and isinstance(source.dataType, TimestampType):
         # Some writers mark wall times as UTC instants. A cast would move them to the session's zone.
         return from_epoch(F.unix_micros(value))
-    if target == WALL_TIME and source.dataType == LONG:
-        # Times in nanoseconds, as pandas writes them, reach Spark as plain numbers.
-        return from_epoch(F.call_function("div", value, F.lit(1000)))
     if target == INT and isinstance(source.dataType, IntegralType):
         return value.cast("long")
     if target in (INT, DOUBLE):
@@ -64,7 +71,7 @@ def align(rows: DataFrame, keep: Sequence[str] = ("file_month",)) -> DataFrame:
 
     Other columns are dropped unless named in ``keep``.
     """
-    check_columns(rows.columns)
+    check_schema(rows.schema)
     found = {_match_key(field.name): field for field in rows.schema}
     columns = [_widened(found[_match_key(field.name)], field.dataType).alias(field.name) for field in _FEED_FIELDS]
     return rows.select(*columns, *keep)

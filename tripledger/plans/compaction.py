@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tripledger.functions.measures import pickup_load_day
 from tripledger.functions.times import interval_start
+from tripledger.sources.trip_table import unarchived
 from tripledger.sources.warehouse import Warehouse
 
 
@@ -12,11 +13,11 @@ def compact_raw(warehouse: Warehouse) -> DataFrame:
     """Store each distinct raw row once, in well-sized files with a folder per load interval.
 
     Readers see the old table until the new one is complete. Returns ``rows_before`` and ``rows_after`` for
-    each ``interval_start``, counted in the two stored versions.
+    each ``interval_start``, counted in the two stored versions. The archive stays as it is.
     """
     raw = warehouse.raw()
     before = raw.read()
-    raw.swap(raw.parts, before.distinct())
+    raw.swap(unarchived(raw.parts), before.distinct())
     both = before.withColumn("is_new", F.lit(False)).unionByName(raw.read().withColumn("is_new", F.lit(True)))
     counts = both.groupBy(pickup_load_day().alias("load_day")).agg(
         F.count_if(~F.col("is_new")).alias("rows_before"), F.count_if(F.col("is_new")).alias("rows_after")

@@ -1,6 +1,7 @@
 """Each load job run on a data folder, in a sandbox, returning the stored table that it leaves."""
 
-from datetime import date
+import uuid
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,21 +10,35 @@ from tripledger.operators.admission import LOSSLESS
 from tripledger.operators.conform import align, conform
 from tripledger.operators.summaries import DAILY, MONTHLY, Grain
 from tripledger.plans import interval_load, restate
+from tripledger.plans.archive import archive_trips, whereabouts
 from tripledger.plans.catch_up import catch_up, load_empty_intervals
 from tripledger.plans.compaction import compact_raw
-from tripledger.plans.database_load import load_database
+from tripledger.plans.database_load import load_database, run_database_interval
+from tripledger.plans.fare_cents import restore_cents
+from tripledger.plans.history import extend_history
 from tripledger.plans.quarantine import ACCEPTED_TABLE, QUARANTINE_TABLE, quarantine_bad_trips
 from tripledger.plans.refresh import rebuild_summary, refresh_summaries
 from tripledger.plans.replay import replay_requests
 from tripledger.schedule import YEAR_2021, Interval, month_of
-from tripledger.schemas import RAW_SCHEMA
+from tripledger.schemas import DOUBLE, INT, LONG, RAW_SCHEMA, TEXT, schema_of
+from tripledger.session import local_rows
 from tripledger.sources import datasets, sandbox
+from tripledger.sources.database import Schemas
 from tripledger.sources.warehouse import RAW_TABLE
 
 # The data folder's last run stopped after staging its interval; the next run is due a day later.
 STAGED_DAY = date(2021, 10, 14)
 NEXT_RUN_DAY = date(2021, 10, 15)
 REPUBLISHED_PERIOD = "2021-03"
+ARCHIVE_CUTOFF = datetime(2021, 6, 30, 23)
+MANUAL_RUNS = (
+    (date(2021, 10, 29), Interval(datetime(2021, 10, 29, 6), datetime(2021, 11, 2, 18, 30))),
+    (date(2021, 11, 1), Interval(datetime(2021, 10, 30), datetime(2021, 11, 4))),
+    (date(2022, 1, 1), Interval.starting_on(date(2022, 1, 1))),
+)
+_RUN_REPORT = schema_of(
+    run_number=INT, outcome=TEXT, staged_rows=LONG, present_rows=LONG, raw_rows=LONG, raw_fares=DOUBLE
+)
 
 
 def interval_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,6 +151,24 @@ def database_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return database.read(DAILY.table)
 
 
+def database_interval_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of three manual runs into a database did, and the raw table's rows and fares after it."""
+    database, landing, trial = sandbox.database(spark), sandbox.monthly_files(spark, data_dir), uuid.uuid4().hex
+    schemas = Schemas(f"staging_{trial}", f"trips_{trial}")
+    raw, report = schemas.finished(RAW_TABLE), []
+    database.create_schemas(schemas)
+    database.replace(raw, datasets.raw_trips(spark, data_dir))
+    for number, (execution_date, interval) in enumerate(MANUAL_RUNS, 1):
+        try:
+            run = run_database_interval(database, landing, execution_date, interval, schemas)
+            outcome = "skipped" if run.skipped else "loaded", run.staged_rows, run.present_rows
+        except (FileNotFoundError, OverflowError):
+            outcome = "failed", None, None
+        (totals,) = database.query(f'SELECT COUNT(*) AS trips, SUM("fare_amount") AS fares FROM {raw}').collect()
+        report.append((number, *outcome, *totals))
+    return local_rows(spark, report, _RUN_REPORT)
+
+
 def conform_drifted_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of the monthly files and of the later deliveries in the raw schema, with its ``origin``."""
     source = conform(align(datasets.source_trips(spark, data_dir))).withColumn("origin", F.lit("source"))
@@ -158,21 +191,39 @@ def corrections_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reload_period(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw table, stored by period, after one period was loaded anew from its republished file."""
-    warehouse = sandbox.empty_warehouse(spark)
-    warehouse.raw().append(datasets.raw_trips(spark, data_dir))
+    """The raw table after one period was loaded anew from its republished file."""
+    warehouse = sandbox.loaded_warehouse(spark, data_dir)
     landing = sandbox.monthly_files(spark, data_dir, REPUBLISHED_PERIOD)
     restate.reload_period(warehouse, landing, REPUBLISHED_PERIOD, YEAR_2021)
     return warehouse.raw().read()
 
 
 def repair_misloaded_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw table after reloading the intervals that earlier runs loaded only in part, or twice."""
+    """The raw table after its loaded intervals have gained the trips they lacked and lost their repeats."""
     warehouse = sandbox.loaded_warehouse(spark, data_dir)
     restate.repair_intervals(warehouse, sandbox.monthly_files(spark, data_dir), YEAR_2021)
     return warehouse.raw().read()
 
 
+def restore_fare_cents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw table after its fares got their cents back from the monthly files, with each row's ``fare_status``."""
+    return restore_cents(sandbox.loaded_warehouse(spark, data_dir), sandbox.monthly_files(spark, data_dir))
+
+
+def trip_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version that each trip had over the later deliveries, with the span in which it held."""
+    warehouse = sandbox.loaded_warehouse(spark, data_dir)
+    return extend_history(warehouse, datasets.resent_trips(spark, data_dir), YEAR_2021).read()
+
+
+def archive_old_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each date's archived, live and summarized trips after archiving half the year and catching up."""
+    warehouse = sandbox.loaded_warehouse(spark, data_dir)
+    archive_trips(warehouse, ARCHIVE_CUTOFF)
+    catch_up(warehouse, sandbox.monthly_files(spark, data_dir), YEAR_2021)
+    return whereabouts(warehouse)
+
+
 def compact_raw_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each interval's row count before and after compacting the raw table."""
     return compact_raw(sandbox.loaded_warehouse(spark, data_dir))

@@ -79,14 +79,75 @@ RELOAD_PERIOD = f"""
     SELECT * FROM {BACKFILLED} WHERE trip_period = '2021-03'"""
 
 REPAIR_MISLOADED_INTERVALS = f"""
-    WITH offered AS (SELECT {INTERVAL_START} AS interval_start, count(*) AS n FROM {BACKFILLED} GROUP BY ALL),
-    stored AS (SELECT {INTERVAL_START} AS interval_start, count(*) AS n FROM raw_trip_data GROUP BY ALL),
-    misloaded AS (
-        SELECT interval_start FROM offered JOIN stored USING (interval_start)
-        WHERE 4 * abs(stored.n - offered.n) > offered.n)
-    SELECT * FROM raw_trip_data WHERE ({INTERVAL_START} IN (FROM misloaded)) IS NOT TRUE
-    UNION ALL
-    SELECT * FROM {BACKFILLED} WHERE {INTERVAL_START} IN (FROM misloaded)"""
+    WITH other_versions AS (SELECT * FROM raw_trip_data EXCEPT SELECT * FROM {BACKFILLED})
+    SELECT * FROM raw_trip_data WHERE ({IN_SCHEDULE}) IS NOT TRUE
+    UNION ALL (
+        SELECT * FROM raw_trip_data WHERE {IN_SCHEDULE}
+        UNION
+        SELECT * FROM {BACKFILLED} a
+        WHERE {INTERVAL_START} IN (SELECT {INTERVAL_START} FROM raw_trip_data)
+          AND NOT EXISTS (SELECT 1 FROM other_versions b WHERE {_SAME_TRIP}))"""
+
+RESTORE_FARE_CENTS = f"""
+    WITH origins AS (SELECT DISTINCT * FROM {conformed("source_trips", also=f"{number('fare_amount')} AS original")}),
+    fares AS (SELECT {RAW}, count(*) AS choices, min(original) AS original FROM origins GROUP BY ALL),
+    rated AS (
+        SELECT a.*, original,
+               CASE WHEN choices IS NULL THEN 'unmatched' WHEN choices > 1 THEN 'ambiguous'
+                    WHEN original IS NOT DISTINCT FROM a.fare_amount THEN 'exact' ELSE 'restored' END AS fare_status
+        FROM raw_trip_data a LEFT JOIN fares b ON {same("a", "b")})
+    SELECT * EXCLUDE (original) REPLACE (if(fare_status = 'restored', original, fare_amount) AS fare_amount)
+    FROM rated"""
+
+TRIP_VERSION_HISTORY = f"""
+    WITH held AS (
+        SELECT *, TIMESTAMP '-infinity' AS delivered_at FROM raw_trip_data
+        UNION
+        SELECT * FROM {conformed("resent_trips", LOADABLE, also="delivered_at")}),
+    absences AS (
+        SELECT a.* REPLACE (b.delivered_at AS delivered_at) FROM held a JOIN held b ON {_SAME_TRIP}
+        EXCEPT
+        SELECT * FROM held),
+    ended AS (
+        SELECT a.*, min(b.delivered_at) AS valid_to
+        FROM held a LEFT JOIN absences b ON {same("a", "b")} AND b.delivered_at > a.delivered_at
+        GROUP BY ALL)
+    SELECT {RAW}, nullif(min(delivered_at), TIMESTAMP '-infinity') AS valid_from, valid_to FROM ended GROUP BY ALL"""
+
+ARCHIVE_OLD_INTERVALS = f"""
+    WITH dates AS (
+        SELECT {PICKUP_DATE} AS date, count(*) AS n, sum(fare_amount) AS fares FROM {CAUGHT_UP} GROUP BY ALL),
+    archived AS (
+        SELECT {PICKUP_DATE} AS date, count(*) AS moved FROM raw_trip_data
+        WHERE tpep_pickup_datetime < TIMESTAMP '2021-06-30 23:00:00' GROUP BY ALL)
+    SELECT date, coalesce(moved, 0) AS archived_rows, n - archived_rows AS live_rows, n::INT AS num_trips,
+           fares AS total_fares
+    FROM dates LEFT JOIN archived USING (date)"""
+
+
+def _database_run(run: int, month: str, start: str, end: str) -> str:
+    """The subqueries ``raw_N`` and ``run_N``: the raw table after a run, and the run's row of the report."""
+    in_range = f"tpep_pickup_datetime >= TIMESTAMP '{start}' AND tpep_pickup_datetime < TIMESTAMP '{end}'"
+    staged = conformed("source_trips", f"file_month = '{month}' AND {in_range}")
+    has_file = f"EXISTS (SELECT 1 FROM source_trips WHERE file_month = '{month}')"
+    present = f"(SELECT count(*) FROM raw_{run - 1} WHERE {in_range})"
+    return f"""
+        raw_{run} AS (SELECT * FROM raw_{run - 1} UNION ALL SELECT DISTINCT * FROM {staged} WHERE {present} = 0),
+        run_{run} AS (
+            SELECT {run} AS run_number,
+                   CASE WHEN NOT {has_file} THEN 'failed'
+                        WHEN {present} > 0 THEN 'skipped' ELSE 'loaded' END AS outcome,
+                   if({has_file}, (SELECT count(*) FROM {staged}), NULL) AS staged_rows,
+                   if({has_file}, {present}, NULL) AS present_rows, count(*) AS raw_rows, sum(fare_amount) AS raw_fares
+            FROM raw_{run})"""
+
+
+DATABASE_INTERVAL_RUN = f"""
+    WITH raw_0 AS (SELECT * FROM raw_trip_data),
+    {_database_run(1, "2021-10", "2021-10-29 06:00:00", "2021-11-02 18:30:00")},
+    {_database_run(2, "2021-11", "2021-10-30 00:00:00", "2021-11-04 00:00:00")},
+    {_database_run(3, "2022-01", "2022-01-01 23:00:00", "2022-01-02 23:00:00")}
+    SELECT * FROM run_1 UNION ALL SELECT * FROM run_2 UNION ALL SELECT * FROM run_3"""
 
 COMPACT_RAW_TRIPS = f"""
     SELECT {INTERVAL_START} AS interval_start, sum(copies)::BIGINT AS rows_before, count(*) AS rows_after

@@ -10,15 +10,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripledger.functions.logic import all_filled
-from tripledger.operators.conform import BadSchemaError, check_columns, conform, overflows
+from tripledger.operators.admission import LoadRules
+from tripledger.operators.conform import BadSchemaError, check_schema, conform, overflows
 from tripledger.operators.joins import broadcast_if_small
 from tripledger.operators.ranges import Slots, covered_slots, parse_requests
+from tripledger.plans.boundary import half_delivered, rows_for_runs
 from tripledger.schedule import Interval
 from tripledger.schemas import LONG, PICKUP, TEXT, schema_of
 from tripledger.scratch import checkpointed
 from tripledger.session import concurrently
-from tripledger.sources.landing import DamagedFileError, Landing, stack_files
+from tripledger.sources.landing import DamagedFileError, Landing
 from tripledger.sources.load_log import LoadLog
+from tripledger.sources.trip_table import stored_days
 from tripledger.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -27,14 +30,16 @@ RUN_LOG_TABLE = "run_log"
 RUN_LOG_SCHEMA = schema_of(run_id=LONG, outcome=TEXT, staged_rows=LONG, present_rows=LONG, inserted_rows=LONG)
 
 
-def replay_requests(warehouse: Warehouse, landing: Landing, requests: DataFrame) -> DataFrame:
+def replay_requests(
+    warehouse: Warehouse, landing: Landing, requests: DataFrame, rules: LoadRules | None = None
+) -> DataFrame:
     """Run the requests that aren't in the run log yet, under the insert-once rule, and return the log.
 
     A request is 'loaded' if its range holds no raw row yet, else 'skipped'. It has 'failed', and changes
     nothing, if an argument is malformed, its file can't be used or one of its rows overflows an integer.
     """
     run_log = LoadLog(warehouse, RUN_LOG_TABLE, RUN_LOG_SCHEMA)
-    earlier = run_log.table.read()
+    rules, earlier = run_log.raw.adopt(rules), run_log.table.read()
     pending = checkpointed(parse_requests(requests).join(earlier, "run_id", "left_anti"))
     files = _usable_files(landing, pending)
     runnable = pending.where(F.col("file_month").isin(list(files)) & all_filled("interval_start", "interval_end"))
@@ -44,8 +49,8 @@ def replay_requests(warehouse: Warehouse, landing: Landing, requests: DataFrame)
         return run_log.table.read()
 
     span, slots = Interval(start, end), Slots(runnable)
-    offered = slots.assign(stack_files(files).where(span.holds(F.col(PICKUP))))
-    claims = checkpointed(_claims(runnable, offered, slots.assign(run_log.raw.read_interval(span))))
+    offered = slots.assign(rows_for_runs(landing, files, rules).where(span.holds(F.col(PICKUP))))
+    claims = checkpointed(_claims(runnable, offered, slots.assign(run_log.raw.read_interval(span)), rules))
     filled = _filled_slots(claims)
 
     def whole_log(appended: DataFrame) -> DataFrame:
@@ -53,7 +58,10 @@ def replay_requests(warehouse: Warehouse, landing: Landing, requests: DataFrame)
         return _with_failures(earlier.unionByName(_outcomes(runnable, claims, inserted)), pending)
 
     winning_rows = offered.join(broadcast_if_small(filled), ["file_month", "slot"], "left_semi")
-    run_log.load(conform(winning_rows).distinct(), whole_log)
+    if rules.complete_boundary:
+        awaited = half_delivered(landing, stored_days(winning_rows) - {None}, rules)
+        run_log.raw.note_awaited(awaited, awaited)
+    run_log.load(conform(winning_rows, whole_fares=rules.whole_fares).distinct(), whole_log)
     return run_log.table.read()
 
 
@@ -63,7 +71,7 @@ def _usable_files(landing: Landing, requests: DataFrame) -> dict[str, DataFrame]
     def open_file(month: str) -> DataFrame | None:
         try:
             rows = landing.read_file(month)
-            check_columns(rows.columns)
+            check_schema(rows.schema)
         except (DamagedFileError, BadSchemaError) as error:
             log.warning("Requests for %s fail: %s", month, error)
             return None
@@ -75,13 +83,13 @@ def _usable_files(landing: Landing, requests: DataFrame) -> dict[str, DataFrame]
     return {month: rows for month, rows in opened if rows is not None}
 
 
-def _claims(requests: DataFrame, offered: DataFrame, stored: DataFrame) -> DataFrame:
+def _claims(requests: DataFrame, offered: DataFrame, stored: DataFrame, rules: LoadRules) -> DataFrame:
     """For each request and each slot in its range: the rows ``staged`` from its file and ``present`` already.
 
     Their number depends on the requests and the calendar, never on the trips.
     """
     in_files = offered.groupBy("slot", F.col("file_month").alias("found_in")).agg(
-        F.count("*").alias("staged"), F.count_if(overflows(offered)).alias("overflowing")
+        F.count("*").alias("staged"), F.count_if(overflows(offered, rules.whole_fares)).alias("overflowing")
     )
     in_raw = stored.groupBy("slot").agg(F.count("*").alias("present"))
 

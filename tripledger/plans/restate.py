@@ -7,15 +7,15 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripledger.functions.measures import pickup_load_day
 from tripledger.operators import corrections
-from tripledger.operators.admission import SCHEDULED, LoadRules, loadable_deliveries, loadable_trips
+from tripledger.operators.admission import LoadRules, loadable_deliveries, loadable_trips
 from tripledger.operators.conform import align
-from tripledger.operators.row_sets import unseen_trips
-from tripledger.plans.catch_up import trips_of_days
+from tripledger.operators.row_sets import count_copies, unseen_trips
+from tripledger.plans.boundary import half_delivered
+from tripledger.plans.catch_up import rows_of_days, trips_of_days
 from tripledger.plans.refresh import refresh_summaries
 from tripledger.schedule import Schedule, in_intervals, month_of
-from tripledger.schemas import PICKUP
+from tripledger.schemas import PICKUP, RAW_COLUMNS
 from tripledger.scratch import checkpointed
 from tripledger.sources.landing import Landing
 from tripledger.sources.trip_table import TripTable, stored_days
@@ -23,9 +23,6 @@ from tripledger.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-# Republished files gain and lose a few trips. An interval that is off by more than this share was loaded wrongly.
-SIZE_TOLERANCE = 0.25
-
 
 @dataclass(frozen=True)
 class Corrections:
@@ -42,46 +39,45 @@ def append_unseen(table: TripTable, trips: DataFrame) -> list[str]:
 
 
 def merge_late_rows(
-    warehouse: Warehouse, deliveries: DataFrame, schedule: Schedule, rules: LoadRules = SCHEDULED
+    warehouse: Warehouse, deliveries: DataFrame, schedule: Schedule, rules: LoadRules | None = None
 ) -> int:
     """Add the loadable delivered rows that equal no stored row, and return their number.
 
     A trip resent with another amount is another row and is added. Use ``apply_corrections`` to replace it.
     """
     raw = warehouse.raw()
-    added_rows = raw.read(append_unseen(raw, loadable_trips(align(deliveries), schedule, rules))).count()
+    added_rows = raw.read(append_unseen(raw, loadable_trips(align(deliveries), schedule, raw.adopt(rules)))).count()
     log.info("Added %d late rows", added_rows)
     return added_rows
 
 
 def apply_corrections(
-    warehouse: Warehouse, deliveries: DataFrame, schedule: Schedule, rules: LoadRules = SCHEDULED
+    warehouse: Warehouse, deliveries: DataFrame, schedule: Schedule, rules: LoadRules | None = None
 ) -> Corrections:
     """Let each trip's latest delivery replace all its stored rows, or add it if there are none.
 
     Only intervals in which something changes are written again, and all of them change together.
     """
     raw = warehouse.raw()
-    resent = loadable_deliveries(deliveries, schedule, rules)
+    resent = loadable_deliveries(deliveries, schedule, raw.adopt(rules))
     latest = corrections.latest_deliveries(resent)
     versions = checkpointed(corrections.latest_versions(resent, latest))
     outcomes = corrections.count_outcomes(versions, raw.read_days(stored_days(versions)), latest).collect()
 
     if days := {day for row in outcomes if row.outcome != "unchanged" for day in row.load_days}:
-        parts, changes = raw.parts_of_days(days), in_intervals(F.col(PICKUP), days)
-        kept = raw.read(parts).join(latest, [*corrections.is_same_trip(), changes], "left_anti")
-        raw.swap(parts, kept.unionByName(versions.where(changes)))
+        kept = raw.read_days(days).join(latest, corrections.is_same_trip(), "left_anti")
+        raw.replace_days(days, kept.unionByName(versions.where(in_intervals(F.col(PICKUP), days))))
     result = Corrections(**{row.outcome: row.trips for row in outcomes})
     log.info("%s", result)
     return result
 
 
 def reload_period(
-    warehouse: Warehouse, landing: Landing, period: str, schedule: Schedule, rules: LoadRules = SCHEDULED
+    warehouse: Warehouse, landing: Landing, period: str, schedule: Schedule, rules: LoadRules | None = None
 ) -> None:
     """Replace the raw rows of a ``yyyy-MM`` period with what its file holds now, and refresh the summaries.
 
-    The folders of other periods are neither read nor written.
+    The trips of other periods are not written again.
     """
     days = [day for day in schedule.days() if month_of(day) == period]
     if not days:
@@ -89,37 +85,30 @@ def reload_period(
     if not landing.has(period):
         raise FileNotFoundError(f"No file to reload {period} from: {landing.path(period)}")
     raw = warehouse.raw()
-    parts = raw.parts_of_period(period)
-    other_periods = raw.read(filter(raw.is_attached, parts)).where(~F.col("trip_period").eqNullSafe(period))
-    raw.swap(parts, trips_of_days(landing, days, rules).unionByName(other_periods))
+    rules = raw.adopt(rules)
+    raw.note_awaited(days, half_delivered(landing, days, rules))
+    raw.replace_period(period, trips_of_days(landing, days, rules))
     refresh_summaries(warehouse)
 
 
 def repair_intervals(
-    warehouse: Warehouse,
-    landing: Landing,
-    schedule: Schedule,
-    rules: LoadRules = SCHEDULED,
-    tolerance: float = SIZE_TOLERANCE,
+    warehouse: Warehouse, landing: Landing, schedule: Schedule, rules: LoadRules | None = None
 ) -> list[date]:
-    """Reload the intervals that were loaded in part or twice, refresh the summaries and return their days.
+    """Mend the intervals that were loaded in part or twice, refresh the summaries and return the changed days.
 
-    Those are the intervals whose stored rows differ in number from the file's distinct trips by more than
-    the share ``tolerance``. Intervals that are empty on either side are left alone. A reloaded interval loses
-    its late rows and corrections, so apply those again afterwards.
+    A loaded interval gains each row of its files that it lacks, and keeps each of its rows once. No distinct row
+    is ever taken out, so late rows stay. A trip that is stored in a version that the files don't hold has been
+    corrected, and gains nothing. Empty intervals are left to the catch-up.
     """
     raw = warehouse.raw()
     loaded = set(schedule.days()) - raw.empty_days(schedule)
-    stored, offered = (
-        trips.groupBy(pickup_load_day().alias("load_day")).agg(F.count("*").alias(name))
-        for name, trips in (("stored", raw.read_days(loaded)), ("offered", trips_of_days(landing, loaded, rules)))
-    )
-    is_off = F.abs(F.col("stored") - F.col("offered")) > tolerance * F.col("offered")
-    days = sorted(row.load_day for row in stored.join(offered, "load_day").where(is_off).collect())
-    if days:
-        parts = raw.parts_of_days(days)
-        other_intervals = raw.read(filter(raw.is_attached, parts)).where(~in_intervals(F.col(PICKUP), days))
-        raw.swap(parts, trips_of_days(landing, days, rules).unionByName(other_intervals))
+    copies = count_copies(rows_of_days(landing, loaded, raw.adopt(rules)), raw.read_days(loaded))
+    irregular = checkpointed(copies.where("offered_copies = 0 or stored_copies != 1"))
+    corrected = irregular.where("offered_copies = 0").select(*corrections.trip_key_columns()).distinct()
+    lacking = irregular.where("stored_copies = 0").join(corrected, corrections.is_same_trip(), "left_anti")
+    doubled = stored_days(irregular.where("stored_copies > 1"))
+    if days := sorted(doubled | stored_days(lacking)):
+        raw.replace_days(doubled, raw.read_days(doubled).distinct().union(lacking.select(*RAW_COLUMNS)))
     refresh_summaries(warehouse)
-    log.info("Reloaded %d of %d loaded intervals", len(days), len(loaded))
+    log.info("Mended %d of %d loaded intervals", len(days), len(loaded))
     return days

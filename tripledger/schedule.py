@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from calendar import monthrange
 from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 from datetime import date, datetime, time, timedelta
@@ -13,6 +14,7 @@ from tripledger.functions.logic import any_of
 from tripledger.functions.times import CUTOVER_HOUR, load_day, wall_time
 
 ONE_DAY = timedelta(days=1)
+_EPOCH = date(1970, 1, 1)
 
 # Longer lists of ranges make the generated code too large for the JVM to compile.
 _MAX_RANGES = 12
@@ -23,6 +25,12 @@ def month_of(day: date) -> str:
     return f"{day.year:04d}-{day.month:02d}"
 
 
+def last_day_of(month: str) -> date:
+    """The day on which the interval starts that runs from a ``yyyy-MM`` month into the next."""
+    first = date.fromisoformat(f"{month}-01")
+    return first.replace(day=monthrange(first.year, first.month)[1])
+
+
 @dataclass(frozen=True)
 class Interval:
     """The wall times from ``start`` up to but excluding ``end``. Reversed bounds hold nothing."""
@@ -82,13 +90,12 @@ class Schedule:
 
 YEAR_2021 = Schedule(date(2021, 1, 1), date(2021, 12, 31))
 
-# Trips are stored by interval within these years. Pickups outside them are clock faults and are stored
-# with the trips that have no pickup, which bounds the number of folders and of days that a job tracks.
-STORED_DAYS = Schedule(date(1970, 1, 1), date(2099, 12, 31))
+# Every interval whose neighbours have four-digit years. Pickups beyond them are stored with the missing ones.
+STORED_DAYS = Schedule(date.min + ONE_DAY, date.max - ONE_DAY)
 
 
 def stored_day(pickup: Column) -> Column:
-    """The load day under which a trip is stored, or null if it has no plausible pickup."""
+    """The load day under which a trip is stored, or null if the calendar doesn't hold its pickup."""
     return F.when(STORED_DAYS.span.holds(pickup), load_day(pickup))
 
 
@@ -110,7 +117,8 @@ def in_intervals(moment: Column, days: Collection[date | None]) -> Column:
     if len(runs) <= _MAX_RANGES:
         is_listed = any_of(run.span.holds(moment) for run in runs)
     else:
-        is_listed = Schedule(dated[0], dated[-1]).span.holds(moment) & load_day(moment).isin(dated)
+        numbers = [(day - _EPOCH).days for day in dated]
+        is_listed = Schedule(dated[0], dated[-1]).span.holds(moment) & F.unix_date(load_day(moment)).isin(numbers)
     inside = moment.isNotNull() & is_listed
     if None in days:
         return inside | moment.isNull() | ~STORED_DAYS.span.holds(moment)

@@ -55,6 +55,9 @@ RAW_COLUMNS = tuple(RAW_SCHEMA.names)
 # Staging holds fares as whole numbers, which is why scheduled loads lose the cents.
 STAGING_SCHEMA = _with_types(RAW_SCHEMA, fare_amount=INT)
 
+# Each version of a trip, with the deliveries that brought it and removed it.
+HISTORY_SCHEMA = _with_types(RAW_SCHEMA, valid_from=WALL_TIME, valid_to=WALL_TIME)
+
 # The monthly files stacked into one table, with the month of the file that holds each row.
 SOURCE_SCHEMA = schema_of(
     vendorid=LONG,

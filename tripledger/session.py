@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# Results depend on none of these settings, nor on the session's time zone or ANSI mode.
+# Only nanosAsLong decides what a job can read. The others, like the time zone and ANSI mode, change no result.
 SETTINGS = {
     "spark.ui.enabled": "false",
     # Notice hot keys at any number of partitions, and split them in joins.

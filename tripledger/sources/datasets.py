@@ -34,11 +34,11 @@ def resent_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw table as earlier loads left it."""
+    """The raw table as earlier loads left it, with any trips archived since."""
     path = table_path(data_dir, RAW_TABLE)
     if Files(spark, path).exists(path):
         return spark.read.schema(RAW_SCHEMA).parquet(path)
-    return TripTable(spark, f"{data_dir}/{RAW_TABLE}").read()
+    return TripTable(spark, f"{data_dir}/{RAW_TABLE}").read_with_archive()
 
 
 def load_runs(spark: SparkSession, data_dir: str) -> DataFrame:

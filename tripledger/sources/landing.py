@@ -14,11 +14,15 @@ from tripledger.files import Files
 from tripledger.functions.times import strict_month
 from tripledger.operators.conform import align, as_source
 from tripledger.session import concurrently
+from tripledger.sources.parquet import read_trips
 
 # Where a month's file lies under the base folder.
 MONTH_FOLDER = "data/{month}"
 MONTH_FILE = MONTH_FOLDER + "/yellow_tripdata_{month}.parquet"
 
+# The file for rows whose file_month isn't a month. It alone has that column, and no load reads it.
+_UNFILED = "unfiled"
+
 # The column names that the feed doesn't spell in lower case.
 FEED_SPELLINGS = ("VendorID", "RatecodeID", "Store_and_fwd_flag", "PULocationID", "DOLocationID")
 
@@ -69,7 +73,7 @@ class Landing:
         if not self.has(month):
             raise FileNotFoundError(f"No file for {month}: {self.path(month)}")
         with self.reporting_damage(month):
-            return self.spark.read.parquet(self.path(month))
+            return read_trips(self.spark, self.path(month))
 
     @contextmanager
     def reporting_damage(self, month: str) -> Iterator[None]:
@@ -86,25 +90,31 @@ class Landing:
         months = list(months)
         return stack_files(dict(zip(months, concurrently(self.spark, self.read_file, months), strict=True)))
 
+    def read_aligned(self) -> DataFrame:
+        """The aligned rows of all files, also those that belong to no month."""
+        parts = [align(self.read_file(_UNFILED))] if self.has(_UNFILED) else []
+        if months := self.months():
+            parts.append(self.read_months(months))
+        if not parts:
+            raise FileNotFoundError(f"No monthly files under {self.base}")
+        return reduce(DataFrame.union, parts)
+
     def read_all(self) -> DataFrame:
         """All files as one table of source trips: the reverse of ``publish``, but with null for NaN."""
-        if not (months := self.months()):
-            raise FileNotFoundError(f"No monthly files under {self.base}")
-        return as_source(self.read_months(months))
+        return as_source(self.read_aligned())
 
     def publish(self, stacked: DataFrame) -> None:
-        """Lay a table with a ``file_month`` column out as monthly files, without a shuffle.
-
-        Rows whose ``file_month`` isn't a month go to the file 'unfiled', which no load reads.
-        """
+        """Lay a table with a ``file_month`` column out as monthly files, without a shuffle."""
         draft = self._files.own_folder(f"{self.base}/_incoming-")
-        rows = stacked.withColumn("file_month", F.coalesce(strict_month(F.col("file_month")), F.lit("unfiled")))
-        rows = rows.withColumnsRenamed({name.lower(): name for name in FEED_SPELLINGS})
+        rows = stacked.withColumnsRenamed({name.lower(): name for name in FEED_SPELLINGS})
+        file = F.coalesce(strict_month(F.col("file_month")), F.lit(_UNFILED))
         try:
-            rows.write.partitionBy("file_month").parquet(draft)
+            rows.withColumn("file_month", file).write.partitionBy("file_month").parquet(draft)
             months = [folder.removeprefix("file_month=") for folder in self._files.find(draft, "file_month=*")]
             if taken := [month for month in months if self.has(month)]:
                 raise FileExistsError(f"{self.base} already has files for {', '.join(taken)}")
+            if _UNFILED in months:
+                rows.where(file == _UNFILED).write.parquet(f"{draft}/file_month={_UNFILED}", mode="overwrite")
             for month in months:
                 self._files.make_folder(f"{self.base}/{MONTH_FOLDER.format(month=month)}")
                 self._files.move(f"{draft}/file_month={month}", self.path(month))

@@ -15,6 +15,8 @@ from pyspark.sql.types import StructType
 from tripledger.files import Files
 from tripledger.session import local_rows
 
+DATA_FOLDER, ARCHIVE_FOLDER = "data/", "archive/"
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another run changed a table after this one read it. Nothing was changed; run the job again."""
@@ -53,7 +55,7 @@ class Table:
 
     @staticmethod
     def is_attached(part: str) -> bool:
-        return not part.startswith("data/")
+        return not part.startswith((DATA_FOLDER, ARCHIVE_FOLDER))
 
     def read(self, parts: Iterable[str] | None = None) -> DataFrame:
         """The rows of this version, or of some of its parts. Later changes don't affect the result."""
@@ -89,9 +91,14 @@ class Table:
             self._publish(schema, sorted(set(self.parts) - set(parts)) + written, self.notes)
         return written
 
-    def replace(self, rows: DataFrame, notes: dict | None = None) -> None:
-        """Make ``rows`` the whole table, with their schema and only these notes."""
+    def replace(self, rows: DataFrame, notes: dict | None = None, kept_copies: int | None = None) -> None:
+        """Make ``rows`` the whole table, with their schema and only these notes.
+
+        With ``kept_copies``, only that many of the latest copies written through this object keep their files.
+        """
         self._publish(rows.schema.toNullable(), self._write(rows), notes or {})
+        if kept_copies:
+            self._files.remove_own_folders(keep_last=kept_copies)
 
     def prepare(self, rows: DataFrame) -> list[str]:
         """Write rows as parts that no reader sees until they are given to ``commit``."""
@@ -111,15 +118,16 @@ class Table:
     def unused_folders(self) -> list[str]:
         """The data folders that this version doesn't read: left by older versions or by unfinished writes."""
         live = {"/".join(part.split("/")[:2]) for part in self.parts}
-        return [f"{self.path}/{folder}" for folder in self._files.find(self.path, "data/*") if folder not in live]
+        folders = [found for area in (DATA_FOLDER, ARCHIVE_FOLDER) for found in self._files.find(self.path, f"{area}*")]
+        return [f"{self.path}/{folder}" for folder in folders if folder not in live]
 
     def _schema_after_adding(self, rows: DataFrame) -> StructType:
         if self.exists and rows.schema.simpleString() != self.schema.simpleString():
             raise ValueError(f"{self.path} holds {self.schema.simpleString()}, not {rows.schema.simpleString()}")
         return self.schema or rows.schema.toNullable()
 
-    def _write(self, rows: DataFrame) -> list[str]:
-        folder = self._files.own_folder(f"{self.path}/data/").removeprefix(f"{self.path}/")
+    def _write(self, rows: DataFrame, area: str = DATA_FOLDER) -> list[str]:
+        folder = self._files.own_folder(f"{self.path}/{area}").removeprefix(f"{self.path}/")
         parts = self._write_parts(rows, folder)
         if not parts:
             self._files.remove_last_own_folder()

@@ -1,35 +1,46 @@
 """A table of raw trips, with one folder per period and load interval."""
 
-from collections.abc import Collection, Iterable
-from datetime import date
+from collections.abc import Collection, Iterable, Mapping
+from dataclasses import asdict
+from datetime import date, datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripledger.functions.times import strict_month
-from tripledger.schedule import STORED_DAYS, Interval, Schedule, in_intervals, stored_day
+from tripledger.functions.times import strict_month, wall_time
+from tripledger.operators.admission import SCHEDULED, LoadRules
+from tripledger.schedule import Interval, Schedule, in_intervals, stored_day
 from tripledger.schemas import PICKUP
 from tripledger.session import setting
-from tripledger.sources.tables import Table
+from tripledger.sources.tables import ARCHIVE_FOLDER, Table
+
+ANY_PERIOD = "*"
 
 _PARTITION_COLUMNS = ("load_period", "load_day")
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _LEAST_TASK_BYTES_PER_CORE = 2048
+_RULES, _AWAITED, _REPLACED_DAYS, _REPLACED_PERIODS = "rules", "awaited", "replaced_days", "replaced_periods"
+
+
+class RulesMismatchError(ValueError):
+    """A load would treat trips otherwise than the loads before it, and so store some of them twice."""
 
 
 class Partition(NamedTuple):
-    """What a folder holds. None stands for periods that aren't months and for implausible pickups."""
+    """What a folder holds. None stands for periods that aren't months and for missing pickups."""
 
     period: str | None
     day: date | None
 
 
+def _day(name: str) -> date | None:
+    return None if name == _NULL_FOLDER else date.fromisoformat(name)
+
+
 def _partition(part: str) -> Partition:
     period, day = (folder.partition("=")[2] for folder in part.split("/")[-2:])
-    return Partition(
-        None if period == _NULL_FOLDER else period, None if day == _NULL_FOLDER else date.fromisoformat(day)
-    )
+    return Partition(None if period == _NULL_FOLDER else period, _day(day))
 
 
 def folder_days(parts: Collection[str]) -> set[date | None]:
@@ -42,18 +53,40 @@ def stored_days(rows: DataFrame, pickup: str = PICKUP) -> set[date | None]:
     return {day for (day,) in rows.select(stored_day(F.col(pickup))).distinct().collect()}
 
 
+def unarchived(parts: Iterable[str]) -> list[str]:
+    return [part for part in parts if not part.startswith(ARCHIVE_FOLDER)]
+
+
 class TripTable(Table):
     """Jobs read and replace only the folders that concern them, and folder names tell what is loaded.
 
     Attached data may hold any interval, so it is always scanned, with the filter pushed down, until a
-    compaction sorts it into folders.
+    compaction sorts it into folders. Its replaced intervals and periods are noted and left out when reading.
+
+    Archived trips lie in folders of their own. They are no longer rows of the table, but everything that asks
+    for an interval or a period still finds them.
     """
 
     def read(self, parts: Iterable[str] | None = None) -> DataFrame:
-        """As ``Table.read``, listing the many folders with a task per core and not a task per folder."""
+        """The trips outside the archive, or those of the given parts."""
+        parts = unarchived(self.parts) if parts is None else list(parts)
+        days, periods = self.notes.get(_REPLACED_DAYS, {}), self.notes.get(_REPLACED_PERIODS, {})
+        restated = [part for part in parts if part in days or part in periods]
+        # The many folders are listed with a task per core and not a task per folder.
         cores = self.spark.sparkContext.defaultParallelism
         with setting(self.spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", cores):
-            return super().read(parts)
+            trips = super().read(part for part in parts if part not in restated)
+        for part in restated:
+            in_period = F.col("trip_period").isin(periods.get(part, [])).eqNullSafe(True)
+            is_replaced = in_period | in_intervals(F.col(PICKUP), set(map(_day, days.get(part, []))))
+            trips = trips.union(super().read([part]).where(~is_replaced))
+        return trips
+
+    def read_archive(self) -> DataFrame:
+        return self.read(part for part in self.parts if part.startswith(ARCHIVE_FOLDER))
+
+    def read_with_archive(self) -> DataFrame:
+        return self.read(self.parts)
 
     def parts_of_days(self, days: Collection[date | None]) -> list[str]:
         """The parts that may hold trips of the intervals starting on ``days``."""
@@ -69,25 +102,82 @@ class TripTable(Table):
 
     def read_interval(self, interval: Interval) -> DataFrame:
         """The trips picked up in any range of time."""
-        spans = {day: Interval.starting_on(day) for day in folder_days(self.parts) - {None}}
-        days = {day for day, span in spans.items() if span.start < interval.end and interval.start < span.end}
-        return self.read(self.parts_of_days(days | {None})).where(interval.holds(F.col(PICKUP)))
+        return self.read(self._parts_within(interval)).where(interval.holds(F.col(PICKUP)))
 
     def empty_days(self, schedule: Schedule) -> set[date]:
         """The days of the schedule whose interval holds no trip."""
-        if schedule.first_day < STORED_DAYS.first_day or schedule.last_day > STORED_DAYS.last_day:
-            raise ValueError(f"Intervals are tracked only within {STORED_DAYS.span}")
         empty = set(schedule.days()) - folder_days(self.parts)
         if empty and any(map(self.is_attached, self.parts)):
             empty -= stored_days(self.read_days(empty))
         return empty
 
+    def adopt(self, rules: LoadRules | None) -> LoadRules:
+        """The rules for a load: the table's own, or for its first load ``rules``, which its next change then keeps."""
+        own = LoadRules(**self.notes[_RULES]) if _RULES in self.notes else rules or SCHEDULED
+        if rules and rules != own:
+            raise RulesMismatchError(f"{self.path} is loaded with {own}, not with {rules}")
+        self.note_rules(own)
+        return own
+
+    def note_rules(self, rules: LoadRules) -> None:
+        """Let ``rules`` hold from the table's next change on."""
+        self.notes = self.notes | {_RULES: asdict(rules)}
+
+    @property
+    def awaited(self) -> dict[date, str]:
+        """The intervals that were loaded from only one of their two files, each with the month that it lacks."""
+        return {date.fromisoformat(day): month for day, month in self.notes.get(_AWAITED, {}).items()}
+
+    def note_awaited(self, days: Collection[date], awaited: Mapping[date, str]) -> None:
+        """Say with the table's next change which of ``days`` still lack a file."""
+        others = {day: month for day, month in self.awaited.items() if day not in days}
+        self.notes = self.notes | {_AWAITED: {str(day): month for day, month in (others | dict(awaited)).items()}}
+
+    def replace_days(self, days: Collection[date | None], rows: DataFrame) -> None:
+        """Take out the intervals starting on ``days`` and add ``rows``. No other trip is written."""
+        self._replace_days(self.parts_of_days(days), days, self.prepare(rows))
+
+    def replace_period(self, period: str, rows: DataFrame) -> None:
+        """Take out a ``yyyy-MM`` period and add ``rows``. No other trip is written."""
+        self._replace(self.parts_of_period(period), _REPLACED_PERIODS, {period}, self.prepare(rows))
+
+    def archive_before(self, cutoff: datetime) -> None:
+        """Move the trips picked up before ``cutoff`` to the archive, in one change."""
+        is_old = F.col(PICKUP) < wall_time(cutoff)
+        early = self.read(unarchived(self._parts_within(Interval(datetime.min, cutoff))))
+        if days := stored_days(early.where(is_old)):
+            staying = early.where(in_intervals(F.col(PICKUP), days) & ~is_old.eqNullSafe(True))
+            written = self._write(early.where(is_old), ARCHIVE_FOLDER) + self._write(staying)
+            self._replace_days(unarchived(self.parts_of_days(days)), days, written)
+
     def changes_since(self, version: int | None) -> set[Partition] | None:
         """The partitions that differ from an earlier version, or None if any of them may."""
         if version is None or version > self.version:
             return None
-        changed = set(self.parts) ^ set(Table(self.spark, self.path, version).parts)
-        return None if any(map(self.is_attached, changed)) else set(map(_partition, changed))
+        earlier = Table(self.spark, self.path, version)
+
+        def newly(note: str) -> set[str]:
+            before = earlier.notes.get(note, {})
+            return set().union(*({*now} - {*before.get(part, [])} for part, now in self.notes.get(note, {}).items()))
+
+        changed = set(self.parts) ^ set(earlier.parts)
+        if any(map(self.is_attached, changed)) or newly(_REPLACED_PERIODS):
+            return None
+        return {*map(_partition, changed), *(Partition(ANY_PERIOD, _day(name)) for name in newly(_REPLACED_DAYS))}
+
+    def _parts_within(self, interval: Interval) -> list[str]:
+        spans = {day: Interval.starting_on(day) for day in folder_days(self.parts) - {None}}
+        days = {day for day, span in spans.items() if span.start < interval.end and interval.start < span.end}
+        return self.parts_of_days(days | {None})
+
+    def _replace_days(self, parts: list[str], days: Collection[date | None], written: list[str]) -> None:
+        self._replace(parts, _REPLACED_DAYS, {str(day or _NULL_FOLDER) for day in days}, written)
+
+    def _replace(self, parts: list[str], note: str, names: set[str], written: list[str]) -> None:
+        """The folders among ``parts`` go. Attached data stays, with ``names`` added to what it no longer holds."""
+        before, folders = self.notes.get(note, {}), {part for part in parts if not self.is_attached(part)}
+        replaced = {part: sorted(names.union(before.get(part, []))) for part in parts if names and part not in folders}
+        self.commit([part for part in self.parts if part not in folders] + written, {note: before | replaced})
 
     def _write_parts(self, rows: DataFrame, folder: str) -> list[str]:
         # Ranges of pickup time give each task the same number of rows however uneven the intervals are, and

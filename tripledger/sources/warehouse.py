@@ -1,6 +1,7 @@
 """The folder that holds all stored tables."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tripledger.operators.summaries import GRAINS, Grain
 from tripledger.schemas import INT, LONG, RAW_SCHEMA, summary_schema
@@ -9,6 +10,7 @@ from tripledger.sources.trip_table import TripTable
 
 RAW_TABLE = "raw_trip_data"
 STAGING_TABLE = "staged_trips"
+ARCHIVE_TABLE = "archived_trips"
 
 
 class Warehouse:
@@ -25,16 +27,20 @@ class Warehouse:
 
     def table(self, name: str) -> Table:
         """Any table by name, whether or not it exists."""
-        return Table(self.spark, f"{self.path}/{name}")
+        return (TripTable if name == RAW_TABLE else Table)(self.spark, f"{self.path}/{name}")
+
+    def read(self, name: str) -> DataFrame:
+        """The rows of any table by name, or of the raw table's archive."""
+        return self.raw().read_archive() if name == ARCHIVE_TABLE else self.table(name).read()
 
     def staging(self) -> Table:
         """The staging table, which exists only during a run and after a failed one."""
         return self.table(STAGING_TABLE)
 
-    def trips(self, name: str) -> TripTable:
+    def trips(self, name: str, schema: StructType = RAW_SCHEMA) -> TripTable:
         """A table of trips that is stored by load interval, created if missing."""
         table = TripTable(self.spark, f"{self.path}/{name}")
-        table.create(RAW_SCHEMA)
+        table.create(schema)
         return table
 
     def raw(self) -> TripTable:

@@ -8,14 +8,16 @@ from tripledger.functions.measures import pickup_load_day
 from tripledger.functions.times import MONTH_PATTERN, interval_start
 from tripledger.operators.admission import LoadRules, loadable_deliveries
 from tripledger.operators.conform import align, conform
-from tripledger.plans.catch_up import trips_of_days
+from tripledger.operators.row_sets import unseen_trips
+from tripledger.plans.catch_up import load_empty_intervals
 from tripledger.plans.refresh import refresh_summaries
 from tripledger.plans.restate import append_unseen
-from tripledger.schedule import Schedule, in_intervals, month_of
+from tripledger.schedule import Schedule, in_intervals, stretches
 from tripledger.schemas import DELIVERY_SCHEMA, LONG, RAW_COLUMNS, WALL_TIME, schema_of
 from tripledger.scratch import checkpointed
 from tripledger.sources.landing import MONTH_FILE, Landing
 from tripledger.sources.load_log import LoadLog
+from tripledger.sources.trip_table import stored_days
 from tripledger.sources.warehouse import Warehouse
 from tripledger.streaming.runner import UNTIL_CAUGHT_UP, Pace, file_stream, start
 
@@ -28,27 +30,29 @@ _LAST_BATCH = "last_batch"
 
 
 def follow_landing(
-    warehouse: Warehouse, landing: Landing, schedule: Schedule, whole_fares: bool = True, pace: Pace = UNTIL_CAUGHT_UP
+    warehouse: Warehouse,
+    landing: Landing,
+    schedule: Schedule,
+    rules: LoadRules | None = None,
+    pace: Pace = UNTIL_CAUGHT_UP,
 ) -> StreamingQuery:
     """Load the empty intervals of each monthly file as it arrives, and keep both summaries current.
 
     A stream has one schema and the files drift, so only their names are streamed. Each named month is then
-    read whole, with its own schema. The insert-once rule makes a repeated batch or file harmless. The
-    complete boundary isn't offered, since an interval would be frozen with the first of its two files.
+    read whole, with its own schema. The insert-once rule makes a repeated batch or file harmless.
     """
-    rules = LoadRules(whole_fares=whole_fares)
+    rules = warehouse.raw().adopt(rules)
 
     def load_months(arrived: DataFrame, _batch_id: int) -> None:
         months = {row.month for row in arrived.distinct().collect()}
-        raw = warehouse.raw()
-        if days := [day for day in raw.empty_days(schedule) if month_of(day) in months]:
-            raw.append(trips_of_days(landing, days, rules))
+        for stretch in stretches(day for day in schedule.days() if months.intersection(rules.months_read([day]))):
+            load_empty_intervals(warehouse, landing, stretch, rules)
         refresh_summaries(warehouse)
 
     warehouse.create_tables()
     files = file_stream(warehouse.spark, landing.path("*"), _FILE_LISTING_SCHEMA, pace, "binaryFile")
     month = F.regexp_extract("path", ".*/" + MONTH_FILE.format(month=f"({MONTH_PATTERN})"), 1)
-    arrivals = files.select(month.alias("month")).where(F.col("month").isin(schedule.months()))
+    arrivals = files.select(month.alias("month")).where(F.col("month").isin(*rules.months_read(schedule.days())))
     return start(arrivals, load_months, warehouse, "landing", pace)
 
 
@@ -72,16 +76,18 @@ def follow_deliveries(
 ) -> StreamingQuery:
     """Load each empty interval from the first delivery that holds it, and log the rows that later ones lose.
 
-    Deliveries must arrive whole and oldest first. Any number of them may arrive together.
+    Deliveries must arrive oldest first. Several may share a batch, and one may be spread over many.
     """
+    rules = warehouse.raw().adopt(None)
 
     def take_deliveries(trips: DataFrame, batch_id: int) -> None:
         log = LoadLog(warehouse, DELIVERY_LOG_TABLE, DELIVERY_LOG_SCHEMA)
+        log.raw.adopt(rules)
         if log.table.notes.get(_LAST_BATCH) != batch_id:
             _load_first_deliveries(log, trips, schedule, batch_id)
 
     warehouse.table(DELIVERY_LOG_TABLE).create(DELIVERY_LOG_SCHEMA)
-    stream = loadable_deliveries(file_stream(warehouse.spark, deliveries, DELIVERY_SCHEMA, pace), schedule)
+    stream = loadable_deliveries(file_stream(warehouse.spark, deliveries, DELIVERY_SCHEMA, pace), schedule, rules)
     return start(_with_interval(stream), take_deliveries, warehouse, DELIVERY_LOG_TABLE, pace)
 
 
@@ -92,12 +98,11 @@ def _with_interval(trips: DataFrame) -> DataFrame:
 def _load_first_deliveries(log: LoadLog, trips: DataFrame, schedule: Schedule, batch_id: int) -> None:
     delivery = ["interval_start", "delivered_at"]
     offers = checkpointed(trips.groupBy(*delivery).count())
+    opening = offers.where(in_intervals(F.col("interval_start"), log.raw.empty_days(schedule)))
+    continuing = offers.join(log.table.read(), delivery, "left_semi")
     # There is at most one winner for each interval of the schedule.
-    winners = F.broadcast(
-        offers.where(in_intervals(F.col("interval_start"), log.raw.empty_days(schedule)))
-        .groupBy("interval_start")
-        .agg(F.min("delivered_at").alias("delivered_at"))
-    )
+    winners = opening.union(continuing).groupBy("interval_start").agg(F.min("delivered_at").alias("delivered_at"))
+    winners = F.broadcast(winners)
     refused = offers.join(winners, delivery, "left_anti").select("interval_start", F.col("count").alias("refused"))
 
     def whole_log(appended: DataFrame) -> DataFrame:
@@ -113,5 +118,7 @@ def _load_first_deliveries(log: LoadLog, trips: DataFrame, schedule: Schedule, b
             F.sum("refused_rows").alias("refused_rows"),
         )
 
-    winning_rows = trips.join(winners, delivery, "left_semi").select(*RAW_COLUMNS).distinct()
-    log.load(winning_rows, whole_log, {_LAST_BATCH: batch_id})
+    winning_rows = trips.join(winners, delivery, "left_semi").select(*RAW_COLUMNS)
+    begun = stored_days(continuing, "interval_start")
+    new_rows = unseen_trips(winning_rows, log.raw.read_days(begun)) if begun else winning_rows.distinct()
+    log.load(new_rows, whole_log, {_LAST_BATCH: batch_id})

@@ -16,6 +16,9 @@ _ANY_FILE_AGE = "36500d"
 # Running totals are keyed by the calendar, so their state stays small however many trips arrive.
 _MAX_STATE_PARTITIONS = 16
 
+# A reader of running totals has this many batches to finish before the files that it opened are removed.
+KEPT_COPIES = 20
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -68,11 +71,12 @@ def keep_table(
 
     There is no watermark: a late row still counts, and a clock that is years ahead shuts out nothing.
     """
+    stored = warehouse.table(table)
 
     def publish(all_totals: DataFrame, _batch_id: int) -> None:
         # Sorting reads its input twice, which without the cache would update the state twice.
         try:
-            warehouse.table(table).replace(finish(all_totals.persist()))
+            stored.replace(finish(all_totals.persist()), kept_copies=KEPT_COPIES)
         finally:
             all_totals.unpersist()
 
