@@ -9,14 +9,16 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.rows import at, feed_row, land, raw_row
+from tests.compare import assert_same_rows
+from tests.rows import at, feed_row, frame, land, raw_row, resent_row
 from tripledger import catalog
+from tripledger.audits import deliveries
 from tripledger.functions.times import seconds, wall_time
-from tripledger.operators import joins
+from tripledger.operators import joins, row_sets
 from tripledger.operators.summaries import DAILY, summarize
 from tripledger.plans.catch_up import trips_of_days
 from tripledger.schedule import YEAR_2021
-from tripledger.schemas import DROPOFF, PICKUP, RAW_SCHEMA
+from tripledger.schemas import DELIVERY_SCHEMA, DROPOFF, PICKUP, RAW_SCHEMA
 from tripledger.session import setting
 from tripledger.sources.datasets import raw_trips
 
@@ -86,3 +88,23 @@ def test_a_lookup_is_broadcast_only_if_its_bytes_fit(spark, plan_of, monkeypatch
 
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 1000)
     assert is_broadcast(10) and not is_broadcast(100)
+
+
+@pytest.mark.parametrize("audit", ["delivery_fates", "restated_dates", "correction_changes"])
+def test_delivery_audits_scan_only_the_delivered_days_of_the_raw_table(spark, awkward_data, plan_of, audit):
+    resent = frame(spark, [resent_row("2021-05-01", "2021-03-07 02:30")], DELIVERY_SCHEMA)
+    raw = raw_trips(spark, awkward_data)
+    with setting(spark, "spark.sql.maxMetadataStringLength", 1000):
+        plan = plan_of(getattr(deliveries, audit)(raw=raw, resent=resent, schedule=YEAR_2021))
+    scans = re.findall(r"raw_trip_data.parquet\]\n(.*)", plan)
+    bounds = rf"GreaterThanOrEqual\({PICKUP},2021-03-06T23:00\), LessThan\({PICKUP},2021-03-0[78]T23:00\)"
+    assert scans and all(re.search(bounds, pushed) for pushed in scans)
+
+
+@pytest.mark.parametrize(("words", "most_passed"), [(row_sets.FILTER_WORDS, 100), (1, 1000)], ids=["roomy", "full"])
+def test_the_filter_of_offered_trips_loses_no_match_however_full_it_is(spark, monkeypatch, words, most_passed):
+    monkeypatch.setattr(row_sets, "FILTER_WORDS", words)
+    trips = [raw_row(minutes=minutes) for minutes in range(1050)]
+    stored, offered = frame(spark, trips[:1000]), frame(spark, trips[900:])
+    assert 100 <= row_sets.possible_matches(offered, stored).count() <= most_passed
+    assert_same_rows(row_sets.unseen_trips(offered, stored), frame(spark, trips[1000:]))

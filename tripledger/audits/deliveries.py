@@ -9,8 +9,14 @@ from tripledger.operators import corrections
 from tripledger.operators.admission import is_loadable, loadable_deliveries, loadable_trips
 from tripledger.operators.conform import align
 from tripledger.operators.row_sets import count_copies, possible_matches, unseen_trips
-from tripledger.schedule import Schedule
+from tripledger.schedule import ONE_DAY, Schedule, in_intervals
 from tripledger.schemas import PICKUP, RAW_COLUMNS, RAW_SCHEMA
+from tripledger.sources.trip_table import stored_days
+
+
+def _in_intervals_of(raw: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Only the raw trips that share an interval with a delivered one, by bounds that the scan pushes down."""
+    return raw.where(in_intervals(F.col(PICKUP), stored_days(delivered)))
 
 
 def delivery_fates(resent: DataFrame, raw: DataFrame, schedule: Schedule) -> DataFrame:
@@ -18,6 +24,7 @@ def delivery_fates(resent: DataFrame, raw: DataFrame, schedule: Schedule) -> Dat
     delivery = ["file_month", "delivered_at"]
     aligned = align(resent, keep=delivery)
     trips = loadable_trips(aligned, schedule, keep=delivery)
+    raw = _in_intervals_of(raw, trips)
 
     # Stored rows take part as a delivery without a month.
     both = trips.unionByName(possible_matches(trips, raw), allowMissingColumns=True)
@@ -43,7 +50,11 @@ def delivery_fates(resent: DataFrame, raw: DataFrame, schedule: Schedule) -> Dat
 
 def restated_dates(raw: DataFrame, resent: DataFrame, schedule: Schedule) -> DataFrame:
     """The dates of the daily summary that a merge of late rows would change, before and after."""
-    late = unseen_trips(loadable_trips(align(resent), schedule), raw)
+    delivered = loadable_trips(align(resent), schedule)
+    # The schedule bounds the dates, and two intervals feed each.
+    touched = {day for (day,) in delivered.select(pickup_date()).distinct().collect()}
+    raw = raw.where(in_intervals(F.col(PICKUP), touched | {day - ONE_DAY for day in touched}))
+    late = unseen_trips(delivered, raw)
     trips = raw.withColumn("is_stored", F.lit(True)).unionByName(late.withColumn("is_stored", F.lit(False)))
     payments = trips.groupBy(pickup_date().alias("date"), "payment_type").agg(
         F.count_if("is_stored").alias("trips_before"),
@@ -90,7 +101,7 @@ def correction_changes(raw: DataFrame, resent: DataFrame, schedule: Schedule) ->
     """
     delivered = loadable_deliveries(resent, schedule)
     latest = corrections.latest_deliveries(delivered)
-    stored = raw.join(latest, corrections.is_same_trip(), "left_semi")
+    stored = _in_intervals_of(raw, delivered).join(latest, corrections.is_same_trip(), "left_semi")
     rows = count_copies(corrections.latest_versions(delivered, latest), stored)
 
     def only_row(copies: str) -> Column:

@@ -1,11 +1,15 @@
 """Comparing sets of keyless trips by all their columns, with null equal to null."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripledger.operators.joins import fits_broadcast
 from tripledger.schemas import DROPOFF, PICKUP, RAW_COLUMNS
 
+# Against ten million offered trips, about one in twenty other trips passes.
+FILTER_WORDS = 2**20
+
 
 def count_copies(offered: DataFrame, stored: DataFrame) -> DataFrame:
     """Every distinct trip of either side, with its ``offered_copies`` and ``stored_copies``.
@@ -31,13 +35,17 @@ def count_copies(offered: DataFrame, stored: DataFrame) -> DataFrame:
 def possible_matches(offered: DataFrame, stored: DataFrame) -> DataFrame:
     """Stored trips, among them all that equal an offered one.
 
-    If the offer is small, a broadcast of its trip times keeps nearly all others out of the next shuffle.
+    A Bloom filter of the offered trip times keeps most others out of the next shuffle. It is a table of 64-bit
+    words whose number is fixed, so it is broadcast for an offer of any size; a larger offer only lets more pass.
     """
     times = F.xxhash64(PICKUP, DROPOFF)
-    offered_times = offered.select(times.alias("offered_times"))
-    if not fits_broadcast(offered_times):
-        return stored
-    return stored.join(F.broadcast(offered_times), times == F.col("offered_times"), "left_semi")
+    word = F.shiftrightunsigned(times, 32) % FILTER_WORDS
+    places = [F.shiftright(times, skip).bitwiseAND(63).cast("int") for skip in (0, 6, 12)]
+    bits = [F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places]
+    mask = reduce(lambda one, other: one.bitwiseOR(other), bits)
+    words = offered.groupBy(word.alias("filter_word")).agg(F.bit_or(mask).alias("filter_bits"))
+    passes = [word == F.col("filter_word"), mask.bitwiseAND(F.bitwise_not("filter_bits")) == 0]
+    return stored.join(F.broadcast(words), passes, "left_semi")
 
 
 def unseen_trips(offered: DataFrame, stored: DataFrame) -> DataFrame:
