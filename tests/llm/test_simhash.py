@@ -1,10 +1,10 @@
 """SimHash groups equal those of comparing all pairs."""
 
+import re
 from itertools import combinations
 
 import numpy as np
 import pytest
-import regex
 import xxhash
 
 from tests.compare import assert_same_rows, rows_of
@@ -14,7 +14,7 @@ from tripledger.llm.components import connected_components
 
 
 def plain_fingerprint(text):
-    words = regex.findall(r"[^\x20\x09-\x0D]+", regex.sub("[A-Z]", lambda letter: letter[0].lower(), text or ""))
+    words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda letter: letter[0].lower(), text or ""))
     shingles = [words[at : at + 3] for at in range(max(1, len(words) - 2))] if words else []
     hashes = [xxhash.xxh64(" ".join(shingle).encode(), seed=42).intdigest() for shingle in shingles]
     return sum(1 << bit for bit in range(64) if 2 * sum(value >> bit & 1 for value in hashes) > len(hashes))

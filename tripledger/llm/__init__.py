@@ -1,7 +1,8 @@
 """Operators that prepare a text corpus for training a language model.
 
-Documents are rows with a ``doc_id`` and a ``text``. An operator that looks at one document at a time adds its
-result to the row, in place of any column of that name. The others read only the columns that they name.
+Documents are rows with a ``doc_id`` and a ``text``. Every operator takes whole texts of any length, and gives no
+rows for none. Other columns never disturb it: it ignores them or, if it returns the input's rows, passes them on,
+except that its results take the place of columns of the same name.
 """
 
 import sys

@@ -152,7 +152,8 @@ def identify_language(documents: DataFrame, model: LanguageModel | None) -> Data
     """Add ``language``: the ``code`` and ``family`` that the whole ``text`` points to, and a ``score`` from 0 to 1.
 
     A text that is null or has no letter, and any text without a model, is ``und`` with no family and score 0.
-    Each row is judged alone, and nothing is shuffled.
+    Each row is judged alone, repeated or not, and keeps its other columns; nothing is shuffled. A tie in votes goes
+    to the class with the narrowest defeat, and then to the first by name.
     """
     shared = broadcast_model(documents.sparkSession, model)
     kind = pa.struct({"code": pa.string(), "family": pa.string(), "score": pa.float64()})

@@ -86,7 +86,8 @@ def license_scan(text: Column, rules: Sequence[Rule] = RULES) -> Column:
     A detection has the words from ``start`` to before ``end``, and its rule's ``label``, ``pattern`` and
     ``confidence``. It is ``suppressed`` if it overlaps an accepted one of higher priority or lies within any
     accepted one; of two with the same words and priority, the earlier rule wins. So "CC BY-NC 4.0" is not also
-    taken for CC BY. Null and empty texts have no words. Each row is scanned alone, and nothing is shuffled.
+    taken for CC BY. Null and empty texts have no words. Each text is scanned alone, however long or often
+    repeated; other columns play no part, and nothing is shuffled.
     """
 
     @F.arrow_udf(from_arrow_type(_SCAN))

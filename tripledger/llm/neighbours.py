@@ -124,7 +124,8 @@ def nearest_neighbours(
     ``block_vectors`` rows and as many queries, so no candidate is dropped and no task grows with the table.
 
     Ties go to the smaller id, and a query never finds its own id. Queries are usable on the same terms as the
-    indexed rows; one with fewer candidates returns them all.
+    indexed rows, and count once if repeated. One with fewer candidates returns them all. Other columns are
+    ignored, and an empty index or no queries give no rows.
     """
     forest, dimensions, probes = index.forest, index.dimensions, index.probes
 

@@ -31,8 +31,9 @@ def pack(pieces: DataFrame, capacity: int, shard_pieces: int = SHARD_PIECES) ->
     ``shard_pieces``, which all see the corpus's mix of lengths. Each shard is packed by best fit and then by
     local search over moves and swaps; only lengths go through that search, never token ids.
 
-    Repeated rows are each packed, and no rows give no sequences. A length that is null, below 1 or above
-    ``capacity`` fits nowhere: the row stays, with null in both columns.
+    Repeated rows are each packed, equal lengths in the order they were read, and no rows give no sequences. A
+    length that is null, below 1 or above ``capacity`` fits nowhere: the row stays, with null in both columns.
+    All other columns are passed on.
     """
     row, length = F.col("row"), F.col("row.length").cast("long")
     numbered = materialized(pieces.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("serial")))

@@ -67,7 +67,10 @@ def pseudonymize(documents: DataFrame, key: str, formats: Sequence[Format] = FOR
     are punctuated, and different values get different ones. That needs no table of values and no shuffle.
 
     Whoever has the key can undo this, and so can whoever reads the job's query plans, which hold its digest.
-    Values that fail their check, like null and empty texts, stay as they are. Each row is rewritten alone.
+
+    Values that fail their check, like null and empty texts, stay as they are. Where formats overlap, the match
+    that starts first wins, and then the earlier format. Each row is rewritten alone and whole, however long or
+    often repeated, and keeps its other columns. No rows give no rows.
     """
     return _rewritten(documents, key, formats, inverse=False)
 

@@ -52,8 +52,9 @@ def fit_quality_model(
 def quality(text: Column, model: AttentionModel | None) -> Column:
     """A text's ``score`` from 0 to 1, and the ``attention`` that each of its passages got, in their order.
 
-    Every passage of the text counts, and nothing is shuffled. A null text is scored as an empty one. Without a
-    model nothing speaks against any text, so all score 1.
+    Every passage counts, however long the text, and nothing else does: repeated texts score alike, other columns
+    play no part, and nothing is shuffled. A null text is scored as an empty one. Without a model, as empty tables
+    leave it, nothing speaks against any text, so all score 1.
     """
     if model is None:
         return F.struct(F.lit(1.0).alias("score"), F.array().cast("array<float>").alias("attention"))

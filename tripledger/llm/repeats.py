@@ -68,8 +68,9 @@ def remove_repeats(documents: DataFrame, units: Units = Units(), rank: Column |
     column ``removed`` lists what was cut, as characters of the original text from ``start`` to before ``end``.
     A repeated line goes whole. Of a passage repeated within a line, a few words at either edge may stay.
 
-    Every row is returned, even if nothing is left of it. Null and empty texts stay as they are. Repeated rows
-    are one document, and all get its result.
+    Every row is returned with its other columns, even if nothing is left of it. Null and empty texts stay as they
+    are, and long ones are searched whole. Repeated rows are one document, and all get its result. Different texts
+    that tie in rank and id are ordered by their hash. No rows give no rows.
     """
     key = document_key().withField("rank", F.lit(0) if rank is None else rank).alias("document")
     texts = documents.select(key, "text").select(*(f"document.{name}" for name in _PRECEDENCE), "text")

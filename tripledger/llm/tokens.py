@@ -124,7 +124,8 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, capacity: int, end_i
     (little-endian unsigned 32-bit numbers). Only a document's first piece can be shorter than ``capacity``.
     ``tokenizer_path`` is a ``tokenizers`` file on the submitting machine.
 
-    A null or empty text is just ``end_id``. Every row is a document, also if it is repeated or has no id.
+    A null or empty text is just ``end_id``, and a long one gives as many pieces as it needs. Every row is a
+    document, also if it is repeated or has no id. Other columns are ignored, and no rows give no pieces.
     """
     definition = documents.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
 

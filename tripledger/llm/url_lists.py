@@ -120,7 +120,8 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     Among the listings that hold at the fetch time, the longest host wins, then the longest path, then an allow
     over a block, then the first list by name. Schemes, users, ports, queries and fragments don't matter, nor
     does the case of a host. A capture without a host or a time meets no listing and is not blocked. Repeated
-    captures are each returned. Only built-in functions are used.
+    captures are each returned, with their other columns. Empty lists block nothing, and no captures give no rows.
+    Only built-in functions are used.
     """
     rows = captures.select(F.struct("url", "fetched_at").alias("capture"), F.struct("*").alias("row"))
     active = _active_listings(rows, materialized(validity_intervals(entries)))
