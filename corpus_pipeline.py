@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Every stage takes the session, the documents that the stage before it kept, and the data folder that holds
-``labels`` and ``benchmark``. All but the last return the columns of the documents.
+``labels`` and ``benchmark``. All but the last return the columns of the documents, whatever else those hold. Each
+takes whole texts of any length, and gives no rows for none.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,23 +13,35 @@ from tripledger.llm.frames import materialized
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects."""
+    """Drop the documents that the quality classifier rejects.
+
+    A null text is judged as an empty one, repeated rows share their fate, and without labels all stay.
+    """
     score = queries.learned_quality(docs, queries.read_table(spark, sf_dir, "labels"))
     return docs.where(score >= queries.QUALITY_THRESHOLD)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id in each SimHash group."""
+    """Keep the document with the smallest id in each SimHash group.
+
+    Null and blank texts are one group, a repeated row stays once, and a null id comes last.
+    """
     return simhash.drop_near_duplicates(docs)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that share a passage with a benchmark item."""
+    """Drop the documents that share a passage with a benchmark item.
+
+    A row is judged by its own text, even if its id is null or shared. Null and empty texts stay.
+    """
     return decontamination.drop_contaminated(docs, queries.read_table(spark, sf_dir, "benchmark"))
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put pseudonyms in place of personal data, and keep ``n_chars`` true where a text changes."""
+    """Put pseudonyms in place of personal data, and keep ``n_chars`` true where a text changes.
+
+    Every row stays, and so does every null.
+    """
     rewritten = pii.pseudonymize(docs.select(F.struct("*").alias("row"), "text"), queries.pseudonym_key(spark))
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
@@ -38,7 +51,10 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its token ``ids`` and its place in a training sequence."""
+    """Give every piece of every document its token ``ids`` and its place in a training sequence.
+
+    A null or empty text is one piece of just the end token, and repeated rows are each packed.
+    """
     return packing.pack(queries.checksummed_pieces(docs), queries.SEQUENCE_TOKENS)
 
 
