@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripledger.llm.buffers import each_text
-from tripledger.llm.frames import broadcast_model, lottery, materialized
+from tripledger.llm.frames import broadcast_model, lookup, lottery, materialized
 from tripledger.llm.svm import OneVersusOne, Sparse, fit_svm
 from tripledger.session import local_rows
 
@@ -98,12 +98,12 @@ def _fit_pair(examples: pa.Table) -> pa.Table:
     return pa.table({"pair": examples["pair"][:1], "weights": [fit_svm(vectors, sides, _DIMENSIONS).tobytes()]})
 
 
-def _sample(labelled: DataFrame, counts: dict[str, int], per_language: int) -> DataFrame:
+def _sample(documents: DataFrame, per_language: int) -> DataFrame:
     """Encoded texts of each language, numbered in a random order. The scan passes few more than are needed."""
-    chances = [(lang, 1.2 * per_language / count) for lang, count in counts.items()]
-    chances = local_rows(labelled.sparkSession, chances, StructType.fromDDL("lang string, chance double"))
-    drawn = labelled.join(F.broadcast(chances), "lang").withColumn("ticket", lottery("doc_id", "text"))
-    examples = drawn.where("ticket < chance").mapInArrow(_examples, "lang string, ticket double, vectors array<binary>")
+    chances = materialized(documents.groupBy("lang").agg((1.2 * per_language / F.count("*")).alias("chance")))
+    tickets = documents.select("lang", "text", lottery("doc_id", "text").alias("ticket"))
+    drawn = lookup(tickets, chances, "lang", "ticket").where("ticket < chance").where(F.col("text").rlike(_LETTER))
+    examples = drawn.mapInArrow(_examples, "lang string, ticket double, vectors array<binary>")
     number = F.row_number().over(Window.partitionBy("lang").orderBy("ticket"))
     return materialized(examples.dropDuplicates(["lang", "ticket"]).withColumn("number", number))
 
@@ -117,14 +117,12 @@ def fit_language_model(
     fitted in a task of its own, on a sample of at most ``per_language`` whole texts for either side, which a
     family shares evenly among its languages. Repeated rows count once, and ``doc_id`` only draws the sample.
     """
-    can_teach = F.col("lang").isNotNull() & F.col("text").rlike(_LETTER)
-    labelled = documents.select("doc_id", "text", "lang").where(can_teach)
-    counts = dict(labelled.groupBy("lang").count().limit(MAX_PAIRS + 2).collect())
-    if not counts:
-        return None
-    members = defaultdict(list)
-    for lang in sorted(counts):
+    sample, members = _sample(documents, per_language), defaultdict(list)
+    # More languages than this need too many pairs in any grouping, and are refused below.
+    for (lang,) in sorted(sample.select("lang").distinct().take(MAX_PAIRS + 2)):
         members[families.get(lang, lang)].append(lang)
+    if not members:
+        return None
     # A contest is among the families (None) or within one; each of its classes stands for some languages.
     contests = {None: members} | {family: {lang: [lang] for lang in langs} for family, langs in members.items()}
     pairs = [(contest, pair) for contest, classes in contests.items() for pair in combinations(classes, 2)]
@@ -137,7 +135,7 @@ def fit_language_model(
         for lang in contests[contest][name]
     ]
     roles = local_rows(documents.sparkSession, roles, StructType.fromDDL("pair int, lang string, side int, quota int"))
-    examples = _sample(labelled, counts, per_language).join(F.broadcast(roles), "lang").where("number <= quota")
+    examples = sample.join(F.broadcast(roles), "lang").where("number <= quota")
     fitted = dict(examples.groupBy("pair").applyInArrow(_fit_pair, "pair int, weights binary").collect())
 
     def voters(contest: str | None) -> OneVersusOne:
