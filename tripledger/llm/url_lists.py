@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripledger.llm.frames import let, lookup, materialized
+from tripledger.operators.joins import broadcast_if_small
 
 BLOCK, ALLOW = "block", "allow"
 # An optional scheme and user, the host, an optional port, and the path up to the query or fragment.
@@ -130,4 +131,4 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     verdicts = materialized(active.groupBy("capture").agg(deciding.alias("listing")))
     judged = F.col("row").withField("blocked", F.col("listing.effect").eqNullSafe(BLOCK))
     judged = judged.withField("listing", F.col("listing"))
-    return lookup(rows, verdicts, "capture", "row", "left").select(judged.alias("row")).select("row.*")
+    return rows.join(broadcast_if_small(verdicts), "capture", "left").select(judged.alias("row")).select("row.*")
