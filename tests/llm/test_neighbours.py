@@ -27,6 +27,13 @@ def test_clustered_vectors_need_few_leaves():
     assert forest.probes_for(vectors, neighbours=5, recall=0.97) <= 8
 
 
+def test_a_search_goes_on_until_it_has_enough_candidates():
+    vectors = unit(np.random.default_rng(2).normal(size=(256, 8)))
+    forest = Forest.grow(vectors, trees=3, depth=6)
+    for query in vectors[:20]:
+        assert np.isin(forest.leaves(vectors), forest.visit(query, probes=1, neighbours=30)).any(axis=1).sum() > 30
+
+
 def test_a_third_of_the_rows_as_one_vector_tie_to_the_smallest_ids(spark):
     vectors = np.random.default_rng(1).normal(size=(150, 8))
     vectors[::3] = vectors[0]

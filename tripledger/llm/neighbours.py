@@ -2,7 +2,6 @@
 
 import math
 from dataclasses import dataclass
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -131,8 +130,8 @@ def nearest_neighbours(
 
     @F.arrow_udf("array<int>")
     def visited(embeddings: pa.Array) -> pa.Array:
-        searches = map(forest.value.search, _directions(embeddings, dimensions))
-        return pa.array([list(islice(search, probes)) for search in searches], pa.list_(pa.int32()))
+        leaves = [forest.value.visit(query, probes, neighbours) for query in _directions(embeddings, dimensions)]
+        return pa.array(leaves, pa.list_(pa.int32()))
 
     def by_leaf(rows: DataFrame, block: str) -> tuple[DataFrame, DataFrame]:
         rows = rows.select("vec_id", "embedding", F.explode_outer("leaves").alias("leaf"))

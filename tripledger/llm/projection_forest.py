@@ -16,6 +16,7 @@ class Forest:
 
     normals: np.ndarray
     thresholds: np.ndarray
+    sampled_per_leaf: list[int]
 
     @classmethod
     def grow(cls, sample: np.ndarray, trees: int, depth: int) -> "Forest":
@@ -23,6 +24,7 @@ class Forest:
         draw = np.random.default_rng(0)
         normals = draw.normal(size=(trees, 2**depth, sample.shape[1])).astype(np.float32)
         thresholds = np.zeros((trees, 2**depth), np.float32)
+        sampled = []
         for tree in range(trees):
             held = {1: sample}
             for node in range(1, 2**depth):
@@ -35,7 +37,8 @@ class Forest:
                 thresholds[tree, node] = np.median(heights) if len(points) else 0
                 above = heights > thresholds[tree, node]
                 held[2 * node], held[2 * node + 1] = points[~above], points[above]
-        return cls(normals, thresholds)
+            sampled += map(len, held.values())
+        return cls(normals, thresholds, sampled)
 
     def leaves(self, vectors: np.ndarray) -> np.ndarray:
         """For each vector, its leaf in every tree."""
@@ -61,6 +64,17 @@ class Forest:
                 heapq.heappush(queue, (detour + margin**2, tree, node ^ 1))
             yield tree * width + node - width
 
+    def visit(self, query: np.ndarray, probes: int, neighbours: int) -> list[int]:
+        """The first ``probes`` leaves of a search, and more until they are sure to hold that many other vectors."""
+        trees, width = self.thresholds.shape
+        visited, seen = [], [0] * trees
+        for leaf in self.search(query):
+            visited.append(leaf)
+            seen[leaf // width] += self.sampled_per_leaf[leaf]
+            if len(visited) >= probes and max(seen) > neighbours:
+                break
+        return visited
+
     def probes_for(self, sample: np.ndarray, neighbours: int, recall: float) -> int:
         """How many leaves a search must visit to find that share of the sample's own nearest neighbours.
 
