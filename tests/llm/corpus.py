@@ -1,7 +1,9 @@
 """Small corpora that are made up for the tests."""
 
+import os
 import random
 
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -10,6 +12,8 @@ from tripledger.session import local_rows
 
 CLASHING_NAMES = ("document", "row", "salt", "key", "words", "start", "count", "serial", "first", "a.b")
 
+needs_tokenizers = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR names no tokenizers")
+
 
 def frame(spark: SparkSession, rows: list[tuple], schema: str = "doc_id long, text string") -> DataFrame:
     return local_rows(spark, rows, StructType.fromDDL(schema))

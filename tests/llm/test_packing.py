@@ -13,12 +13,14 @@ import pytest
 from tokenizers import Tokenizer
 
 from tests.compare import assert_same_rows
-from tests.llm.corpus import frame, prose, with_clashes
+from tests.llm.corpus import frame, needs_tokenizers, prose, with_clashes
 from tripledger.llm import queries, tokens
 from tripledger.llm.bin_search import best_fit, exchange
 from tripledger.llm.buffers import flat_bytes
 from tripledger.llm.packing import pack, sequences
 
+pytestmark = needs_tokenizers
+
 
 def tokenizer_path(name=queries.TOKENIZER_FILE):
     return os.path.join(os.environ["TOKENIZER_DIR"], name)

@@ -6,10 +6,12 @@ import numpy as np
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tests.llm.corpus import frame, prose, with_clashes
+from tests.llm.corpus import frame, needs_tokenizers, prose, with_clashes
 from tripledger.llm import queries
 from tripledger.llm.frames import materialized
 
+pytestmark = needs_tokenizers
+
 DOCUMENTS = "doc_id long, text string, n_chars long"
 # A card number and a date made up for the test.
 PRIVATE = "4111111111111111 on 1 May 2001"
