@@ -1,5 +1,7 @@
 """Kinds of pickup zones, such as commuter and nightlife areas, told by the daily rhythm of their demand."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -10,6 +12,8 @@ from tripledger.schemas import PICKUP
 from tripledger.scratch import checkpointed
 from tripledger.session import concurrently
 
+log = logging.getLogger(__name__)
+
 MIN_ZONE_TRIPS = 20
 _STARTS = 6
 _MAX_ITERATIONS = 500
@@ -50,6 +54,8 @@ def cluster_zones(trips: DataFrame, kinds: int = 4) -> DataFrame:
 def _best_k_means(zones: DataFrame, kinds: int) -> KMeansModel:
     def fit(seed: int) -> tuple[tuple[int, float], KMeansModel]:
         model = KMeans(k=kinds, seed=seed, tol=0.0, maxIter=_MAX_ITERATIONS, predictionCol="cluster_id").fit(zones)
+        if model.summary.numIter >= _MAX_ITERATIONS:
+            log.warning("Start %d of K-means had not converged after %d iterations", seed, _MAX_ITERATIONS)
         unused_kinds = kinds - sum(size > 0 for size in model.summary.clusterSizes)
         return (unused_kinds, model.summary.trainingCost), model
 

@@ -7,6 +7,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tripledger.functions.times import strict_month, wall_time
 from tripledger.operators.admission import SCHEDULED, LoadRules
@@ -179,6 +180,14 @@ class TripTable(Table):
         replaced = {part: sorted(names.union(before.get(part, []))) for part in parts if names and part not in folders}
         self.commit([part for part in self.parts if part not in folders] + written, {note: before | replaced})
 
+    def _publish(self, schema: StructType | None, parts: list[str], notes: dict) -> None:
+        """What was replaced in attached data is forgotten together with that data."""
+        current = {
+            note: {part: names for part, names in notes[note].items() if part in parts}
+            for note in notes.keys() & {_REPLACED_DAYS, _REPLACED_PERIODS}
+        }
+        super()._publish(schema, parts, notes | current)
+
     def _write_parts(self, rows: DataFrame, folder: str) -> list[str]:
         # Ranges of pickup time give each task the same number of rows however uneven the intervals are, and
         # each file a narrow span that scans can skip. The partition id splits rows that share one pickup.
