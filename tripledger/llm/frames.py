@@ -9,12 +9,17 @@ from pyspark.sql import functions as F
 
 from tripledger.operators.joins import broadcast_if_small, fits_broadcast
 from tripledger.scratch import scratch_folder
+from tripledger.session import setting
+
+# Batches for Python lie outside the JVM's heap, and texts fill them to any limit.
+ARROW_BATCH_BYTES = 4_000_000
 
 
 def materialized(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a table in shared storage, which outlives executors and knows its true size."""
     folder = f"{scratch_folder(rows.sparkSession, 'corpus')}/rows"
-    rows.write.parquet(folder)
+    with setting(rows.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BATCH_BYTES):
+        rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

@@ -8,14 +8,16 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from tripledger.llm.buffers import chunks, flat_bytes, parts_of
 
 ID_BYTES = 4
-_CHUNK_BYTES = 8 * 2**20
-_MAX_CACHE_BYTES = 48 * 2**20
+_CHUNK_BYTES = 4 * 2**20
+_MAX_CACHE_BYTES = 24 * 2**20
+_CACHE = pa.schema({"word": pa.large_binary(), "ids": pa.large_binary()})
 _WORDS_PER_CALL = 128
 # The first bytes of all white space characters beyond ASCII, in UTF-8.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
@@ -56,7 +58,7 @@ class CachingEncoder:
         for token_id, token in self._tokenizer.get_added_tokens_decoder().items():
             self._token_bytes[token_id] = len(token.content.encode())
             self._word_leads[token.content.encode()[0]] = False
-        self._words, self._word_ids = pa.array([], pa.large_binary()), pa.array([], pa.large_binary())
+        self._cache = _CACHE.empty_table()
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the offsets between which each text's ids lie."""
@@ -82,14 +84,16 @@ class CachingEncoder:
         return np.array(ids, "<u4"), np.array(bounds)
 
     def _ids_of(self, words: pa.Array) -> pa.Array:
-        if self._words.nbytes + self._word_ids.nbytes > _MAX_CACHE_BYTES:
-            # Frequent words are met early, so the older half is the one to keep.
-            self._words, self._word_ids = (cached[: len(cached) // 2] for cached in (self._words, self._word_ids))
-        known = len(self._words)
-        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
-        self._words = numbered.dictionary
-        self._word_ids = pa.concat_arrays([self._word_ids, self._ask_joined(self._words[known:])])
-        return self._word_ids.take(numbered.indices[known:])
+        """The cache takes words until it is full. Frequent words are met early, so it misses little after that."""
+        numbered = words.dictionary_encode()
+        known = self._cache.filter(pc.is_in(self._cache["word"], numbered.dictionary))
+        new_words = numbered.dictionary.filter(pc.invert(pc.is_in(numbered.dictionary, known["word"])))
+        new = pa.table([new_words, self._ask_joined(new_words)], schema=_CACHE)
+        if self._cache.nbytes < _MAX_CACHE_BYTES:
+            self._cache = pa.concat_tables([self._cache, new])
+        needed = pa.concat_tables([known, new])
+        rows = pc.index_in(numbered.dictionary, needed["word"])
+        return needed["ids"].combine_chunks().take(rows.take(numbered.indices))
 
     def _ask_joined(self, words: pa.Array) -> pa.Array:
         """Encode many words per call, and part their ids again by the bytes that each token stands for."""
@@ -138,6 +142,9 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, capacity: int, end_i
             for rows, data, offsets in chunks(*flat_bytes(batch["text"]), _CHUNK_BYTES):
                 ids, bounds = encoder.encode(data, offsets)
                 yield _pieces(batch["doc_id"][rows], np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1, capacity)
+        # The worker lives on for other tasks, and would keep this memory.
+        del encoder
+        pa.default_memory_pool().release_unused()
 
     id_type = documents.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {id_type}, piece int, start long, length long, ids binary"
