@@ -63,7 +63,8 @@ def test_texts_of_few_distinct_words_lose_no_window(spark):
     def texts(count, words):
         return [(number, " ".join(draw.choices("ab", [3, 1], k=words))) for number in range(count)]
 
-    assert_exact(spark, texts(40, 90), [*texts(8, 14), (8, "a " * 30)])
+    short = [(9, "b a a b b a b"), (10, "b a a b b a b a a"), (11, "a b b b a a b a")]
+    assert_exact(spark, texts(40, 90), [*texts(8, 14), (8, "a " * 30), *short])
 
 
 def test_odd_documents_and_items(spark, any_join):
@@ -85,6 +86,12 @@ def test_odd_documents_and_items(spark, any_join):
     assert_exact(spark, documents, items)
 
 
+def test_a_text_of_half_a_million_words_is_searched_to_its_end(spark):
+    documents, items = frame(spark, [(1, f"{prose(1, 1000)} " * 500 + prose(2, 10))]), [(7, prose(2, 10))]
+    expected = [(1, 500_010, [{"start": 500_000, "end": 500_010}], [7])]
+    assert_same_rows(find_contamination(documents, frame(spark, items, ITEMS)), expected)
+
+
 def test_empty_tables(spark):
     assert_exact(spark, [(1, "some words")], [])
     assert_exact(spark, [], [(1, prose(1, 20))])
@@ -98,7 +105,7 @@ def test_only_contaminated_rows_are_dropped(spark):
 
 
 def test_about_two_words_in_seven_start_a_fingerprint(spark):
-    kept = winnow(frame(spark, [(1, prose(1, 7000))]).select(ascii_words(F.col("text")).alias("words")), 10, 5)
+    kept = winnow(frame(spark, [(1, prose(1, 7000))]).select(ascii_words(F.col("text")).alias("words")), [10], 5)
     assert 1900 < kept.count() < 2100
     assert not uses_python(kept)
 

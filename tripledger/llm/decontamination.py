@@ -5,7 +5,7 @@ each sliding window. Equal windows keep equal hashes, so no shared window is mis
 mostly keep the same one: at the defaults, two words in seven start a fingerprint.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -44,25 +44,30 @@ def _runs(minima: Column) -> Column:
     return let(changes, between)
 
 
-def winnow(texts: DataFrame, window_words: int, gram_words: int) -> DataFrame:
-    """Replace ``words`` by a row for each kept ``fingerprint``, with the ``context`` of words that it stands for.
+def winnow(texts: DataFrame, widths: Collection[int], gram_words: int) -> DataFrame:
+    """Replace ``words`` by a row for each ``fingerprint`` that windows of the smallest of ``widths`` keep.
 
-    The context starts at word ``first`` and holds all windows of ``window_words`` that keep this fingerprint.
+    A row stands for that many ``windows`` in a row, from word ``first`` on. Its ``context`` starts at that word,
+    and reaches far enough to extend each of them to the largest width.
     """
-    words, gram = F.col("words"), min(gram_words, window_words)
+    words, shortest = F.col("words"), min(widths)
+    gram = min(gram_words, shortest)
     grams = _sliding(F.transform(words, lambda word: F.xxhash64(word)), gram, F.xxhash64)
-    runs = let(_sliding(grams, window_words - gram + 1, F.array_min), _runs)
-    kept = texts.select("*", F.inline(F.when(F.size(words) >= window_words, runs)))
-    context = F.slice(words, F.col("first") + 1, F.col("windows") + (window_words - 1))
-    return kept.withColumn("context", context).drop("words", "windows")
+    runs = let(_sliding(grams, shortest - gram + 1, F.array_min), _runs)
+    # Rows that are made from a finished column share its row's words, where those of an expression would each get a
+    # copy of the whole text. The outer form keeps Spark from adding a filter that computes the column again.
+    kept = texts.withColumn("runs", F.when(F.size(words) >= shortest, runs)).select("*", F.inline_outer("runs"))
+    context = F.slice(words, F.col("first") + 1, F.col("windows") + (max(widths) - 1))
+    return kept.where("fingerprint is not null").withColumn("context", context).drop("words", "runs")
 
 
-def _extended(fingerprints: DataFrame, window_words: int) -> DataFrame:
-    """Extend each fingerprint to the windows around it: their ``start``, ``end`` and ``window`` text."""
-    step = F.col("step")
-    steps = fingerprints.withColumn("step", F.explode(F.sequence(F.lit(0), F.size("context") - window_words)))
-    start, text = F.col("first") + step, F.array_join(F.slice("context", step + 1, window_words), " ")
-    return steps.withColumns({"start": start, "end": start + window_words, "window": text})
+def _extended(fingerprints: DataFrame) -> DataFrame:
+    """Extend each fingerprint to the windows of ``width`` words around it: ``start``, ``end`` and ``window`` text."""
+    step, width = F.col("step"), F.col("width")
+    steps = fingerprints.withColumn("step", F.explode(F.sequence(F.lit(0), F.col("windows") - 1)))
+    start, text = F.col("first") + step, F.array_join(F.slice("context", step + 1, width), " ")
+    whole = steps.where(step + width <= F.size("context"))
+    return whole.withColumns({"start": start, "end": start + width, "window": text})
 
 
 def _shared_windows(
@@ -70,17 +75,18 @@ def _shared_windows(
 ) -> tuple[DataFrame, DataFrame]:
     """The places (``document``, ``start``, ``end``) of each benchmark ``window``, and the ``item_id``s of each."""
     words = ascii_words(F.col("text")).alias("words")
-    items = benchmark.select("item_id", words, F.least(word_count(F.col("text")), F.lit(window_words)).alias("width"))
-    widths = {width for (width,) in items.select("width").where("width > 0").distinct().collect()} or {window_words}
+    item_width = F.least(word_count(F.col("text")), F.lit(window_words)).cast("int")
+    items = benchmark.select("item_id", words, item_width.alias("width"))
+    short = items.select("width").where(F.col("width").between(1, window_words - 1)).distinct()
     texts = documents.select(document_key().alias("document"), words)
     hits, owners = [], []
-    for width in sorted(widths):
-        windows = _extended(winnow(items.where(F.col("width") == width), width, gram_words), width)
-        windows = materialized(windows.select("fingerprint", "window", "item_id").distinct())
-        known_fingerprints = broadcast_if_small(windows.select("fingerprint").distinct())
-        seeds = winnow(texts, width, gram_words).join(known_fingerprints, "fingerprint", "left_semi")
+    for widths in filter(None, ([window_words], [width for (width,) in short.collect()])):
+        windows = _extended(winnow(items.where(F.col("width").isin(widths)), widths, gram_words))
+        windows = materialized(windows.select("fingerprint", "width", "window", "item_id").distinct())
+        known_fingerprints = broadcast_if_small(windows.select("fingerprint", "width").distinct())
+        seeds = winnow(texts, widths, gram_words).join(known_fingerprints, "fingerprint")
         known_windows = broadcast_if_small(windows.select("window").distinct())
-        confirmed = _extended(seeds, width).join(known_windows, "window", "left_semi")
+        confirmed = _extended(seeds).join(known_windows, "window", "left_semi")
         hits.append(confirmed.select("document", "start", "end", "window"))
         owners.append(windows.select("window", "item_id"))
     return reduce(DataFrame.union, hits), reduce(DataFrame.union, owners)
@@ -102,11 +108,12 @@ def find_contamination(
     """Each row's ``doc_id``, ``n_words``, the ``spans`` that it shares with ``benchmark`` and their ``item_ids``.
 
     Every occurrence of ``window_words`` consecutive words of an item is found and compared word for word. An item
-    with fewer words is one window; each such length costs one more pass over the corpus. Spans count words from
+    with fewer words is one window; such items together cost one more pass over the corpus. Spans count words from
     0, end before ``end`` and don't touch. Texts are never shuffled while the benchmark fits a broadcast.
 
     Null and empty texts have no words, and clean documents have empty arrays. An item without an id gives spans
-    but is not listed. Repeated items count once; repeated documents are each returned.
+    but is not listed. Repeated items count once; repeated documents are each returned. The work grows in step
+    with a text's length. Other columns are ignored, an empty benchmark hits nothing, and no rows give no rows.
     """
     hits, owners = _shared_windows(documents, benchmark, window_words, gram_words)
     hits = materialized(hits)
