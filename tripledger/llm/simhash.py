@@ -108,19 +108,21 @@ def close_links(fingerprints: DataFrame, max_distance: int, block_fingerprints:
 
 
 def _groups(documents: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
-    """For each row its ``document`` key, its ``fingerprint``, and the ``first`` document of its group."""
+    """For each row its ``document`` key, its ``fingerprint``, and the ``first`` of its group, or null if alone.
+
+    Most documents are alone, and take no part in naming the groups.
+    """
     signed = materialized(
         documents.select(document_key(), fingerprint(F.col("text"), shingle_words)).toDF("document", "fingerprint")
     )
     rank = F.struct(F.col("document.doc_id").isNull().alias("unnamed"), "document")
-    distinct = materialized(signed.groupBy("fingerprint").agg(F.min(rank).alias("rank")))
+    distinct = materialized(signed.groupBy("fingerprint").agg(F.min(rank).alias("rank"), F.count("*").alias("copies")))
     components = connected_components(close_links(distinct, max_distance)).toDF("fingerprint", "component")
-    members = materialized(
-        distinct.join(components, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
-    )
+    members = distinct.join(components, "fingerprint", "left").where("copies > 1 or component is not null")
+    members = materialized(members.withColumn("component", F.coalesce("component", "fingerprint")))
     firsts = materialized(members.groupBy("component").agg(F.min("rank")["document"].alias("first")))
     classes = materialized(lookup(members, firsts, "component", "fingerprint").select("fingerprint", "first"))
-    return lookup(signed, classes, "fingerprint", "document")
+    return lookup(signed, classes, "fingerprint", "document", "left")
 
 
 def near_duplicate_groups(
@@ -132,17 +134,20 @@ def near_duplicate_groups(
     Equal fingerprints are searched once, however many copies have them.
 
     A text of fewer than ``shingle_words`` words is one shingle. A null or blank text has fingerprint 0, which
-    links like any other. Repeated rows are each returned. A null id names a group only if it has no other.
+    links like any other. Repeated rows are each returned. A null id names a group only if it has no other. A
+    bit whose votes tie is 0. Long texts count whole, other columns are ignored, and no rows give no rows.
     """
     groups = _groups(documents, shingle_words, max_distance)
-    return groups.select("document.doc_id", "fingerprint", F.col("first.doc_id").alias("component_id"))
+    smallest = F.coalesce("first.doc_id", "document.doc_id")
+    return groups.select("document.doc_id", "fingerprint", smallest.alias("component_id"))
 
 
 def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = golay.MAX_DISTANCE
 ) -> DataFrame:
     """One row of each near-duplicate group, with all its columns: the smallest id, once if its row is repeated."""
-    copies = _groups(documents, shingle_words, max_distance).groupBy("document", "first").count()
+    grouped = _groups(documents, shingle_words, max_distance).where(F.col("first").isNotNull())
+    copies = grouped.groupBy("document", "first").count()
     is_first = F.col("document") == F.col("first")
     surplus = materialized(copies.where(~is_first | (F.col("count") > 1)))
     single = without(documents, surplus)
