@@ -14,11 +14,15 @@ from tripledger.llm.frames import lookup, materialized
 LINKS_PER_TASK = 500_000
 
 
+def _turns(nodes: np.ndarray, seed: int) -> np.ndarray:
+    """A different number for each node, whose order ``seed`` shuffles."""
+    return nodes * (np.random.default_rng(seed).integers(2**62) * 2 + 1)
+
+
 def local_groups(a: np.ndarray, b: np.ndarray, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
     """The nodes of some links, and for each the first node that it reaches in an order that ``seed`` shuffles."""
     ends = np.concatenate([a, b])
-    odd_factor = np.random.default_rng(seed).integers(2**62) * 2 + 1
-    _, places, numbers = np.unique(ends * odd_factor, return_index=True, return_inverse=True)
+    _, places, numbers = np.unique(_turns(ends, seed), return_index=True, return_inverse=True)
     nodes, parent = ends[places], np.arange(len(places))
     a, b = numbers[: len(a)], numbers[len(a) :]
     while len(a):
@@ -34,7 +38,7 @@ def _contract(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.Recor
     if share := list(batches):
         links = pa.Table.from_batches(share)
         nodes, leaders = local_groups(links["a"].to_numpy(), links["b"].to_numpy(), seed)
-        yield pa.record_batch({"node": nodes, "leader": leaders})
+        yield pa.record_batch({"node": nodes, "leader": leaders, "turn": _turns(leaders, seed)})
 
 
 def _proper_links(links: DataFrame) -> DataFrame:
@@ -44,19 +48,24 @@ def _proper_links(links: DataFrame) -> DataFrame:
 def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """For links between the longs ``a`` and ``b``: each linked ``node`` and its ``component``, one of its nodes.
 
-    In every step each task merges about ``links_per_task`` links into groups, and groups that share a node are
-    linked in the next, smaller graph. Leaders are drawn anew each time, so even a chain takes only a logarithmic
-    number of steps, and no task ever holds a whole large component. Links to null or to itself are ignored.
+    In every step each task merges the neighbourhoods of some nodes, about ``links_per_task`` links, into groups.
+    Every node then takes the name of the first leader among its groups, which leaves a much smaller graph. The
+    order of leaders is drawn anew each time, so even a chain takes only a logarithmic number of steps, and no task
+    ever holds a whole large component. Links to null or to itself are ignored.
     """
     steps = []
     links = _proper_links(links.select("a", "b"))
     while count := links.count():
-        shares = links.repartitionByRange(math.ceil(count / links_per_task), "a", "b")
-        groups = materialized(shares.mapInArrow(partial(_contract, seed=len(steps)), "node long, leader long"))
-        steps.append(groups.groupBy("node").agg(F.min("leader").alias("component")))
-        links = _proper_links(groups.join(steps[-1], "node").select("component", "leader"))
+        both_ways = links.union(links.select("b", "a"))
+        shares = both_ways.repartitionByRange(math.ceil(2 * count / links_per_task), "a", "b")
+        contract = partial(_contract, seed=len(steps))
+        groups = materialized(shares.mapInArrow(contract, "node long, leader long, turn long"))
+        names = materialized(groups.groupBy("node").agg(F.min_by("leader", "turn").alias("component")))
+        renamed = lookup(groups, names.toDF("leader", "other"), "leader", "node").join(names, "node")
+        links = _proper_links(renamed.select("component", "other"))
+        steps.append(names)
     components = steps.pop() if steps else links.toDF("node", "component")
-    for step in reversed(steps):
-        followed = lookup(step, materialized(components.toDF("component", "merged")), "component", "node", "left")
-        components = followed.select("node", F.coalesce("merged", "component").alias("component"))
+    for names in reversed(steps):
+        followed = lookup(names, components.toDF("component", "merged"), "component", "node", "left")
+        components = materialized(followed.select("node", F.coalesce("merged", "component").alias("component")))
     return components
