@@ -1,6 +1,5 @@
 """Removing lines, paragraphs and passages that the corpus has already shown, by grouping their digests."""
 
-import struct
 from collections.abc import Iterator
 from functools import partial
 
@@ -9,50 +8,111 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_digest
 
-from tripledger.llm.frames import document_key
+from tripledger.llm.frames import document_key, lookup, materialized
 from tripledger.llm.units import UnitHasher, Units
+from tripledger.operators.joins import broadcast_if_small
 
 _PRECEDENCE = ("rank", "doc_id", "text_hash")
+_UNIT = "start int, end int, echo int, echoed boolean, stretch boolean, digest binary"
+_MARGINS = pa.struct({"digest": pa.binary(), "ended": pa.int32(), "before": pa.binary(), "after": pa.binary()})
 _CUT = pa.struct({"text": pa.string(), "removed": pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))})
 
 
 def _occurrences(batches: Iterator[pa.RecordBatch], units: Units) -> Iterator[pa.RecordBatch]:
-    """Every unit of every document, where one that its own batch shows earlier is already ``beaten``.
+    """Every unit of every document. One that its own batch shows earlier is an ``echo``, and that one ``echoed``.
 
-    A beaten unit gets a digest of its own. So a line that fills a third of the corpus sends one row for each
-    batch to its group, and the rest of its rows spread evenly.
+    Each echo has a number of its own, and others have 0. So a line that fills a third of the corpus sends one row
+    for each batch to its group, and the rest of its rows spread evenly.
     """
     hasher = UnitHasher(units)
     for batch in batches:
         keys = batch.select(_PRECEDENCE)
         names, earliest, previous = keys.to_pylist(), {}, None
-        digests, places = [], []
+        digests, places, originals = [], [], []
         for row in pc.sort_indices(keys, [(name, "ascending") for name in _PRECEDENCE]).to_pylist():
             if names[row] == previous:
                 continue
             previous = names[row]
-            for digest, start, end in hasher.digests(batch["text"][row].as_py() or ""):
-                if beaten := digest in earliest:
-                    first_row, first_end = earliest[digest]
+            for digest, start, end, stretch in hasher.digests(batch["text"][row].as_py() or ""):
+                if is_echo := digest in earliest:
+                    first, first_row, first_end = earliest[digest]
+                    originals.append(first)
                     # A text that goes round in circles must keep its first turn.
                     start = max(start, first_end) if first_row == row else start
-                    digest = xxh3_64_digest(digest + struct.pack("<qq", row, start))
                 else:
-                    earliest[digest] = row, end
+                    earliest[digest] = len(digests), row, end
+                places += row, start, end, len(digests) if is_echo else 0, stretch
                 digests.append(digest)
-                places += row, start, end, beaten
-        rows, starts, ends, flags = np.array(places, np.int32).reshape(-1, 4).T
-        columns = [*keys.take(rows).columns, starts, ends, flags > 0, pa.array(digests, pa.binary())]
-        yield pa.record_batch(columns, [*_PRECEDENCE, "start", "end", "beaten", "digest"])
+        rows, starts, ends, echoes, stretches = np.array(places, np.int32).reshape(-1, 5).T
+        flags = np.isin(np.arange(len(digests)), originals), stretches > 0
+        columns = [*keys.take(rows).columns, starts, ends, echoes, *flags, pa.array(digests, pa.binary())]
+        yield pa.record_batch(columns, [*_PRECEDENCE, "start", "end", "echo", "echoed", "stretch", "digest"])
 
 
-def _cut(text: str | None, spans: list[dict] | None) -> tuple[str | None, list[tuple[int, int]]]:
+def _repeated_units(texts: DataFrame, units: Units) -> DataFrame:
+    """The occurrences of the units that have several, where all but the earliest are ``surplus``."""
+    flat = texts.select(*(f"document.{name}" for name in _PRECEDENCE), "text")
+    schema = f"{flat.drop('text').schema.toNullable().toDDL()}, {_UNIT}"
+    order = Window.partitionBy("digest", "echo").orderBy(*map(F.asc_nulls_last, _PRECEDENCE))
+    surplus, followed = (F.col("echo") > 0) | (F.rank().over(order) > 1), F.lead("end").over(order).isNotNull()
+    return (
+        flat.mapInArrow(partial(_occurrences, units=units), schema)
+        .withColumns({"surplus": surplus, "followed": followed})
+        .where("surplus or echoed or followed")
+        .withColumn("document", F.struct("doc_id", "text_hash", "rank"))
+        .select("document", "start", "end", "stretch", "digest", "surplus")
+    )
+
+
+def _outer_stretches(texts: DataFrame, repeated: DataFrame, units: Units) -> DataFrame:
+    """The surplus stretches that open or close a run, with the words ``before`` and ``after`` their earliest.
+
+    No cut may start before ``floor``, which guards an earliest occurrence in the same text.
+    """
+
+    @F.arrow_udf("array<struct<digest: binary, ended: int, before: binary, after: binary>>")
+    def margins_of(texts: pa.Array, stretches: pa.Array) -> pa.Array:
+        hasher, found = UnitHasher(units), []
+        for text, own in zip(texts, stretches, strict=True):
+            around = partial(hasher.words(text.as_py()).margins, reach=units.margin_words)
+            found.append([(one["digest"], one["end"], *around(one["start"], one["end"])) for one in own.as_py()])
+        return pa.array(found, pa.list_(_MARGINS))
+
+    in_order = Window.partitionBy("document").orderBy("end")
+    enclosed = (F.lag("end").over(in_order) > F.col("start")) & (F.lead("start").over(in_order) < F.col("end"))
+    surplus = repeated.where("surplus and stretch").withColumn("enclosed", enclosed)
+    outer = materialized(surplus.where("enclosed is not true"))
+    earliest = materialized(repeated.where("not surplus").join(outer.select("digest").distinct(), "digest"))
+    wanted = earliest.groupBy("document").agg(F.collect_set(F.struct("digest", "start", "end")).alias("stretches"))
+    margins = materialized(
+        texts.join(broadcast_if_small(wanted.select("document")), "document", "left_semi")
+        .join(wanted, "document")
+        .select(F.col("document").alias("origin"), F.inline_outer(margins_of("text", "stretches")))
+        .distinct()
+    )
+    floor = F.when(F.col("origin") == F.col("document"), F.col("ended")).otherwise(0).alias("floor")
+    return lookup(outer, margins, "digest", "document").select("document", "start", "end", "before", "after", floor)
+
+
+def _bounds(text: str, spans: list[dict], hasher: UnitHasher, reach: int) -> Iterator[tuple[int, int]]:
+    words = None
+    for span in spans:
+        if span["floor"] is None:
+            yield span["start"], span["end"]
+        else:
+            words = words or hasher.words(text)
+            start, end = words.widened(span["start"], span["end"], reach, (span["before"], span["after"]))
+            yield max(start, span["floor"]), end
+
+
+def _cut(
+    text: str | None, spans: list[dict] | None, hasher: UnitHasher, reach: int
+) -> tuple[str | None, list[tuple[int, int]]]:
     if not spans:
         return text, []
     merged: list[tuple[int, int]] = []
-    for start, end in sorted((span["start"], span["end"]) for span in spans):
+    for start, end in sorted(_bounds(text, spans, hasher, reach)):
         if merged and start <= merged[-1][1]:
             start, reached = merged.pop()
             end = max(end, reached)
@@ -66,26 +126,25 @@ def remove_repeats(documents: DataFrame, units: Units = Units(), rank: Column |
 
     Occurrences are ordered by ``rank`` (such as a crawl date), then ``doc_id``, nulls last, then their place. The
     column ``removed`` lists what was cut, as characters of the original text from ``start`` to before ``end``.
-    A repeated line goes whole. Of a passage repeated within a line, a few words at either edge may stay.
+    A repeated line goes whole. A run of repeated stretches is widened at both ends, word by word, for as long as
+    the text agrees with the earliest occurrence of the stretch there. So a pasted passage leaves no stumps.
 
     Every row is returned with its other columns, even if nothing is left of it. Null and empty texts stay as they
     are, and long ones are searched whole. Repeated rows are one document, and all get its result. Different texts
     that tie in rank and id are ordered by their hash. No rows give no rows.
     """
     key = document_key().withField("rank", F.lit(0) if rank is None else rank).alias("document")
-    texts = documents.select(key, "text").select(*(f"document.{name}" for name in _PRECEDENCE), "text")
-    schema = f"{texts.drop('text').schema.toNullable().toDDL()}, start int, end int, beaten boolean, digest binary"
-    order = Window.partitionBy("digest").orderBy(*map(F.asc_nulls_last, _PRECEDENCE))
-    occurrences = texts.mapInArrow(partial(_occurrences, units=units), schema).withColumn("turn", F.rank().over(order))
-    spans = (
-        occurrences.where("beaten or turn > 1")
-        .groupBy(F.struct("doc_id", "text_hash", "rank").alias("document"))
-        .agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    )
+    texts = documents.select(key, "text")
+    repeated = materialized(_repeated_units(texts, units))
+    cuts = repeated.where("surplus").select("document", "start", "end")
+    cuts = cuts.unionByName(_outer_stretches(texts, repeated, units), allowMissingColumns=True)
+    span = F.struct("start", "end", "before", "after", "floor")
+    spans = cuts.groupBy("document").agg(F.collect_set(span).alias("spans"))
 
     @F.arrow_udf("text string, removed array<struct<start: int, end: int>>")
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        return pa.array([_cut(text.as_py(), own.as_py()) for text, own in zip(texts, spans, strict=True)], _CUT)
+        cut_one = partial(_cut, hasher=UnitHasher(units), reach=units.margin_words)
+        return pa.array([cut_one(text.as_py(), own.as_py()) for text, own in zip(texts, spans, strict=True)], _CUT)
 
     rows = documents.select(key, F.struct("*").alias("row")).join(spans, "document", "left")
     done = F.col("row").withField("text", F.col("cut.text")).withField("removed", F.col("cut.removed"))

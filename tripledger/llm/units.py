@@ -5,13 +5,17 @@ import sys
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import repeat, takewhile
+from operator import eq
+from typing import NamedTuple
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
-from xxhash import xxh3_128_digest
+from xxhash import xxh3_64_digest, xxh3_128_digest
 
 LINES = r"\n"
 PARAGRAPHS = r"\n\s*\n"
+_WORD_DIGEST_BYTES = 8
 _SCATTER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -33,6 +37,11 @@ class Units:
         if min(self.min_words, self.stretch_words) < 1 or (self.passage_words or sys.maxsize) < self.stretch_words:
             raise ValueError("A unit needs a word, and a passage must hold a stretch")
 
+    @property
+    def margin_words(self) -> int:
+        """How far a repeated passage can reach beyond its first or last common stretch."""
+        return (self.passage_words or self.stretch_words) - self.stretch_words
+
 
 def _folded(character: str) -> int:
     """The code point that stands for a character of a word, or 0 for any other."""
@@ -59,6 +68,34 @@ def _stretch_starts(words: np.ndarray, units: Units) -> np.ndarray:
     return starts[np.diff(starts, prepend=-1) > 0]
 
 
+def _agreeing_words(margin: bytes, other: bytes) -> int:
+    return sum(takewhile(bool, map(eq, margin, other))) // _WORD_DIGEST_BYTES
+
+
+class Words(NamedTuple):
+    """A text's folded characters, and where each word starts and ends, without and with a space after it."""
+
+    folded: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    spaced_ends: np.ndarray
+
+    def margins(self, start: int, end: int, reach: int) -> tuple[bytes, bytes]:
+        """The digests of up to ``reach`` words before and after a stretch, nearest first."""
+
+        def digests(numbers: range) -> bytes:
+            return b"".join(xxh3_64_digest(self.folded[self.starts[at] : self.ends[at]]) for at in numbers[:reach])
+
+        first, after = self.starts.searchsorted((start, end)).tolist()
+        return digests(range(first)[::-1]), digests(range(after, len(self.starts)))
+
+    def widened(self, start: int, end: int, reach: int, margins: tuple[bytes, bytes]) -> tuple[int, int]:
+        """A stretch together with the words around it that agree with the ``margins`` of another occurrence."""
+        left, right = map(_agreeing_words, self.margins(start, end, reach), margins)
+        first, after = self.starts.searchsorted((start, end)).tolist()
+        return min(start, int(self.starts[first - left])), int(self.spaced_ends[after + right - 1])
+
+
 class UnitHasher:
     def __init__(self, units: Units) -> None:
         self._units, self._separator = units, re.compile(units.separator)
@@ -72,26 +109,29 @@ class UnitHasher:
             self._folds[point] = _folded(chr(point))
         return self._folds.take(points)
 
-    def digests(self, text: str) -> Iterator[tuple[bytes, int, int]]:
-        """Each unit's 128-bit digest, and the characters from start to before end that removing it would take."""
+    def words(self, text: str) -> Words:
         points = np.frombuffer(f"{text}\n".encode("utf-32-le"), "<u4")
         folded = self._fold(points)
-        kept = folded > 0
-        edges = np.flatnonzero(np.diff(kept, prepend=False))
+        edges = np.flatnonzero(np.diff(folded > 0, prepend=False))
         starts, ends = edges[::2], edges[1::2]
+        return Words(folded, starts.copy(), ends, ends + (points[ends] == ord(" ")))
+
+    def digests(self, text: str) -> Iterator[tuple[bytes, int, int, bool]]:
+        """Each unit's 128-bit digest, its characters from start to before end, and whether it is a stretch."""
+        folded, starts, ends, spaced_ends = self.words(text)
+        kept = folded > 0
         kept[ends] = True
         normal, places = memoryview(folded[kept]), np.append(0, np.cumsum(ends - starts + 1))
 
-        def hashed(first: np.ndarray, after: np.ndarray, start: np.ndarray, end: np.ndarray, seed: int) -> Iterator:
+        def hashed(first: np.ndarray, after: np.ndarray, start: np.ndarray, end: np.ndarray, stretch: bool) -> Iterator:
             bounds = zip(places[first].tolist(), places[after].tolist(), strict=True)
-            digests = [xxh3_128_digest(normal[a:b], seed) for a, b in bounds]
-            return zip(digests, start.tolist(), end.tolist(), strict=True)
+            digests = [xxh3_128_digest(normal[a:b], seed=stretch) for a, b in bounds]
+            return zip(digests, start.tolist(), end.tolist(), repeat(stretch))
 
         breaks = np.array([0, *(match.end() for match in self._separator.finditer(text)), len(text)])
         first_words = np.searchsorted(starts, breaks)
         long = np.flatnonzero(np.diff(first_words) >= self._units.min_words)
-        yield from hashed(first_words[long], first_words[long + 1], breaks[long], breaks[long + 1], seed=0)
+        yield from hashed(first_words[long], first_words[long + 1], breaks[long], breaks[long + 1], stretch=False)
         first = _stretch_starts(np.add.reduceat(folded, starts, dtype=np.uint64), self._units)
         after = first + self._units.stretch_words
-        end = ends[after - 1]
-        yield from hashed(first, after, starts[first], end + (points[end] == ord(" ")), seed=1)
+        yield from hashed(first, after, starts[first], spaced_ends[after - 1], stretch=True)
