@@ -23,9 +23,13 @@ class Files:
 
     def find(self, folder: str, pattern: str) -> list[str]:
         """The paths under ``folder`` that match a glob ``pattern``, sorted and relative to ``folder``."""
-        found = self._fs.globStatus(self._path(f"{folder}/{pattern}"))
+        if not (found := self._fs.globStatus(self._path(f"{folder}/{pattern}"))):
+            return []
+        # All paths cross from the JVM as one text, where each would cost several calls.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        joined = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
         depth = pattern.count("/") + 1
-        return sorted("/".join(status.getPath().toString().split("/")[-depth:]) for status in found or [])
+        return sorted("/".join(path.split("/")[-depth:]) for path in joined.split("\0"))
 
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
