@@ -8,7 +8,7 @@ import pytest
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import frame, with_clashes
 from tripledger.llm import queries
-from tripledger.llm.neighbours import build_index, nearest_neighbours
+from tripledger.llm.neighbours import build_index, contenders, nearest_neighbours
 from tripledger.llm.projection_forest import Forest
 
 VECTORS = "vec_id long, embedding array<double>"
@@ -34,9 +34,10 @@ def test_a_search_goes_on_until_it_has_enough_candidates():
         assert np.isin(forest.leaves(vectors), forest.visit(query, probes=1, neighbours=30)).any(axis=1).sum() > 30
 
 
-def test_a_third_of_the_rows_as_one_vector_tie_to_the_smallest_ids(spark):
+@pytest.mark.parametrize("growth", [1.0, 2.0], ids=["copies", "multiples"])
+def test_a_third_of_the_rows_as_one_vector_tie_to_the_smallest_ids(spark, growth):
     vectors = np.random.default_rng(1).normal(size=(150, 8))
-    vectors[::3] = vectors[0]
+    vectors[::3] = np.outer(growth ** np.arange(50), vectors[0])
     rows = frame(spark, list(enumerate(vectors.tolist())), VECTORS)
     found = nearest_neighbours(build_index(rows, trees=2), rows.where("vec_id % 3 = 0"), 3, block_vectors=16)
     expected = [
@@ -47,6 +48,17 @@ def test_a_third_of_the_rows_as_one_vector_tie_to_the_smallest_ids(spark):
     assert_same_rows(found, expected)
 
 
+def test_only_copies_that_can_win_a_tie_go_to_the_leaves(spark, any_join):
+    copies, others = [(number, [1.0, 2.0]) for number in range(100, 0, -1)], [(200, [2.0, 1.0]), (201, [2.0, 1.0])]
+    kept = contenders(frame(spark, copies + others, VECTORS), neighbours=3)
+    assert sorted(row.vec_id for row in kept.collect()) == [1, 2, 3, 4, 200, 201]
+
+
+def test_the_smallest_usable_vector_of_a_repeated_id_counts(spark, any_join):
+    rows = frame(spark, [(1, [1.0, 0.0]), (2, [4.0, 3.0]), (2, [3.0, 4.0]), (2, [0.0, 0.0]), (2, None)], VECTORS)
+    assert_same_rows(nearest_neighbours(build_index(rows), rows), [(1, 1, 2, 0.6), (2, 1, 1, 0.6)])
+
+
 def test_unusable_vectors_take_no_part(spark):
     nan, inf = float("nan"), float("inf")
     usable = [(1, [1.0, 0.0]), (2, [3e200, 4e200]), (2, [3e200, 4e200]), (3, [-1e-200, 0.0])]

@@ -10,8 +10,9 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripledger.llm.frames import bounded_sample, broadcast_model, materialized
+from tripledger.llm.frames import bounded_sample, broadcast_model, lookup, materialized
 from tripledger.llm.projection_forest import Forest
+from tripledger.operators.joins import broadcast_if_small
 
 TREES = 6
 SAMPLE_VECTORS = 32_768
@@ -35,10 +36,28 @@ class Index:
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
+    """One finite, non-zero vector for each id. Only the vectors of repeated ids are grouped."""
+    named = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding").where("vec_id is not null")
+    repeated = broadcast_if_small(materialized(named.groupBy("vec_id").count().where("count > 1").select("vec_id")))
     finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
-    usable = F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda value: value != 0)
-    rows = vectors.where(usable).groupBy(F.col("vec_id").cast("long").alias("vec_id"))
-    return rows.agg(F.min("embedding").alias("embedding"))
+    rows = named.where(finite & F.exists("embedding", lambda value: value != 0))
+    settled = rows.join(repeated, "vec_id", "left_semi").groupBy("vec_id").agg(F.min("embedding"))
+    return rows.join(repeated, "vec_id", "left_anti").union(settled)
+
+
+def contenders(rows: DataFrame, neighbours: int) -> DataFrame:
+    """The rows that can be among any query's nearest.
+
+    Equal vectors share their leaves and their scores, and ties go to the smaller id. So a copy with more than
+    ``neighbours`` smaller ones always loses, even if the query is one of those. Settling that here, on digests
+    and before the shuffle, keeps the queries in a large group of copies from each meeting the whole group.
+    """
+    marked = rows.withColumn("digest", F.struct(F.xxhash64("embedding"), F.xxhash64(F.lit(1), "embedding")))
+    copy = F.row_number().over(Window.partitionBy("digest").orderBy("vec_id"))
+    numbered = marked.select("digest", F.col("vec_id").alias("last_id"), copy.alias("copy"))
+    last = materialized(numbered.where(F.col("copy") == neighbours + 1).drop("copy"))
+    judged = lookup(marked, last, "digest", "vec_id", "left")
+    return judged.where("last_id is null or vec_id <= last_id").select(rows.columns)
 
 
 def _matrix(embeddings: pa.Array | pa.ChunkedArray, dimensions: int) -> tuple[np.ndarray, np.ndarray]:
@@ -139,7 +158,7 @@ def nearest_neighbours(
 
     fitting = _usable(queries).where(F.size("embedding") == dimensions)
     asking, query_blocks = by_leaf(materialized(fitting.withColumn("leaves", visited("embedding"))), "query_block")
-    stored, row_blocks = by_leaf(index.rows, "row_block")
+    stored, row_blocks = by_leaf(contenders(index.rows, neighbours), "row_block")
     # One row for each leaf at most, which the sample bounds.
     sizes = materialized(query_blocks.join(row_blocks, "leaf"))
     left = _tiled(asking, sizes, "query_block", "row_block").groupBy(*_TILE)
