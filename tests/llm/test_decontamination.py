@@ -6,6 +6,7 @@ import re
 from collections import defaultdict
 from itertools import groupby
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
@@ -67,6 +68,12 @@ def test_texts_of_few_distinct_words_lose_no_window(spark):
     assert_exact(spark, texts(40, 90), [*texts(8, 14), (8, "a " * 30), *short])
 
 
+@pytest.mark.parametrize("item_words", [1, 5, 6])
+def test_items_of_one_word_or_about_one_gram_lose_no_window(spark, item_words):
+    item = prose("item", item_words)
+    assert_exact(spark, [(1, item), (2, f"{item} {prose(2, 20)} {item} {item}"), (3, prose(3, 20))], [(1, item)])
+
+
 def test_odd_documents_and_items(spark, any_join):
     item = prose("item", 30).split()
     items = [(10, " ".join(item)), (10, " ".join(item)), (9, " ".join(item[:12])), (2, "Été, 42!")]

@@ -19,14 +19,17 @@ WINDOW_WORDS = 10
 GRAM_WORDS = 5
 
 
-def _sliding(values: Column, width: int, summary: Callable[[Column], Column]) -> Column:
-    """``summary`` of every ``width`` values in a row. There must be at least that many."""
+def _sliding(values: Column, width: int, summary: Callable[..., Column]) -> Column:
+    """``summary`` of every ``width`` values in a row. There must be at least that many; one stands for itself.
+
+    The values are read where they lie, since a slice for each window costs several times as much.
+    """
 
     def slide(values: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.size(values) - (width - 1))
-        return F.transform(starts, lambda start: summary(F.slice(values, start, width)))
+        starts = F.sequence(F.lit(0), F.size(values) - width)
+        return F.transform(starts, lambda start: summary(*(F.get(values, start + step) for step in range(width))))
 
-    return let(values, slide)
+    return let(values, slide) if width > 1 else values
 
 
 def _runs(minima: Column) -> Column:
@@ -53,7 +56,7 @@ def winnow(texts: DataFrame, widths: Collection[int], gram_words: int) -> DataFr
     words, shortest = F.col("words"), min(widths)
     gram = min(gram_words, shortest)
     grams = _sliding(F.transform(words, lambda word: F.xxhash64(word)), gram, F.xxhash64)
-    runs = let(_sliding(grams, shortest - gram + 1, F.array_min), _runs)
+    runs = let(_sliding(grams, shortest - gram + 1, F.least), _runs)
     # Rows that are made from a finished column share its row's words, where those of an expression would each get a
     # copy of the whole text. The outer form keeps Spark from adding a filter that computes the column again.
     kept = texts.withColumn("runs", F.when(F.size(words) >= shortest, runs)).select("*", F.inline_outer("runs"))
