@@ -64,7 +64,8 @@ def pseudonymize(documents: DataFrame, key: str, formats: Sequence[Format] = FOR
     Card numbers, IBANs, social security numbers, IP addresses, phone numbers and dates are validated, permuted
     under ``key`` and written back as valid values of the same layout. Mail addresses and credentials keep their
     pattern of letters and digits. Equal values get equal pseudonyms in every document and every run, however they
-    are punctuated, and different values get different ones. That needs no table of values and no shuffle.
+    are punctuated, and different values get different ones. That needs no table of values and no shuffle. A date
+    with slashes is read month first; one that can only be day first is linked within that layout alone.
 
     Whoever has the key can undo this, and so can whoever reads the job's query plans, which hold its digest.
 

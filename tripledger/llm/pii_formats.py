@@ -5,7 +5,7 @@ Every number within a format's radices spells a valid value of that format again
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,6 +18,26 @@ _FIRST_DATE, _LAST_DATE = date(1900, 1, 1), date(2099, 12, 31)
 _DATE_RADICES = (17, 4297)
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _SECRET_NAME = r"""(?i:password|passwd|secret|token|api[_-]?key)["']?[ \t]{0,3}[:=][ \t]{0,3}["']?"""
+# Countries by the length of their IBANs, as registered under ISO 13616.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FO GL NL",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "PT ST",
+    26: "IS TR",
+    27: "FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HU LB PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU",
+    31: "MT SC",
+    32: "LC",
+}
 
 
 @dataclass(frozen=True)
@@ -81,21 +101,40 @@ def _luhn_remainder(digits: Column) -> Column:
 
 
 def _card() -> Format:
-    """The first digit, which names the network, stays, and the last is the Luhn digit of the others."""
+    """The first digit, which names the network, stays, and the last is the Luhn digit of the others.
+
+    Of five groups of four digits, a first that starts with 20 is a year. So that no pseudonym comes to look like
+    one, a leading 2 keeps the digit after it too.
+    """
+
+    def part(value: Column, number: int) -> Column:
+        return F.regexp_extract(value, "^(2?.)(.*).$", number)
 
     def write(value: Column, digits: Column) -> Column:
-        body = F.concat(F.slice(_codes(value), 1, 1), digits)
+        body = F.concat(_codes(part(value, 1)), digits)
         return _refilled(value, F.array_append(body, F.pmod(-_luhn_remainder(F.array_append(body, 0)), F.lit(10))))
 
     return Format(
         "card",
-        r"[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})",
-        lambda value: _read_characters(F.regexp_extract(value, "^.(.*).$", 1)),
+        r"[2-6](?!(?<=2)0\d\d(?:[ -]\d{4}){4})\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})",
+        lambda value: _read_characters(part(value, 2)),
         write,
         lambda value: _luhn_remainder(_codes(value)) == 0,
     )
 
 
+def _iban_pattern() -> str:
+    """An IBAN in groups of four ends at its country's length, if that is known, whatever group comes next."""
+
+    def grouped(length: int, countries: str) -> str:
+        groups, rest = divmod(length - 4, 4)
+        last = rf" [A-Z0-9]{{{rest}}}" if rest else ""
+        return rf"(?<=(?:{'|'.join(countries.split())})\d\d)(?: [A-Z0-9]{{4}}){{{groups}}}{last}"
+
+    known = "|".join(grouped(length, countries) for length, countries in _IBAN_COUNTRIES.items())
+    return rf"[A-Z]{{2}}\d\d(?:[A-Z0-9]{{11,30}}|{known}|(?: [A-Z0-9]{{4}}){{2,7}}(?: \d[A-Z0-9]{{0,2}})?)"
+
+
 def _iban() -> Format:
     """The country stays, and the two check digits follow from the new account."""
 
@@ -112,7 +151,7 @@ def _iban() -> Format:
 
     return Format(
         "iban",
-        r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: \d[A-Z0-9]{0,2})?)",
+        _iban_pattern(),
         lambda value: _read_characters(account(value)),
         lambda value, digits: let(_write_characters(account(value), digits), lambda new: completed(value, new)),
         lambda value: completed(value, account(value)) == value,
@@ -215,6 +254,36 @@ def _date(layout: str, template: str) -> Format:
     return Format("date", pattern, read, write, lambda value: parsed(value).between(_FIRST_DATE, _LAST_DATE))
 
 
+def _day_first_date() -> Format:
+    """Dates like 25/12/1980, which can't be read month first, are permuted among themselves. So are leap days."""
+    pattern = r"(?:1[3-9]|2\d|3[01])/\d\d/\d{4}"
+    common_year = (_FIRST_DATE + timedelta(step) for step in range(365))
+    late_days = " ".join(f"{day:%d/%m}" for day in common_year if day.day > 12)
+    first, years = _FIRST_DATE.year, _LAST_DATE.year - _FIRST_DATE.year + 1
+
+    def is_leap_day(value: Column) -> Column:
+        return value.startswith("29/02")
+
+    def days() -> Column:
+        return F.split(F.lit(late_days), " ")
+
+    def read(value: Column) -> Column:
+        year, day = F.substring(value, 7, 4).cast("int") - first, F.array_position(days(), F.substring(value, 1, 5))
+        leap_year = F.array(_digit(year / 4 - 1, years // 4 - 1))
+        any_day = F.array(_digit(year, years), _digit(day - 1, F.size(days())))
+        return F.when(is_leap_day(value), leap_year).otherwise(any_day)
+
+    def write(value: Column, digits: Column) -> Column:
+        leap_day = F.format_string("29/02/%d", first + 4 * (digits[0] + 1))
+        any_day = F.format_string("%s/%d", F.get(days(), F.get(digits, 1).cast("int")), first + digits[0])
+        return F.when(is_leap_day(value), leap_day).otherwise(any_day)
+
+    def is_valid(value: Column) -> Column:
+        return F.array_join(F.reverse(F.split(value, "/")), "-").try_cast("date").between(_FIRST_DATE, _LAST_DATE)
+
+    return Format("date", pattern, read, write, is_valid)
+
+
 # Where several match at one place, the first wins.
 FORMATS = (
     _masked("email", r"[A-Za-z0-9][\w.%+-]{0,63}+@(?:[A-Za-z0-9-]{1,63}+\.){1,8}[A-Za-z]{2,24}", tail=r"\.[A-Za-z]+"),
@@ -228,6 +297,7 @@ FORMATS = (
     _date("yyyy-MM-dd", "{year}-{month}-{day}"),
     _date("dd.MM.yyyy", r"{day}\.{month}\.{year}"),
     _date("MM/dd/yyyy", "{month}/{day}/{year}"),
+    _day_first_date(),
     _date("MMMM d, yyyy", "{month} {day}, {year}"),
     _date("d MMMM yyyy", "{day} {month} {year}"),
 )
