@@ -93,8 +93,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each text without the lines and passages that came earlier in the corpus, and where those stood."""
-    cut = repeats.remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    """Each text without what came earlier in the corpus, where that stood, and where chance repeats were kept."""
+    cut = repeats.remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"), flag_kept=True)
     return cut.withColumn("removed_chars", _covered("removed"))
 
 

@@ -1,6 +1,7 @@
 """Removing lines, paragraphs and passages that the corpus has already shown, by grouping their digests."""
 
-from collections.abc import Iterator
+import re
+from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -8,60 +9,75 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from tripledger.llm.frames import document_key, lookup, materialized
 from tripledger.llm.units import UnitHasher, Units
 from tripledger.operators.joins import broadcast_if_small
 
 _PRECEDENCE = ("rank", "doc_id", "text_hash")
-_UNIT = "start int, end int, echo int, echoed boolean, stretch boolean, digest binary"
+_UNIT = "start int, end int, echo int, echoed boolean, stretch boolean, weight int, digest binary"
 _MARGINS = pa.struct({"digest": pa.binary(), "ended": pa.int32(), "before": pa.binary(), "after": pa.binary()})
-_CUT = pa.struct({"text": pa.string(), "removed": pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))})
+_SPANS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
+_CUT = pa.struct({"text": pa.string(), "removed": _SPANS, "flagged": _SPANS})
+_WORD_CHARACTER = re.compile(r"[^\W_]")
 
 
 def _occurrences(batches: Iterator[pa.RecordBatch], units: Units) -> Iterator[pa.RecordBatch]:
     """Every unit of every document. One that its own batch shows earlier is an ``echo``, and that one ``echoed``.
 
     Each echo has a number of its own, and others have 0. So a line that fills a third of the corpus sends one row
-    for each batch to its group, and the rest of its rows spread evenly.
+    for each batch to its group, and the rest of its rows spread evenly. A line that is too light to be cut on the
+    evidence of its batch alone sends all its few rows, so that the group can count them.
     """
     hasher = UnitHasher(units)
     for batch in batches:
         keys = batch.select(_PRECEDENCE)
         names, earliest, previous = keys.to_pylist(), {}, None
-        digests, places, originals = [], [], []
+        digests, places = [], []
         for row in pc.sort_indices(keys, [(name, "ascending") for name in _PRECEDENCE]).to_pylist():
             if names[row] == previous:
                 continue
             previous = names[row]
-            for digest, start, end, stretch in hasher.digests(batch["text"][row].as_py() or ""):
-                if is_echo := digest in earliest:
-                    first, first_row, first_end = earliest[digest]
-                    originals.append(first)
+            for digest, start, end, stretch, weight in hasher.digests(batch["text"][row].as_py() or ""):
+                first, first_row, first_end = earliest.setdefault(digest, (len(digests), row, end))
+                if first < len(digests) and first_row == row:
                     # A text that goes round in circles must keep its first turn.
-                    start = max(start, first_end) if first_row == row else start
-                else:
-                    earliest[digest] = len(digests), row, end
-                places += row, start, end, len(digests) if is_echo else 0, stretch
+                    start = max(start, first_end)
+                places += row, start, end, first, stretch, weight
                 digests.append(digest)
-        rows, starts, ends, echoes, stretches = np.array(places, np.int32).reshape(-1, 5).T
-        flags = np.isin(np.arange(len(digests)), originals), stretches > 0
-        columns = [*keys.take(rows).columns, starts, ends, echoes, *flags, pa.array(digests, pa.binary())]
-        yield pa.record_batch(columns, [*_PRECEDENCE, "start", "end", "echo", "echoed", "stretch", "digest"])
+        rows, starts, ends, firsts, stretches, weights = np.array(places, np.int32).reshape(-1, 6).T
+        numbers, counts = np.arange(len(digests), dtype=np.int32), np.bincount(firsts)[firsts]
+        heavy = counts * weights >= units.min_words
+        columns = {
+            "start": starts,
+            "end": ends,
+            "echo": np.where(heavy & (firsts < numbers), numbers, 0),
+            "echoed": (firsts == numbers) & (counts > 1),
+            "stretch": stretches > 0,
+            "weight": np.where(heavy, units.min_words, weights),
+            "digest": pa.array(digests, pa.binary()),
+        }
+        yield pa.record_batch([*keys.take(rows).columns, *columns.values()], [*_PRECEDENCE, *columns])
 
 
 def _repeated_units(texts: DataFrame, units: Units) -> DataFrame:
-    """The occurrences of the units that have several, where all but the earliest are ``surplus``."""
+    """The occurrences of the units that have several, where all but the earliest are ``surplus``.
+
+    Their ``weight`` is that of all the unit's occurrences in the corpus, as far as ``min_words``.
+    """
     flat = texts.select(*(f"document.{name}" for name in _PRECEDENCE), "text")
     schema = f"{flat.drop('text').schema.toNullable().toDDL()}, {_UNIT}"
-    order = Window.partitionBy("digest", "echo").orderBy(*map(F.asc_nulls_last, _PRECEDENCE))
-    surplus, followed = (F.col("echo") > 0) | (F.rank().over(order) > 1), F.lead("end").over(order).isNotNull()
+    group = Window.partitionBy("digest", "echo")
+    order = group.orderBy(*map(F.asc_nulls_last, _PRECEDENCE), "start")
+    weight = F.least(F.max(F.col("turn").cast("long") * F.col("weight")).over(group), F.lit(units.min_words))
     return (
         flat.mapInArrow(partial(_occurrences, units=units), schema)
-        .withColumns({"surplus": surplus, "followed": followed})
+        .withColumns({"turn": F.dense_rank().over(order), "followed": F.lead("end").over(order).isNotNull()})
+        .withColumn("surplus", (F.col("echo") > 0) | (F.col("turn") > 1))
         .where("surplus or echoed or followed")
         .withColumn("document", F.struct("doc_id", "text_hash", "rank"))
-        .select("document", "start", "end", "stretch", "digest", "surplus")
+        .select("document", "start", "end", "stretch", "digest", "surplus", weight.cast("int").alias("weight"))
     )
 
 
@@ -92,43 +108,68 @@ def _outer_stretches(texts: DataFrame, repeated: DataFrame, units: Units) -> Dat
         .distinct()
     )
     floor = F.when(F.col("origin") == F.col("document"), F.col("ended")).otherwise(0).alias("floor")
-    return lookup(outer, margins, "digest", "document").select("document", "start", "end", "before", "after", floor)
+    found = lookup(outer, margins, "digest", "document")
+    return found.select("document", "start", "end", "weight", "before", "after", floor)
 
 
-def _bounds(text: str, spans: list[dict], hasher: UnitHasher, reach: int) -> Iterator[tuple[int, int]]:
+def _bounds(text: str, spans: list[dict], hasher: UnitHasher, reach: int) -> Iterator[tuple[int, int, int]]:
     words = None
     for span in spans:
         if span["floor"] is None:
-            yield span["start"], span["end"]
+            yield span["start"], span["end"], span["weight"]
         else:
             words = words or hasher.words(text)
             start, end = words.widened(span["start"], span["end"], reach, (span["before"], span["after"]))
-            yield max(start, span["floor"]), end
+            yield max(start, span["floor"]), end, span["weight"]
+
+
+def _runs(text: str, bounds: Iterable[tuple[int, int, int]]) -> Iterator[list[tuple[int, int, int]]]:
+    """The repeats that follow each other with no word between them. One that holds another comes first."""
+    run, reached = [], 0
+    for start, end, weight in sorted(bounds, key=lambda bound: (bound[0], -bound[1])):
+        if run and _WORD_CHARACTER.search(text, reached, start):
+            yield run
+            run = []
+        run.append((start, end, weight))
+        reached = max(reached, end)
+    yield run
 
 
 def _cut(
-    text: str | None, spans: list[dict] | None, hasher: UnitHasher, reach: int
-) -> tuple[str | None, list[tuple[int, int]]]:
+    text: str | None, spans: list[dict] | None, hasher: UnitHasher, units: Units
+) -> tuple[str | None, list[tuple[int, int]], list[tuple[int, int]]]:
     if not spans:
-        return text, []
+        return text, [], []
     merged: list[tuple[int, int]] = []
-    for start, end in sorted(_bounds(text, spans, hasher, reach)):
-        if merged and start <= merged[-1][1]:
-            start, reached = merged.pop()
-            end = max(end, reached)
-        merged.append((start, end))
+    flagged = []
+    for run in _runs(text, _bounds(text, spans, hasher, units.margin_words)):
+        is_heavy = sum(weight for *_, weight in run) >= units.min_words
+        for start, end, weight in run:
+            if merged and end <= merged[-1][1]:
+                continue
+            if not (is_heavy and weight):
+                flagged.append((start, end))
+            elif merged and start <= merged[-1][1]:
+                merged[-1] = merged[-1][0], end
+            else:
+                merged.append((start, end))
     edges = [0, *(edge for span in merged for edge in span), len(text)]
-    return "".join(text[start:end] for start, end in zip(edges[::2], edges[1::2], strict=True)), merged
+    return "".join(text[start:end] for start, end in zip(edges[::2], edges[1::2], strict=True)), merged, flagged
 
 
-def remove_repeats(documents: DataFrame, units: Units = Units(), rank: Column | None = None) -> DataFrame:
-    """Keep the earliest occurrence of each unit in the corpus, and cut all others out of ``text``.
+def remove_repeats(
+    documents: DataFrame, units: Units = Units(), rank: Column | None = None, flag_kept: bool = False
+) -> DataFrame:
+    """Keep the earliest occurrence of each unit in the corpus, and cut the others out of ``text``.
 
     Occurrences are ordered by ``rank`` (such as a crawl date), then ``doc_id``, nulls last, then their place. The
     column ``removed`` lists what was cut, as characters of the original text from ``start`` to before ``end``.
     A repeated line goes whole. A run of repeated stretches is widened at both ends, word by word, for as long as
     the text agrees with the earliest occurrence of the stretch there. So a pasted passage leaves no stumps.
 
+    A repeated line stays only if it has no word, like a rule of dashes, or if it is short, rare and apart from other
+    repeats, as ``Units`` weighs that. With ``flag_kept``, the column ``flagged`` lists those lines like ``removed``.
+
     Every row is returned with its other columns, even if nothing is left of it. Null and empty texts stay as they
     are, and long ones are searched whole. Repeated rows are one document, and all get its result. Different texts
     that tie in rank and id are ordered by their hash. No rows give no rows.
@@ -136,16 +177,18 @@ def remove_repeats(documents: DataFrame, units: Units = Units(), rank: Column |
     key = document_key().withField("rank", F.lit(0) if rank is None else rank).alias("document")
     texts = documents.select(key, "text")
     repeated = materialized(_repeated_units(texts, units))
-    cuts = repeated.where("surplus").select("document", "start", "end")
+    cuts = repeated.where("surplus").select("document", "start", "end", "weight")
     cuts = cuts.unionByName(_outer_stretches(texts, repeated, units), allowMissingColumns=True)
-    span = F.struct("start", "end", "before", "after", "floor")
+    span = F.struct("start", "end", "weight", "before", "after", "floor")
     spans = cuts.groupBy("document").agg(F.collect_set(span).alias("spans"))
 
-    @F.arrow_udf("text string, removed array<struct<start: int, end: int>>")
+    @F.arrow_udf(from_arrow_type(_CUT))
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        cut_one = partial(_cut, hasher=UnitHasher(units), reach=units.margin_words)
+        cut_one = partial(_cut, hasher=UnitHasher(units), units=units)
         return pa.array([cut_one(text.as_py(), own.as_py()) for text, own in zip(texts, spans, strict=True)], _CUT)
 
     rows = documents.select(key, F.struct("*").alias("row")).join(spans, "document", "left")
     done = F.col("row").withField("text", F.col("cut.text")).withField("removed", F.col("cut.removed"))
+    if flag_kept:
+        done = done.withField("flagged", F.col("cut.flagged"))
     return rows.withColumn("cut", cut("row.text", "spans")).select(done.alias("row")).select("row.*")

@@ -5,7 +5,7 @@ import sys
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import repeat, takewhile
+from itertools import pairwise, repeat, takewhile
 from operator import eq
 from typing import NamedTuple
 
@@ -16,16 +16,21 @@ from xxhash import xxh3_64_digest, xxh3_128_digest
 LINES = r"\n"
 PARAGRAPHS = r"\n\s*\n"
 _WORD_DIGEST_BYTES = 8
+_LINE, _STRETCH, _TEXT = range(3)
 _SCATTER = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass(frozen=True)
 class Units:
-    """What counts as a unit: the text between two ``separator`` matches, if it has at least ``min_words``.
+    """What counts as a unit: the text between two ``separator`` matches, however short, unless it is blank.
 
-    A passage pasted into the middle of a line shares no line with its original. To catch those too, stretches of
-    ``stretch_words`` are units as well. They start where the words themselves say, so that every repeated passage
-    of ``passage_words`` holds a common one. None leaves only whole lines or paragraphs.
+    A few words can recur by chance. So a repeated line weighs its words times its occurrences in the corpus, and a
+    run of repeated lines is cut if their weights add up to ``min_words``.
+
+    A passage pasted into the middle of a line shares no line with its original. To catch those too, each whole text
+    and stretches of ``stretch_words`` are units as well, whose repeats are always cut. Stretches start where the
+    words themselves say, so that every repeated passage of ``passage_words`` holds a common one. None leaves only
+    whole lines or paragraphs.
     """
 
     separator: str = LINES
@@ -116,22 +121,28 @@ class UnitHasher:
         starts, ends = edges[::2], edges[1::2]
         return Words(folded, starts.copy(), ends, ends + (points[ends] == ord(" ")))
 
-    def digests(self, text: str) -> Iterator[tuple[bytes, int, int, bool]]:
-        """Each unit's 128-bit digest, its characters from start to before end, and whether it is a stretch."""
+    def digests(self, text: str) -> Iterator[tuple[bytes, int, int, bool, int]]:
+        """Each unit's 128-bit digest, its characters from start to before end, whether it is a stretch, and its weight.
+
+        A line weighs its words, and any other unit enough to be cut. What has no word is known by its signs.
+        """
         folded, starts, ends, spaced_ends = self.words(text)
         kept = folded > 0
         kept[ends] = True
         normal, places = memoryview(folded[kept]), np.append(0, np.cumsum(ends - starts + 1))
 
-        def hashed(first: np.ndarray, after: np.ndarray, start: np.ndarray, end: np.ndarray, stretch: bool) -> Iterator:
-            bounds = zip(places[first].tolist(), places[after].tolist(), strict=True)
-            digests = [xxh3_128_digest(normal[a:b], seed=stretch) for a, b in bounds]
-            return zip(digests, start.tolist(), end.tolist(), repeat(stretch))
-
-        breaks = np.array([0, *(match.end() for match in self._separator.finditer(text)), len(text)])
+        breaks = [0, *(match.end() for match in self._separator.finditer(text)), len(text)]
         first_words = np.searchsorted(starts, breaks)
-        long = np.flatnonzero(np.diff(first_words) >= self._units.min_words)
-        yield from hashed(first_words[long], first_words[long + 1], breaks[long], breaks[long + 1], stretch=False)
+        bounds, counts = places[first_words].tolist(), np.diff(first_words).tolist()
+        for (start, end), (a, b), count in zip(pairwise(breaks), pairwise(bounds), counts, strict=True):
+            if content := normal[a:b] or text[start:end].strip().encode():
+                yield xxh3_128_digest(content, seed=_LINE), start, end, False, count
+        if self._units.passage_words and (content := normal or text.strip().encode()):
+            yield xxh3_128_digest(content, seed=_TEXT), 0, len(text), False, self._units.min_words
+
         first = _stretch_starts(np.add.reduceat(folded, starts, dtype=np.uint64), self._units)
         after = first + self._units.stretch_words
-        yield from hashed(first, after, starts[first], spaced_ends[after - 1], stretch=True)
+        stretches = zip(places[first].tolist(), places[after].tolist(), strict=True)
+        digests = [xxh3_128_digest(normal[a:b], seed=_STRETCH) for a, b in stretches]
+        spans = starts[first].tolist(), spaced_ends[after - 1].tolist()
+        yield from zip(digests, *spans, repeat(True), repeat(self._units.min_words))
