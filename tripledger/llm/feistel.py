@@ -16,7 +16,7 @@ ROUNDS = 10
 def permute(digits: Column, radices: Column, key: Column, inverse: bool = False) -> Column:
     """The image of ``digits`` under the permutation that ``key`` and ``radices`` select, or their preimage."""
 
-    def one_round(current: Column, number: Column) -> Column:
+    def one_round(current: Column, number: Column, radices: Column) -> Column:
         def changes(place: Column) -> Column:
             return (place + number) % 2 == 0
 
@@ -34,4 +34,6 @@ def permute(digits: Column, radices: Column, key: Column, inverse: bool = False)
         return let(F.sha2(message, 256), mixed)
 
     first, last = (ROUNDS - 1, 0) if inverse else (0, ROUNDS - 1)
-    return F.aggregate(F.sequence(F.lit(first), F.lit(last)), digits.cast("array<long>"), one_round)
+    rounds, start = F.sequence(F.lit(first), F.lit(last)), digits.cast("array<long>")
+    # Computing the radices anew for each digit would make a value cost the square of its length.
+    return let(radices, lambda once: F.aggregate(rounds, start, lambda now, number: one_round(now, number, once)))

@@ -67,6 +67,9 @@ def pseudonymize(documents: DataFrame, key: str, formats: Sequence[Format] = FOR
     are punctuated, and different values get different ones. That needs no table of values and no shuffle. A date
     with slashes is read month first; one that can only be day first is linked within that layout alone.
 
+    A credential is the whole run of letters, digits and ``_/+-`` after a name like ``token =``, however long, if it
+    has at least eight characters and a digit.
+
     Whoever has the key can undo this, and so can whoever reads the job's query plans, which hold its digest.
 
     Values that fail their check, like null and empty texts, stay as they are. Where formats overlap, the match

@@ -287,7 +287,7 @@ def _day_first_date() -> Format:
 # Where several match at one place, the first wins.
 FORMATS = (
     _masked("email", r"[A-Za-z0-9][\w.%+-]{0,63}+@(?:[A-Za-z0-9-]{1,63}+\.){1,8}[A-Za-z]{2,24}", tail=r"\.[A-Za-z]+"),
-    _masked("secret", rf"{_SECRET_NAME}(?=[A-Za-z_/+-]{{0,255}}\d)[\w/+-]{{8,256}}", head=_SECRET_NAME),
+    _masked("secret", rf"{_SECRET_NAME}(?=[A-Za-z_/+-]*+\d)[\w/+-]{{8,}}+", head=_SECRET_NAME),
     _masked("secret", r"A[KS]IA[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{36}", head="...."),
     _iban(),
     _card(),
