@@ -7,7 +7,8 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.rows import arrow_table, at, frame, raw_row, values, write_file
+from tests.compare import assert_same_rows
+from tests.rows import arrow_table, at, attach, frame, raw_row, values, write_file
 from tripledger.schedule import Interval, Schedule
 from tripledger.schemas import LONG, PICKUP, RAW_SCHEMA, schema_of
 from tripledger.scratch import scratch_folder, shared_folder
@@ -97,6 +98,29 @@ def test_an_interval_is_loaded_by_any_stored_or_attached_pickup(spark, warehouse
     assert raw.empty_days(Schedule(date(2021, 3, 1), date(2021, 3, 4))) == {date(2021, 3, 2), date(2021, 3, 4)}
 
 
+def test_what_attached_data_no_longer_holds_is_a_parquet_table(spark, warehouse):
+    kept = raw_row("2021-03-09")
+    part = attach(warehouse, [raw_row("2021-03-02"), raw_row(None), raw_row("2021-04-10"), kept])
+    raw = warehouse.raw()
+    raw.replace_period("2021-04", frame(spark, []))
+    raw.replace_days({date(2021, 3, 1), None}, frame(spark, []))
+    assert raw.changes_since(raw.version - 1) == {("*", date(2021, 3, 1)), ("*", None)}
+    assert raw.changes_since(raw.version - 2) is None
+    folder = f"{raw.path}/{raw.notes['replaced'][part]}"
+    assert_same_rows(spark.read.parquet(folder), [("2021-04", None), ("*", date(2021, 3, 1)), ("*", None)])
+    assert folder not in raw.unused_folders()
+    assert_same_rows(warehouse.raw().read(), frame(spark, [kept]))
+
+
+def test_days_that_an_older_manifest_lists_stay_replaced(spark, warehouse):
+    rows = [raw_row("2021-03-02"), raw_row(None), raw_row("2021-03-09")]
+    part, raw = attach(warehouse, rows), warehouse.raw()
+    raw.commit(raw.parts, {"replaced_days": {part: ["2021-03-01"]}})
+    assert_same_rows(raw.read(), frame(spark, rows[1:]))
+    raw.replace_days({None}, frame(spark, []))
+    assert_same_rows(raw.read(), frame(spark, rows[2:]))
+
+
 def test_a_log_follows_the_raw_table_after_a_stop_between_their_commits(spark, warehouse, stop_at_commit):
     with stop_at_commit("counts"), pytest.raises(InterruptedError):
         log = LoadLog(warehouse, "counts", NUMBERS)

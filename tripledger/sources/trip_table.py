@@ -7,21 +7,26 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StringType, StructType
 
 from tripledger.functions.times import strict_month, wall_time
 from tripledger.operators.admission import SCHEDULED, LoadRules
 from tripledger.schedule import Interval, Schedule, in_intervals, stored_day
 from tripledger.schemas import PICKUP
-from tripledger.session import setting
-from tripledger.sources.tables import ARCHIVE_FOLDER, Table
+from tripledger.session import local_rows, setting
+from tripledger.sources.tables import ARCHIVE_FOLDER, DATA_FOLDER, Table
 
 ANY_PERIOD = "*"
 
 _PARTITION_COLUMNS = ("load_period", "load_day")
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _LEAST_TASK_BYTES_PER_CORE = 2048
-_RULES, _AWAITED, _REPLACED_DAYS, _REPLACED_PERIODS = "rules", "awaited", "replaced_days", "replaced_periods"
+_RULES, _AWAITED, _REPLACED = "rules", "awaited", "replaced"
+# Older manifests list what was replaced themselves. Those lists are still read, and never added to.
+_LISTED_DAYS, _LISTED_PERIODS = "replaced_days", "replaced_periods"
+_REPLACEMENT_NOTES = (_REPLACED, _LISTED_DAYS, _LISTED_PERIODS)
+# A row names a whole period, or one day of ANY_PERIOD. The calendar bounds their number.
+_REPLACED_SCHEMA = StructType().add("replaced_period", StringType()).add("replaced_day", DateType())
 
 
 class RulesMismatchError(ValueError):
@@ -62,7 +67,8 @@ class TripTable(Table):
     """Jobs read and replace only the folders that concern them, and folder names tell what is loaded.
 
     Attached data may hold any interval, so it is always scanned, with the filter pushed down, until a
-    compaction sorts it into folders. Its replaced intervals and periods are noted and left out when reading.
+    compaction sorts it into folders. Its replaced intervals and periods are a small Parquet table, which reading
+    anti-joins.
 
     Archived trips lie in folders of their own. They are no longer rows of the table, but everything that asks
     for an interval or a period still finds them.
@@ -71,16 +77,17 @@ class TripTable(Table):
     def read(self, parts: Iterable[str] | None = None) -> DataFrame:
         """The trips outside the archive, or those of the given parts."""
         parts = unarchived(self.parts) if parts is None else list(parts)
-        days, periods = self.notes.get(_REPLACED_DAYS, {}), self.notes.get(_REPLACED_PERIODS, {})
-        restated = [part for part in parts if part in days or part in periods]
+        restated = self._restated(parts)
         # The many folders are listed with a task per core and not a task per folder.
         cores = self.spark.sparkContext.defaultParallelism
         with setting(self.spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", cores):
             trips = super().read(part for part in parts if part not in restated)
         for part in restated:
-            in_period = F.col("trip_period").isin(periods.get(part, [])).eqNullSafe(True)
-            is_replaced = in_period | in_intervals(F.col(PICKUP), set(map(_day, days.get(part, []))))
-            trips = trips.union(super().read([part]).where(~is_replaced))
+            replaced, period = self._replaced(part), F.col("replaced_period")
+            days, periods = replaced.where(period == ANY_PERIOD), replaced.where(period != ANY_PERIOD)
+            on_day = stored_day(F.col(PICKUP)).eqNullSafe(F.col("replaced_day"))
+            kept = super().read([part]).join(F.broadcast(days), on_day, "left_anti")
+            trips = trips.union(kept.join(F.broadcast(periods), F.col("trip_period") == period, "left_anti"))
         return trips
 
     def read_archive(self) -> DataFrame:
@@ -140,7 +147,7 @@ class TripTable(Table):
 
     def replace_period(self, period: str, rows: DataFrame) -> None:
         """Take out a ``yyyy-MM`` period and add ``rows``. No other trip is written."""
-        self._replace(self.parts_of_period(period), _REPLACED_PERIODS, {period}, self.prepare(rows))
+        self._replace(self.parts_of_period(period), {Partition(period, None)}, self.prepare(rows))
 
     def archive_before(self, cutoff: datetime) -> None:
         """Move the trips picked up before ``cutoff`` to the archive, in one change."""
@@ -155,16 +162,32 @@ class TripTable(Table):
         """The partitions that differ from an earlier version, or None if any of them may."""
         if version is None or version > self.version:
             return None
-        earlier = Table(self.spark, self.path, version)
-
-        def newly(note: str) -> set[str]:
-            before = earlier.notes.get(note, {})
-            return set().union(*({*now} - {*before.get(part, [])} for part, now in self.notes.get(note, {}).items()))
-
+        earlier = TripTable(self.spark, self.path, version)
         changed = set(self.parts) ^ set(earlier.parts)
-        if any(map(self.is_attached, changed)) or newly(_REPLACED_PERIODS):
+        if any(map(self.is_attached, changed)):
             return None
-        return {*map(_partition, changed), *(Partition(ANY_PERIOD, _day(name)) for name in newly(_REPLACED_DAYS))}
+        replaced = set()
+        if any(self.notes.get(note) != earlier.notes.get(note) for note in _REPLACEMENT_NOTES):
+            for part in self._restated(self.parts):
+                replaced.update(map(Partition._make, self._replaced(part).subtract(earlier._replaced(part)).collect()))
+        if any(partition.period != ANY_PERIOD for partition in replaced):
+            return None
+        return {*map(_partition, changed), *replaced}
+
+    def unused_folders(self) -> list[str]:
+        in_use = {f"{self.path}/{folder}" for folder in self.notes.get(_REPLACED, {}).values()}
+        return [folder for folder in super().unused_folders() if folder not in in_use]
+
+    def _restated(self, parts: Iterable[str]) -> list[str]:
+        return [part for part in parts if any(part in self.notes.get(note, {}) for note in _REPLACEMENT_NOTES)]
+
+    def _replaced(self, part: str) -> DataFrame:
+        """The days and periods that attached data no longer holds."""
+        if folder := self.notes.get(_REPLACED, {}).get(part):
+            return self.spark.read.schema(_REPLACED_SCHEMA).parquet(f"{self.path}/{folder}")
+        days = [(ANY_PERIOD, _day(name)) for name in self.notes.get(_LISTED_DAYS, {}).get(part, [])]
+        periods = [(period, None) for period in self.notes.get(_LISTED_PERIODS, {}).get(part, [])]
+        return local_rows(self.spark, days + periods, _REPLACED_SCHEMA)
 
     def _parts_within(self, interval: Interval) -> list[str]:
         spans = {day: Interval.starting_on(day) for day in folder_days(self.parts) - {None}}
@@ -172,19 +195,24 @@ class TripTable(Table):
         return self.parts_of_days(days | {None})
 
     def _replace_days(self, parts: list[str], days: Collection[date | None], written: list[str]) -> None:
-        self._replace(parts, _REPLACED_DAYS, {str(day or _NULL_FOLDER) for day in days}, written)
-
-    def _replace(self, parts: list[str], note: str, names: set[str], written: list[str]) -> None:
-        """The folders among ``parts`` go. Attached data stays, with ``names`` added to what it no longer holds."""
-        before, folders = self.notes.get(note, {}), {part for part in parts if not self.is_attached(part)}
-        replaced = {part: sorted(names.union(before.get(part, []))) for part in parts if names and part not in folders}
-        self.commit([part for part in self.parts if part not in folders] + written, {note: before | replaced})
+        self._replace(parts, {Partition(ANY_PERIOD, day) for day in days}, written)
+
+    def _replace(self, parts: list[str], gone: set[Partition], written: list[str]) -> None:
+        """The folders among ``parts`` go. Attached data stays, with ``gone`` added to what it no longer holds."""
+        tables, folders = dict(self.notes.get(_REPLACED, {})), {part for part in parts if not self.is_attached(part)}
+        for part in parts:
+            if gone and part not in folders:
+                replaced = self._replaced(part).union(local_rows(self.spark, gone, _REPLACED_SCHEMA))
+                folder = self._files.own_folder(f"{self.path}/{DATA_FOLDER}")
+                replaced.coalesce(1).distinct().write.parquet(folder)
+                tables[part] = folder.removeprefix(f"{self.path}/")
+        self.commit([part for part in self.parts if part not in folders] + written, {_REPLACED: tables})
 
     def _publish(self, schema: StructType | None, parts: list[str], notes: dict) -> None:
         """What was replaced in attached data is forgotten together with that data."""
         current = {
-            note: {part: names for part, names in notes[note].items() if part in parts}
-            for note in notes.keys() & {_REPLACED_DAYS, _REPLACED_PERIODS}
+            note: {part: replaced for part, replaced in notes[note].items() if part in parts}
+            for note in notes.keys() & _REPLACEMENT_NOTES
         }
         super()._publish(schema, parts, notes | current)
 
