@@ -1,10 +1,14 @@
 """The history of trips is the same however deliveries are batched or repeated."""
 
+import pytest
+
 from tests.compare import assert_same_rows
 from tests.rows import at, attach, frame, raw_row, resent_row, values
+from tripledger.operators import row_sets
 from tripledger.plans.history import extend_history, trips_as_of
 from tripledger.schedule import YEAR_2021
 from tripledger.schemas import DELIVERY_SCHEMA
+from tripledger.scratch import checkpointed
 
 MAY, JUNE, JULY, AUGUST = (f"2021-0{month}-01" for month in (5, 6, 7, 8))
 TIPS = [(MAY, 2.0), (JUNE, 3.0), (JUNE, 3.0), (JUNE, 4.0), (JULY, 4.0), (AUGUST, 2.0)]
@@ -26,3 +30,24 @@ def test_later_deliveries_extend_the_history_and_repeated_ones_do_not(warehouse)
 
     held = [values(trips_as_of(warehouse, at(moment)), "tip_amount") for moment in (MAY, JUNE, JULY, "2030-01-01")]
     assert held == [[-2.0, 2.0], [-2.0, 3.0, 4.0], [-2.0, 4.0], [-2.0, 2.0]]
+
+
+@pytest.mark.parametrize("words", [row_sets.FILTER_WORDS, 1], ids=["roomy filter", "full filter"])
+def test_only_delivered_trips_have_their_spans_worked_out(warehouse, monkeypatch, any_join, words):
+    sizes = []
+
+    def measured(rows):
+        rows = checkpointed(rows)
+        sizes.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(row_sets, "FILTER_WORDS", words)
+    monkeypatch.setattr("tripledger.plans.history.checkpointed", measured)
+    others = [raw_row(minutes=minutes, tip_amount=9.0) for minutes in (None, *range(200))]
+    resent = [None, *range(29)]
+    attach(warehouse, others + [raw_row(minutes=minutes, vendor_id=None) for minutes in resent])
+    deliveries = [resent_row(MAY, minutes=minutes, vendorid=None, tip_amount=3.0) for minutes in resent]
+    history = extend_history(warehouse, frame(warehouse.spark, deliveries, DELIVERY_SCHEMA), YEAR_2021)
+    expected = [(2.0, None, at(MAY)), (3.0, at(MAY), None)] * len(resent) + [(9.0, None, None)] * len(others)
+    assert_same_rows(history.read().select("tip_amount", "valid_from", "valid_to"), expected)
+    assert max(sizes) == 2 * len(resent)

@@ -38,6 +38,15 @@ def possible_matches(offered: DataFrame, stored: DataFrame) -> DataFrame:
     A Bloom filter of the offered trip times keeps most others out of the next shuffle. It is a table of 64-bit
     words whose number is fixed, so it is broadcast for an offer of any size; a larger offer only lets more pass.
     """
+    return _filter_by_times(offered, stored, "left_semi")
+
+
+def certain_misses(offered: DataFrame, stored: DataFrame) -> DataFrame:
+    """The stored trips that ``possible_matches`` leaves out. None has the times of an offered trip."""
+    return _filter_by_times(offered, stored, "left_anti")
+
+
+def _filter_by_times(offered: DataFrame, stored: DataFrame, how: str) -> DataFrame:
     times = F.xxhash64(PICKUP, DROPOFF)
     word = F.shiftrightunsigned(times, 32) % FILTER_WORDS
     places = [F.shiftright(times, skip).bitwiseAND(63).cast("int") for skip in (0, 6, 12)]
@@ -45,7 +54,7 @@ def possible_matches(offered: DataFrame, stored: DataFrame) -> DataFrame:
     mask = reduce(lambda one, other: one.bitwiseOR(other), bits)
     words = offered.groupBy(word.alias("filter_word")).agg(F.bit_or(mask).alias("filter_bits"))
     passes = [word == F.col("filter_word"), mask.bitwiseAND(F.bitwise_not("filter_bits")) == 0]
-    return stored.join(F.broadcast(words), passes, "left_semi")
+    return stored.join(F.broadcast(words), passes, how)
 
 
 def unseen_trips(offered: DataFrame, stored: DataFrame) -> DataFrame:

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tripledger.functions.times import wall_time
 from tripledger.operators.admission import loadable_deliveries
-from tripledger.operators.corrections import trip_key_columns
+from tripledger.operators.corrections import is_same_trip, latest_deliveries, trip_key_columns
+from tripledger.operators.row_sets import certain_misses, possible_matches
 from tripledger.schedule import Schedule, in_intervals
 from tripledger.schemas import HISTORY_SCHEMA, PICKUP, RAW_COLUMNS
 from tripledger.scratch import checkpointed
@@ -24,16 +25,22 @@ def extend_history(warehouse: Warehouse, deliveries: DataFrame, schedule: Schedu
     The history starts as the raw table's distinct rows, so run this before the deliveries correct those. A row
     has a ``valid_from``, null if it held from the start, and a ``valid_to``, null while it holds. A delivery no
     newer than a trip's last change is passed over for that trip, so applying one again changes nothing. Only
-    the intervals that change are written.
+    the delivered trips have their spans worked out anew, and only the intervals that change are written.
     """
     raw, history = warehouse.raw(), warehouse.trips(HISTORY_TABLE, HISTORY_SCHEMA)
     if not history.notes.get(_STARTED):
         history.commit(history.prepare(raw.read_with_archive().distinct().to(HISTORY_SCHEMA)), {_STARTED: True})
     delivered = loadable_deliveries(deliveries, schedule, raw.adopt(None))
-    spans = checkpointed(_open_spans_after(history.read_days(stored_days(delivered)), delivered))
+    resent = latest_deliveries(delivered)
+    candidates = possible_matches(delivered, history.read_days(stored_days(delivered)))
+    earlier = checkpointed(candidates.join(resent, is_same_trip(), "left_semi"))
+    spans = checkpointed(_open_spans_after(earlier, delivered))
     if days := stored_days(spans.where("is_changed")):
-        closed = history.read_days(days).where(F.col("valid_to").isNotNull())
-        history.replace_days(days, closed.union(spans.where(in_intervals(F.col(PICKUP), days)).drop("is_changed")))
+        stored, is_renewed = history.read_days(days), [*is_same_trip(), F.col("valid_to").isNull()]
+        kept = certain_misses(earlier, stored).union(
+            possible_matches(earlier, stored).join(resent, is_renewed, "left_anti")
+        )
+        history.replace_days(days, kept.union(spans.where(in_intervals(F.col(PICKUP), days)).drop("is_changed")))
     return history
 
 
