@@ -9,6 +9,7 @@ from tripledger.functions.times import interval_start, month_key
 from tripledger.operators.admission import is_loadable, loadable_trips
 from tripledger.operators.conform import align
 from tripledger.operators.ranges import count_in_ranges, parse_requests
+from tripledger.operators.sizing import computed_in_small_tasks
 from tripledger.schedule import Schedule
 from tripledger.schemas import PICKUP, RAW_COLUMNS
 
@@ -79,7 +80,7 @@ def catch_up_counts(source: DataFrame, raw: DataFrame, schedule: Schedule) -> Da
     counts = on_calendar(
         schedule,
         _scheduled_rows_per_day(source, schedule, "source_rows"),
-        staged,
+        computed_in_small_tasks(staged, source),
         _scheduled_rows_per_day(raw, schedule, "present_rows"),
     )
     return counts.select(
