@@ -8,6 +8,7 @@ import pytest
 from tests.compare import assert_same_rows
 from tests.rows import arrow_table, at, feed_row, frame, raw_row, write_file
 from tripledger.audits.intervals import catch_up_counts
+from tripledger.audits.reconciliation import source_against_raw
 from tripledger.schedule import YEAR_2021
 from tripledger.schemas import SOURCE_SCHEMA
 from tripledger.session import setting
@@ -44,3 +45,10 @@ def test_staged_rows_are_counted_in_small_tasks(spark, source):
     with a_task_for_each_file(spark):
         counts = catch_up_counts(source, frame(spark, [raw_row("2021-06-02")]), YEAR_2021).where("source_rows > 0")
         assert_same_rows(counts, [(at("2021-03-01 23:00"), 2 * FILES, 2 * FILES, FILES + 1, 0, FILES + 1)])
+
+
+def test_files_and_raw_table_are_reconciled_in_small_tasks(spark, source):
+    raw = frame(spark, [raw_row(), raw_row(), raw_row(minutes=5)])
+    with a_task_for_each_file(spark):
+        counts = source_against_raw(source, raw, YEAR_2021).where("expected_rows > 0")
+        assert_same_rows(counts, [(at("2021-03-01 23:00"), FILES + 1, 3, FILES, 1, 1)])

@@ -9,6 +9,7 @@ from tripledger.functions.times import interval_start, month_key
 from tripledger.operators.admission import loadable_trips
 from tripledger.operators.conform import align
 from tripledger.operators.row_sets import count_copies
+from tripledger.operators.sizing import computed_in_small_tasks
 from tripledger.operators.summaries import trip_totals, with_measures
 from tripledger.schedule import Schedule
 from tripledger.schemas import PICKUP
@@ -25,7 +26,7 @@ def source_against_raw(source: DataFrame, raw: DataFrame, schedule: Schedule) ->
         F.count_if(offered == 0).alias("unexpected_rows"),
         F.sum(F.when(stored > 1, stored - 1)).alias("repeated_rows"),
     )
-    return on_calendar(schedule, counts).select(
+    return on_calendar(schedule, computed_in_small_tasks(counts, source, raw)).select(
         interval_start(F.col("load_day")).alias("interval_start"), *counts.columns[1:]
     )
 

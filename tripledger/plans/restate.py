@@ -11,6 +11,7 @@ from tripledger.operators import corrections
 from tripledger.operators.admission import LoadRules, loadable_deliveries, loadable_trips
 from tripledger.operators.conform import align
 from tripledger.operators.row_sets import count_copies, unseen_trips
+from tripledger.operators.sizing import computed_in_small_tasks
 from tripledger.plans.boundary import half_delivered
 from tripledger.plans.catch_up import rows_of_days, trips_of_days
 from tripledger.plans.refresh import refresh_summaries
@@ -102,8 +103,8 @@ def repair_intervals(
     """
     raw = warehouse.raw()
     loaded = set(schedule.days()) - raw.empty_days(schedule)
-    copies = count_copies(rows_of_days(landing, loaded, raw.adopt(rules)), raw.read_days(loaded))
-    irregular = checkpointed(copies.where("offered_copies = 0 or stored_copies != 1"))
+    sides = rows_of_days(landing, loaded, raw.adopt(rules)), raw.read_days(loaded)
+    irregular = computed_in_small_tasks(count_copies(*sides).where("offered_copies = 0 or stored_copies != 1"), *sides)
     corrected = irregular.where("offered_copies = 0").select(*corrections.trip_key_columns()).distinct()
     lacking = irregular.where("stored_copies = 0").join(corrected, corrections.is_same_trip(), "left_anti")
     doubled = stored_days(irregular.where("stored_copies > 1"))
