@@ -1,11 +1,14 @@
 """Archived trips leave the raw table, and still count for the summaries and the insert-once rule."""
 
 from datetime import date
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.compare import assert_same_rows
-from tests.rows import at, attach, feed_row, frame, land, raw_row, resent_row, values
+from tests.compare import assert_same_rows, assert_summaries_current
+from tests.reads import count_reads
+from tests.rows import arrow_table, at, attach, feed_row, frame, land, raw_row, resent_row, values, write_file
 from tripledger.operators.summaries import MONTHLY
 from tripledger.plans.archive import archive_trips, whereabouts
 from tripledger.plans.catch_up import CatchUp, catch_up
@@ -14,7 +17,8 @@ from tripledger.plans.interval_load import run_interval
 from tripledger.plans.refresh import rebuild_summary
 from tripledger.plans.restate import merge_late_rows
 from tripledger.schedule import YEAR_2021, Interval, Schedule
-from tripledger.schemas import DELIVERY_SCHEMA
+from tripledger.schemas import DELIVERY_SCHEMA, RAW_SCHEMA
+from tripledger.session import setting
 
 CUTOFF = at("2021-03-05 12:00")
 OLD = [raw_row(), raw_row(), raw_row("2021-03-05 11:59:59.999999")]
@@ -49,3 +53,52 @@ def test_no_job_loads_an_archived_trip_again_or_forgets_it(spark, warehouse, lan
     compact_raw(warehouse)
     rebuild_summary(warehouse, MONTHLY)
     assert values(warehouse.read("monthly_trips"), "num_trips") == [6]
+
+
+def test_whole_intervals_are_moved_in_one_pass(spark, warehouse, monkeypatch):
+    attach(warehouse, OLD + STAYING)
+    reads = count_reads(warehouse.raw(), monkeypatch)
+    warehouse.raw().archive_before(at("2021-03-02 23:00"))
+    assert reads.value == len(OLD + STAYING)
+    assert_same_rows(warehouse.read("archived_trips"), frame(spark, OLD[:2]))
+
+
+def test_missing_pickups_stay_when_pickups_beyond_the_calendar_are_moved(spark, warehouse):
+    ancient, staying = [raw_row("0001-01-01 23:30", trip_period=None)] * 2, [raw_row(None)] * 2 + [raw_row()]
+    attach(warehouse, ancient + staying)
+    raw = warehouse.raw()
+    raw.archive_before(at("2021-01-01 23:00"))
+    assert_same_rows(raw.read_archive(), frame(spark, ancient))
+    assert_same_rows(raw.read(), frame(spark, staying))
+
+    warehouse.raw().archive_before(at("2021-01-01 23:00"))
+    assert (warehouse.raw().version, raw.unused_folders()) == (raw.version, [])
+
+
+def test_a_hot_interval_is_archived_by_many_tasks(spark, warehouse, tmp_path):
+    for number in range(8):
+        write_file(tmp_path / "hot" / f"{number}.parquet", arrow_table([raw_row()] * 1000, RAW_SCHEMA))
+    raw = warehouse.raw()
+    raw.attach(str(tmp_path / "hot"))
+    with setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k"):
+        raw.archive_before(CUTOFF)
+    sizes = [pq.read_metadata(file).num_rows for file in Path(raw.path, "archive").rglob("*.parquet")]
+    assert sum(sizes) == 8000 and max(sizes) < 8000 / 3
+
+
+def test_a_catch_up_after_archiving_reads_only_the_trips_that_it_adds(warehouse, landing, monkeypatch):
+    attach(warehouse, [*OLD, *STAYING, raw_row("2021-03-09 10:00")])
+    archive_trips(warehouse, CUTOFF)
+    land(landing, feed_row(), feed_row("2021-03-03 10:00"), feed_row("2021-03-09 11:00"))
+    reads = count_reads(warehouse.raw(), monkeypatch)
+    assert catch_up(warehouse, landing, Schedule(date(2021, 3, 1), date(2021, 3, 8))) == CatchUp(1, 3, 4)
+    assert reads.value == 1
+    assert_summaries_current(warehouse)
+
+
+def test_trips_attached_since_the_last_refresh_are_not_loaded_again(spark, warehouse, landing):
+    warehouse.raw().append(frame(spark, OLD))
+    archive_trips(warehouse, CUTOFF)
+    attach(warehouse, [raw_row("2021-03-09 10:00")])
+    land(landing, feed_row("2021-03-09 11:00"))
+    assert catch_up(warehouse, landing, Schedule(date(2021, 3, 8), date(2021, 3, 8))) == CatchUp(0, 1, 0)

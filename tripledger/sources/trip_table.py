archive_old_intervals: scan the raw table three times, not nine

Symptom: Archiving and then catching up read attached raw trips nine times, each time in full.
Evidence: 25,882,668 rows read for 0.10 GB of input. The move made five passes (list days, then sample and write both the moved and the staying rows), and the catch-up made two more that the stored totals could answer.
Fix: Stop scanning for what is already known. The move rebalances by interval without sampling, takes its days from the folders it wrote and rewrites only a divided interval; the catch-up and refresh ask the stored totals which intervals hold trips.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 786 -> 780 s, shuffle 1.65 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 4.02 -> 2.25 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 2684 -> 2871 s, shuffle 9.74 -> 9.74 GB, spill 0.00 -> 0.00 GB, read 22.89 -> 12.27 GB, longest task 18 -> 22 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 841 -> 736 s, shuffle 1.64 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 4.00 -> 2.24 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -66,7 +66,7 @@ def unarchived(parts: Iterable[str]) -> list[str]:
 class TripTable(Table):
     """Jobs read and replace only the folders that concern them, and folder names tell what is loaded.
 
-    Attached data may hold any interval, so it is always scanned, with the filter pushed down, until a
+    Attached data may hold any interval, so it is scanned unless the caller can rule that out, until a
     compaction sorts it into folders. Its replaced intervals and periods are a small Parquet table, which reading
     anti-joins.
 
@@ -74,6 +74,10 @@ class TripTable(Table):
     for an interval or a period still finds them.
     """
 
+    @property
+    def has_attached(self) -> bool:
+        return any(map(self.is_attached, self.parts))
+
     def read(self, parts: Iterable[str] | None = None) -> DataFrame:
         """The trips outside the archive, or those of the given parts."""
         parts = unarchived(self.parts) if parts is None else list(parts)
@@ -104,19 +108,23 @@ class TripTable(Table):
         """The parts that may hold trips of a ``yyyy-MM`` period."""
         return [part for part in self.parts if self.is_attached(part) or _partition(part).period == period]
 
-    def read_days(self, days: Collection[date | None]) -> DataFrame:
-        """The trips of the intervals starting on ``days``."""
-        return self.read(self.parts_of_days(days)).where(in_intervals(F.col(PICKUP), days))
+    def read_days(self, days: Collection[date | None], skip_attached: bool = False) -> DataFrame:
+        """The trips of the intervals starting on ``days``. Skip attached data only if it holds none of them."""
+        parts = [part for part in self.parts_of_days(days) if not (skip_attached and self.is_attached(part))]
+        return self.read(parts).where(in_intervals(F.col(PICKUP), days))
 
     def read_interval(self, interval: Interval) -> DataFrame:
         """The trips picked up in any range of time."""
         return self.read(self._parts_within(interval)).where(interval.holds(F.col(PICKUP)))
 
-    def empty_days(self, schedule: Schedule) -> set[date]:
-        """The days of the schedule whose interval holds no trip."""
+    def empty_days(self, schedule: Schedule, totals: DataFrame | None = None) -> set[date]:
+        """The days of the schedule whose interval holds no trip.
+
+        The interval ``totals`` of this very version, if given, answer for attached data without a scan of it.
+        """
         empty = set(schedule.days()) - folder_days(self.parts)
-        if empty and any(map(self.is_attached, self.parts)):
-            empty -= stored_days(self.read_days(empty))
+        if empty and self.has_attached:
+            empty -= stored_days(self.read_days(empty)) if totals is None else stored_days(totals, "interval_start")
         return empty
 
     def adopt(self, rules: LoadRules | None) -> LoadRules:
@@ -153,9 +161,13 @@ class TripTable(Table):
         """Move the trips picked up before ``cutoff`` to the archive, in one change."""
         is_old = F.col(PICKUP) < wall_time(cutoff)
         early = self.read(unarchived(self._parts_within(Interval(datetime.min, cutoff))))
-        if days := stored_days(early.where(is_old)):
-            staying = early.where(in_intervals(F.col(PICKUP), days) & ~is_old.eqNullSafe(True))
-            written = self._write(early.where(is_old), ARCHIVE_FOLDER) + self._write(staying)
+        written = self._write(early.where(is_old), ARCHIVE_FOLDER, one_pass=True)
+        days = folder_days(written)
+        # Trips stay behind only in an interval that the cutoff divides, and among those without a load day.
+        if divided := {day for day in days if day is None or cutoff < Interval.starting_on(day).end}:
+            stays = in_intervals(F.col(PICKUP), divided) & ~is_old.eqNullSafe(True)
+            written += self._write(self.read(unarchived(self.parts_of_days(divided))).where(stays), one_pass=True)
+        if days:
             self._replace_days(unarchived(self.parts_of_days(days)), days, written)
 
     def changes_since(self, version: int | None) -> set[Partition] | None:
@@ -216,13 +228,20 @@ class TripTable(Table):
         }
         super()._publish(schema, parts, notes | current)
 
+    def _write(self, rows: DataFrame, area: str = DATA_FOLDER, one_pass: bool = False) -> list[str]:
+        """Spark computes ``rows`` twice to find even ranges. With ``one_pass`` they are dealt by interval instead."""
+        day = stored_day(F.col(PICKUP))
+        if one_pass:
+            # Adaptive execution merges small intervals into one task and splits large ones over several.
+            balanced = rows.withColumn("load_day", day).hint("rebalance", "load_day")
+        else:
+            # Ranges of pickup time give each task the same number of rows however uneven the intervals are, and
+            # each file a narrow span that scans can skip. The partition id splits rows that share one pickup.
+            balanced = rows.repartitionByRange(PICKUP, F.spark_partition_id()).withColumn("load_day", day)
+        return super()._write(balanced.withColumn("load_period", strict_month(F.col("trip_period"))), area)
+
     def _write_parts(self, rows: DataFrame, folder: str) -> list[str]:
-        # Ranges of pickup time give each task the same number of rows however uneven the intervals are, and
-        # each file a narrow span that scans can skip. The partition id splits rows that share one pickup.
-        balanced = rows.repartitionByRange(PICKUP, F.spark_partition_id())
-        placed = balanced.withColumns(
-            {"load_period": strict_month(F.col("trip_period")), "load_day": stored_day(F.col(PICKUP))}
-        ).sortWithinPartitions(*_PARTITION_COLUMNS, PICKUP)
+        placed = rows.sortWithinPartitions(*_PARTITION_COLUMNS, PICKUP)
         # A write of few rows to many intervals pays per file, so it is still worth several tasks. The least size
         # of a task grows with the cluster, or a small write would leave a tiny file for every core.
         least_bytes = _LEAST_TASK_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
