@@ -3,6 +3,7 @@
 import pytest
 
 from tests.compare import assert_same_rows
+from tests.reads import count_reads, counted
 from tests.rows import at, attach, frame, raw_row, resent_row, values
 from tripledger.operators import row_sets
 from tripledger.plans.history import extend_history, trips_as_of
@@ -51,3 +52,22 @@ def test_only_delivered_trips_have_their_spans_worked_out(warehouse, monkeypatch
     expected = [(2.0, None, at(MAY)), (3.0, at(MAY), None)] * len(resent) + [(9.0, None, None)] * len(others)
     assert_same_rows(history.read().select("tip_amount", "valid_from", "valid_to"), expected)
     assert max(sizes) == 2 * len(resent)
+
+
+def test_an_extension_reads_its_deliveries_once_and_does_not_sample_the_history(spark, warehouse, monkeypatch):
+    trips = [raw_row(minutes=minutes, vendor_id=None) for minutes in range(20)]
+    attach(warehouse, trips)
+    stored_reads, delivery_reads = count_reads(extended(warehouse, []), monkeypatch), spark.sparkContext.accumulator(0)
+    deliveries = frame(spark, [resent_row(MAY, vendorid=None, tip_amount=3.0)], DELIVERY_SCHEMA)
+    history = extend_history(warehouse, counted(deliveries, delivery_reads), YEAR_2021)
+    assert (delivery_reads.value, stored_reads.value) == (1, 3 * len(trips))
+    assert history.read().count() == len(trips) + 1
+
+
+def test_outdated_deliveries_are_passed_over_and_trips_without_a_pickup_are_kept(warehouse):
+    attach(warehouse, [raw_row(vendor_id=None), raw_row(None, tip_amount=9.0, store_and_fwd_flag=None)] * 2)
+    extended(warehouse, [(JUNE, 3.0)])
+    history = extended(warehouse, [(MAY, 4.0), (JUNE, 5.0), (JULY, 3.0), (AUGUST, None), (AUGUST, None)])
+    spans = [(2.0, None, JUNE), (3.0, JUNE, AUGUST), (None, AUGUST, None), (9.0, None, None)]
+    expected = [(tip, at(start), at(end)) for tip, start, end in spans]
+    assert_same_rows(history.read().select("tip_amount", "valid_from", "valid_to"), expected)

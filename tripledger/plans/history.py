@@ -30,7 +30,7 @@ def extend_history(warehouse: Warehouse, deliveries: DataFrame, schedule: Schedu
     raw, history = warehouse.raw(), warehouse.trips(HISTORY_TABLE, HISTORY_SCHEMA)
     if not history.notes.get(_STARTED):
         history.commit(history.prepare(raw.read_with_archive().distinct().to(HISTORY_SCHEMA)), {_STARTED: True})
-    delivered = loadable_deliveries(deliveries, schedule, raw.adopt(None))
+    delivered = checkpointed(loadable_deliveries(deliveries, schedule, raw.adopt(None)))
     resent = latest_deliveries(delivered)
     candidates = possible_matches(delivered, history.read_days(stored_days(delivered)))
     earlier = checkpointed(candidates.join(resent, is_same_trip(), "left_semi"))
@@ -40,7 +40,8 @@ def extend_history(warehouse: Warehouse, deliveries: DataFrame, schedule: Schedu
         kept = certain_misses(earlier, stored).union(
             possible_matches(earlier, stored).join(resent, is_renewed, "left_anti")
         )
-        history.replace_days(days, kept.union(spans.where(in_intervals(F.col(PICKUP), days)).drop("is_changed")))
+        renewed = spans.where(in_intervals(F.col(PICKUP), days)).drop("is_changed")
+        history.replace_days(days, kept.union(renewed), one_pass=True)
     return history
 
 
@@ -58,15 +59,23 @@ def _open_spans_after(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     steps that hold one row. No window holds more rows than there are deliveries.
     """
     trip = F.struct(*trip_key_columns()).alias("trip")
-    changes = stored.groupBy(trip).agg(F.max(F.greatest("valid_from", "valid_to")).alias("changed_at")).dropna()
-    newer = delivered.select("*", trip).join(changes, "trip", "left").where("(delivered_at <= changed_at) is not true")
+    state = F.struct("trip", "delivered_at").alias("state")
+    changes = stored.select(trip, F.greatest("valid_from", "valid_to").alias("changed_at"))
+    moments = changes.unionByName(delivered.select(trip, "delivered_at"), allowMissingColumns=True)
+    # The stored rows come first, and tell all later steps when the trip last changed.
+    in_turn = Window.partitionBy("trip").orderBy(F.asc_nulls_first("delivered_at"))
+    steps = (
+        moments.groupBy("trip", "delivered_at")
+        .agg(F.max("changed_at").alias("changed_at"))
+        .withColumn("changed_at", F.first("changed_at").over(in_turn))
+        .where("(delivered_at <= changed_at) is not true")
+        .select(state, F.row_number().over(in_turn).alias("step"), F.lead("delivered_at").over(in_turn).alias("until"))
+    )
+
+    # A delivery that is passed over has no step, so the join drops its rows.
     current = stored.where(F.col("valid_to").isNull()).withColumnRenamed("valid_to", "delivered_at")
-    states = current.union(newer.select(*RAW_COLUMNS, F.col("delivered_at").alias("valid_from"), "delivered_at"))
+    states = current.union(delivered.select(*RAW_COLUMNS, F.col("delivered_at").alias("valid_from"), "delivered_at"))
     states = states.withColumn("state", F.struct(trip, "delivered_at"))
-
-    in_turn = Window.partitionBy("state.trip").orderBy(F.asc_nulls_first("state.delivered_at"))
-    numbering = {"step": F.row_number().over(in_turn), "until": F.lead("state.delivered_at").over(in_turn)}
-    steps = states.select("state").distinct().withColumns(numbering)
     run = F.col("step") - F.row_number().over(Window.partitionBy(*RAW_COLUMNS).orderBy("step"))
     runs = states.distinct().join(steps, "state").withColumn("run", run).groupBy(*RAW_COLUMNS, "run")
     valid_to = F.max_by("until", "step")

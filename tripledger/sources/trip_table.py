@@ -149,9 +149,15 @@ class TripTable(Table):
         others = {day: month for day, month in self.awaited.items() if day not in days}
         self.notes = self.notes | {_AWAITED: {str(day): month for day, month in (others | dict(awaited)).items()}}
 
-    def replace_days(self, days: Collection[date | None], rows: DataFrame) -> None:
+    def prepare_in_one_pass(self, rows: DataFrame) -> list[str]:
+        """Like ``prepare``, for rows that are too costly to compute twice."""
+        self._schema_after_adding(rows)
+        return self._write(rows, one_pass=True)
+
+    def replace_days(self, days: Collection[date | None], rows: DataFrame, one_pass: bool = False) -> None:
         """Take out the intervals starting on ``days`` and add ``rows``. No other trip is written."""
-        self._replace_days(self.parts_of_days(days), days, self.prepare(rows))
+        written = self.prepare_in_one_pass(rows) if one_pass else self.prepare(rows)
+        self._replace_days(self.parts_of_days(days), days, written)
 
     def replace_period(self, period: str, rows: DataFrame) -> None:
         """Take out a ``yyyy-MM`` period and add ``rows``. No other trip is written."""
