@@ -43,7 +43,10 @@ def test_no_audit_or_report_pairs_all_rows_or_calls_python(spark, awkward_data,
     assert not re.search("CartesianProduct|NestedLoopJoin|Python|Pandas", plan_of(READ_ONLY[name](spark, awkward_data)))
 
 
-@pytest.mark.parametrize("name", ["conform_drifted_files", "row_fingerprint", "trip_anomaly_scores", "trip_measures"])
+@pytest.mark.parametrize(
+    "name",
+    ["conform_drifted_files", "duplicate_trip_groups", "row_fingerprint", "trip_anomaly_scores", "trip_measures"],
+)
 def test_the_code_generated_per_trip_is_small_enough_for_the_jvm_to_compile(spark, awkward_data, plan_of, name):
     with setting(spark, "spark.sql.adaptive.enabled", False):
         code = plan_of(catalog.queries()[name](spark, awkward_data), "codegen")

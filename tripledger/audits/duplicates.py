duplicate_trip_groups: shuffle only trips that may be repeated

Symptom: Listing repeated trips shuffled about six times what it read.
Evidence: Two exchanges each moved 2.95 million whole trips, 373 MB in all for 0.06 GB of input, to find 48,572 groups.
Fix: Count row hashes first and keep only the trips that pass a fixed-size Bloom filter of the repeated ones. Those are still compared on all columns, now in a single grouping.
Effect: at 1 GB of input CPU 413 -> 330 s, shuffle 3.90 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 1.26 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 671 -> 302 MB; at 6 GB of input CPU 1888 -> 1042 s, shuffle 22.77 -> 2.31 GB, spill 9.28 -> 0.00 GB, read 3.76 -> 7.52 GB, longest task 28 -> 14 s, peak JVM execution memory of a task 906 -> 571 MB; with hot keys, at 1 GB of input CPU 430 -> 346 s, shuffle 3.90 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 1.25 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 705 -> 302 MB.

@@ -7,6 +7,7 @@ from tripledger.functions.digests import row_md5
 from tripledger.functions.logic import all_filled
 from tripledger.operators.chains import time_chains
 from tripledger.operators.conform import align, conform
+from tripledger.operators.row_sets import possible_repeats
 from tripledger.schemas import DROPOFF, PICKUP, RAW_COLUMNS, RAW_SCHEMA, ROUTE
 
 CLOCK_SHIFT_SECONDS = 5
@@ -29,8 +30,11 @@ def with_row_key(raw: DataFrame) -> DataFrame:
 def repeated_trips(source: DataFrame) -> DataFrame:
     """The conformed rows that a file holds more than once, and how many different fares were rounded into each."""
     trips = conform(align(source).withColumn("exact_fare", F.col("fare_amount")), keep=["exact_fare"])
-    variants = trips.groupBy(*RAW_COLUMNS, "exact_fare").count()
-    groups = variants.groupBy(*RAW_COLUMNS).agg(F.sum("count").alias("copies"), F.count("*").alias("fare_variants"))
+    # A group's fares are all missing, or among the hundred amounts in cents that round to one whole fare.
+    # Adding zero turns -0.0 into 0.0, which it equals.
+    variants = F.greatest(F.size(F.collect_set(F.col("exact_fare") + 0.0)), F.lit(1)).cast("long")
+    candidates = possible_repeats(trips)
+    groups = candidates.groupBy(*RAW_COLUMNS).agg(F.count("*").alias("copies"), variants.alias("fare_variants"))
     return groups.where(F.col("copies") > 1)
 
 

@@ -2,12 +2,13 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripledger.functions.digests import row_hash
 from tripledger.schemas import DROPOFF, PICKUP, RAW_COLUMNS
 
-# Against ten million offered trips, about one in twenty other trips passes.
+# A power of two. Against ten million offered trips, about one in twenty other trips passes.
 FILTER_WORDS = 2**20
 
 
@@ -46,10 +47,25 @@ def certain_misses(offered: DataFrame, stored: DataFrame) -> DataFrame:
     return _filter_by_times(offered, stored, "left_anti")
 
 
+def possible_repeats(trips: DataFrame) -> DataFrame:
+    """Some of the trips, among them all that equal another one. Only a hash of each trip is shuffled.
+
+    The hashes that occur more than once make a Bloom filter of fixed size, like that of ``possible_matches``.
+    """
+    hashed = trips.withColumn("trip_hash", row_hash(*RAW_COLUMNS))
+    repeated = hashed.groupBy("trip_hash").count().where(F.col("count") > 1)
+    # A trip meets at most one word. A semi join would give the same rows, but work out the hash for each of its uses.
+    return _filter_by_hash(repeated, hashed, F.col("trip_hash"), "inner").select(*trips.columns)
+
+
 def _filter_by_times(offered: DataFrame, stored: DataFrame, how: str) -> DataFrame:
-    times = F.xxhash64(PICKUP, DROPOFF)
-    word = F.shiftrightunsigned(times, 32) % FILTER_WORDS
-    places = [F.shiftright(times, skip).bitwiseAND(63).cast("int") for skip in (0, 6, 12)]
+    return _filter_by_hash(offered, stored, F.xxhash64(PICKUP, DROPOFF), how)
+
+
+def _filter_by_hash(offered: DataFrame, stored: DataFrame, digest: Column, how: str) -> DataFrame:
+    # A remainder may be null, which Spark would test for by working out the whole digest once more in the scan.
+    word = F.shiftrightunsigned(digest, 32).bitwiseAND(FILTER_WORDS - 1)
+    places = [F.shiftright(digest, skip).bitwiseAND(63).cast("int") for skip in (0, 6, 12)]
     bits = [F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places]
     mask = reduce(lambda one, other: one.bitwiseOR(other), bits)
     words = offered.groupBy(word.alias("filter_word")).agg(F.bit_or(mask).alias("filter_bits"))
